@@ -17,11 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.functions import rules
 from stationflow.functions.timestamps import parse_instant
 from stationflow.operators import audit
 from stationflow.operators import normalize as norm
 from stationflow.operators.quality import count_verified as count_rows
 from stationflow.operators.quality import verified_envelope_readings
+from stationflow.operators.quality import verify_readings as verify_rule
 from stationflow.plans import jobs
 from stationflow.schema import ENVELOPE, VERIFIED
 from stationflow.session import new_folder
@@ -252,3 +254,55 @@ def fan_out_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     run_bounded(query)
     return spark.read.parquet(f"{root}/parquet").select("value")
+
+
+# --- single steps of the transform, over the whole retained topic ---------------
+
+
+def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return norm.parse_envelope(norm.decode_payload(wire_records(spark, tables_dir)), ENVELOPE)
+
+
+def expand_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each payload's envelope fields as columns: stationId, data."""
+    return norm.expand_envelope(_parsed(spark, tables_dir).drop("value"))
+
+
+def sample_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """stationId, and the first sample's datetime text and channel list."""
+    return norm.first_sample_channels(norm.decode_payload(wire_records(spark, tables_dir)), ENVELOPE)
+
+
+def explode_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per channel element of each first sample: stationId, datetime, entry."""
+    return norm.explode_channels(sample_fields(spark, tables_dir))
+
+
+def channel_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each channel element's name (as channel), value, status and valid flag."""
+    return norm.channel_fields(explode_channels(spark, tables_dir))
+
+
+def flagged_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose station flagged them valid."""
+    return _readings(spark, tables_dir).where(rules.flagged_valid())
+
+
+def status_ok(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings with the good status code."""
+    return _readings(spark, tables_dir).where(rules.status_ok())
+
+
+def known_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose channel name is on the allow-list."""
+    return _readings(spark, tables_dir).where(rules.known_channel())
+
+
+def drop_quality_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verified readings without their flags (same rows as ``verify_readings``)."""
+    return norm.drop_quality_flags(verify_rule(_readings(spark, tables_dir)))
+
+
+def encode_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verified readings encoded as one JSON message each, in ``value``."""
+    return norm.encode_json(_verified(spark, tables_dir))
