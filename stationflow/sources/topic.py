@@ -37,9 +37,26 @@ def read_topic_batch(spark: SparkSession, servers: str, topic: str, **extra: str
     return spark.read.format("kafka").options(**options).load()
 
 
-def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a small batch input over the cluster's cores before CPU-heavy parsing.
+
+    A Parquet file is split by row group, so a small table can come back as a
+    single split and be parsed by one task. When the scan has fewer splits than
+    ``min_partitions`` (default: the session's default parallelism) the rows are
+    dealt round-robin over that many partitions. A large input already has more
+    splits than there are cores and is returned unchanged, so no shuffle is
+    added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_topic_table(spark: SparkSession, path: str, spread_input: bool = True) -> DataFrame:
     """A Parquet table of topic records, as a batch."""
-    return spark.read.schema(WIRE_RECORD).parquet(path)
+    records = spark.read.schema(WIRE_RECORD).parquet(path)
+    return spread(records) if spread_input else records
 
 
 def _folder_and_filter(path: str) -> tuple[str, str | None]:
