@@ -1,6 +1,6 @@
 """Running streams: bounded runs and micro-batch fan-out to several writers."""
 
 from stationflow.streaming.control import run_bounded
-from stationflow.streaming.fanout import fan_out, parquet_batch_writer, topic_batch_writer
+from stationflow.streaming.fanout import deliver, fan_out, parquet_batch_writer, topic_batch_writer
 
-__all__ = ["fan_out", "parquet_batch_writer", "run_bounded", "topic_batch_writer"]
+__all__ = ["deliver", "fan_out", "parquet_batch_writer", "run_bounded", "topic_batch_writer"]

@@ -42,6 +42,21 @@ def topic_batch_writer(target: KafkaTopic | FolderTopic) -> BatchWriter:
     return write
 
 
+def deliver(batch: DataFrame, batch_id: int, writers: Sequence[BatchWriter]) -> None:
+    """Hand one micro-batch to every writer, reading its source once.
+
+    The batch is cached before the first writer and released afterwards, even
+    when a writer fails; the failure then propagates and fails the query, and
+    Spark retries the batch with the same id on restart.
+    """
+    cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for write in writers:
+            write(cached, batch_id)
+    finally:
+        cached.unpersist()
+
+
 def fan_out(
     stream: DataFrame,
     writers: Sequence[BatchWriter],
@@ -51,12 +66,7 @@ def fan_out(
     """Start a query handing every micro-batch to each writer in turn."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for write in writers:
-                write(cached, batch_id)
-        finally:
-            cached.unpersist()
+        deliver(batch, batch_id, writers)
 
     writer = stream.writeStream.foreachBatch(handle)
     writer = writer.option("checkpointLocation", checkpoint)
