@@ -33,6 +33,7 @@ from stationflow.operators.normalize import (
     parse_envelope,
     payload_text,
 )
+from stationflow.operators.rows import keep_rows
 from stationflow.schema import CHANNELS, STATUS_OK, VERIFY_ENVELOPE
 
 MALFORMED_REASONS = ("null_payload", "unparseable", "no_sample", "no_channels")
@@ -98,7 +99,7 @@ def malformed_messages(records: DataFrame) -> DataFrame:
         .when(_count(sample["channels"]) == 0, F.lit("no_channels"))
     )
     listed = parsed.select(*records.columns, reason.alias("reason"))
-    return listed.where(F.col("reason").isNotNull())
+    return keep_rows(listed, lambda row: row["reason"].isNotNull())
 
 
 def verification_funnel(
@@ -248,18 +249,20 @@ def late_messages(records: DataFrame, threshold_seconds: float = 3600.0) -> Data
     newest = F.array_max(F.transform(F.col("data"), lambda s: parse_instant(s["datetime"])))
     with_newest = parsed.select(
         "partition", "offset", "stationId", newest.alias("newest_sample"), "timestamp"
-    ).where(F.col("newest_sample").isNotNull())
+    )
     lateness = (
         F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("newest_sample"))
     ).cast("double") / F.lit(1_000_000.0)
-    return with_newest.select(
+    measured = with_newest.select(
         "partition",
         "offset",
         "stationId",
         "newest_sample",
         "timestamp",
         lateness.alias("lateness_seconds"),
-    ).where(F.col("lateness_seconds") > F.lit(threshold_seconds))
+    )
+    # Records without any parseable sample time have a null lateness and fail the test.
+    return keep_rows(measured, lambda row: row["lateness_seconds"] > F.lit(threshold_seconds))
 
 
 def first_sample_readings(records: DataFrame) -> DataFrame:
