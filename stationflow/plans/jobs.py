@@ -94,6 +94,15 @@ def verify_documents(spark: SparkSession, path: str) -> DataFrame:
     return verified_envelope_readings(read_json_documents(spark, path))
 
 
+def verify_envelopes_strict(envelopes: DataFrame, out: str) -> int:
+    """Verify parsed envelopes with the original strictness and write the rows.
+
+    A candidate reading lacking value, status or valid fails the job; the
+    write is then aborted and no rows are committed to ``out``.
+    """
+    return write_json(verified_envelope_readings(envelopes, on_null="error"), out)
+
+
 def replay_archive(spark: SparkSession, path: str) -> DataFrame:
     """Re-run verification over the raw archive, as if the messages arrived again."""
     return verified_readings(read_archive(spark, path))

@@ -27,7 +27,6 @@ from stationflow.operators.quality import verify_readings as verify_rule
 from stationflow.plans import jobs
 from stationflow.schema import ENVELOPE, VERIFIED
 from stationflow.session import new_folder
-from stationflow.sinks.files import write_json
 from stationflow.sinks.topic import FolderTopic
 from stationflow.sources.files import read_archive
 from stationflow.sources.topic import read_topic_table, stream_topic_table
@@ -129,16 +128,14 @@ def verify_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def verify_readings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verify envelopes with the original strictness and write the rows.
+    """Verified readings of stored envelopes, with the original strictness.
 
     Any candidate reading (a null channel element included) lacking value,
-    status or valid fails the whole job, whatever its name or flags, and
-    nothing is written.
+    status or valid fails the job that evaluates this DataFrame, whatever the
+    reading's name or flags; ``jobs.verify_envelopes_strict`` writes the rows
+    and writes nothing when that happens.
     """
-    strict = verified_envelope_readings(envelopes(spark, tables_dir), on_null="error")
-    out = new_folder(spark, "verify_readings_strict")
-    write_json(strict, out)
-    return spark.read.schema(VERIFIED).json(out)
+    return verified_envelope_readings(envelopes(spark, tables_dir), on_null="error")
 
 
 def publish_verified_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

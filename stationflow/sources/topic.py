@@ -25,7 +25,14 @@ def kafka_source_options(servers: str, topic: str, **extra: str) -> dict[str, st
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, **extra: str) -> DataFrame:
-    """Subscribe to ``topic`` as a stream of topic records."""
+    """Subscribe to ``topic`` as a stream of topic records.
+
+    ``extra`` passes connector options through. At scale two matter: a topic
+    has far fewer partitions than a cluster has cores, and ``minPartitions``
+    splits each micro-batch's offset ranges over more tasks without a shuffle;
+    ``maxOffsetsPerTrigger`` bounds a micro-batch after a long stop, so a
+    restart catches up in steady batches instead of one huge one.
+    """
     return spark.readStream.format("kafka").options(**kafka_source_options(servers, topic, **extra)).load()
 
 

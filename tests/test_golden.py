@@ -102,3 +102,21 @@ def test_top_level_array_is_not_a_message(spark):
     assert verified_readings(payloads).collect() == []
 
 
+
+
+def test_strict_verification_fails_and_writes_nothing(spark):
+    from stationflow.schema import ENVELOPE
+
+    texts = GOLDEN_INPUT + ['{"stationId":9,"data":[{"datetime":"x","channels":[{"name":"Battery","value":null,"status":5,"valid":false}]}]}']
+    payloads = spark.createDataFrame([(p,) for p in texts], "value STRING")
+    envelopes = payloads.select(F.from_json("value", ENVELOPE).alias("e")).select("e.*")
+    out = new_folder(spark, "strict-out")
+    with pytest.raises(Exception, match="lacks value, status or valid"):
+        jobs.verify_envelopes_strict(envelopes, out)
+    try:
+        committed = spark.read.schema(VERIFIED).json(out).count()
+    except Exception:
+        committed = 0
+    assert committed == 0
+    complete = envelopes.where("stationId < 9")
+    assert jobs.verify_envelopes_strict(complete, new_folder(spark, "strict-ok")) == 4
