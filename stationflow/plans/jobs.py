@@ -95,7 +95,7 @@ def verify_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def verify_envelopes_strict(envelopes: DataFrame, out: str) -> int:
-    """Verify parsed envelopes with the original strictness and write the rows.
+    """Verify parsed envelopes strictly and write the rows.
 
     A candidate reading lacking value, status or valid fails the job; the
     write is then aborted and no rows are committed to ``out``.

@@ -128,7 +128,7 @@ def verify_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def verify_readings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verified readings of stored envelopes, with the original strictness.
+    """Verified readings of stored envelopes, with strict completeness.
 
     Any candidate reading (a null channel element included) lacking value,
     status or valid fails the job that evaluates this DataFrame, whatever the

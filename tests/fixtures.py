@@ -28,26 +28,26 @@ EDGE_BASE = '{"stationId":1,"data":[{"datetime":"2024-01-01T12:00:00+02:00","cha
 
 # (case, text replaced, replacement, verified rows expected)
 EDGE_CASES = [
-    ("X1", "*", '{"stationId":1,"data":[]}', 0),
-    ("X2", "*", '{"stationId":1}', 0),
-    ("X3", '"data":[', '"data":[{"channels":[]},', 0),
-    ("X4", "*", "not json", 0),
-    ("X5", "*", '{"stationId":1,"data":[', 0),
-    ("X6", '"stationId":1', '"stationId":null', 1),
-    ("X7", '"stationId"', '"stationid"', 1),
-    ("X8", "2024-01-01T12:00:00+02:00", "garbage", 1),
-    ("X9", '"TD"', '"td"', 0),
-    ("X10", '"TD"', '"TD "', 0),
-    ("X11", '"TD"', "null", 0),
-    ("X12", '"valid":true', '"valid":true,"extra":1', 1),
-    ("X13", "20.5", '"NaN"', 1),
-    ("X14", "20.5", "null", 0),
-    ("X15", '"status":1', '"status":null', 0),
-    ("X16", '"valid":true', '"valid":null', 0),
-    ("X17", '"channels":[', '"channels":[null,', 1),
-    ("X18", "20.5", '"20.5"', 0),
-    ("X19", '"status":1', '"status":1.0', 0),
-    ("X20", '"stationId":1', '"stationId":3000000000', 1),
+    ("empty_data", "*", '{"stationId":1,"data":[]}', 0),
+    ("missing_data", "*", '{"stationId":1}', 0),
+    ("first_sample_without_channels", '"data":[', '"data":[{"channels":[]},', 0),
+    ("not_json", "*", "not json", 0),
+    ("truncated", "*", '{"stationId":1,"data":[', 0),
+    ("null_station", '"stationId":1', '"stationId":null', 1),
+    ("station_key_case", '"stationId"', '"stationid"', 1),
+    ("datetime_junk", "2024-01-01T12:00:00+02:00", "garbage", 1),
+    ("name_lower_case", '"TD"', '"td"', 0),
+    ("name_trailing_space", '"TD"', '"TD "', 0),
+    ("null_name", '"TD"', "null", 0),
+    ("unknown_key", '"valid":true', '"valid":true,"extra":1', 1),
+    ("value_quoted_nan", "20.5", '"NaN"', 1),
+    ("null_value", "20.5", "null", 0),
+    ("null_status", '"status":1', '"status":null', 0),
+    ("null_valid", '"valid":true', '"valid":null', 0),
+    ("null_channel_element", '"channels":[', '"channels":[null,', 1),
+    ("value_quoted_number", "20.5", '"20.5"', 0),
+    ("status_fraction", '"status":1', '"status":1.0', 0),
+    ("station_beyond_32_bits", '"stationId":1', '"stationId":3000000000', 1),
 ]
 
 
