@@ -138,3 +138,23 @@ def test_bounded_run_raises_a_sink_failure(spark):
     with pytest.raises(Exception, match="sink down"):
         run_bounded(query, seconds=60)
     assert not query.isActive
+
+
+def test_landing_stream_processes_each_file_once_across_restarts(spark):
+    landing, root = new_folder(spark, "landing"), new_folder(spark, "landing-run")
+    landing_path = landing[len("file:"):] if landing.startswith("file:") else landing
+    import os
+
+    os.makedirs(landing_path, exist_ok=True)
+    with open(os.path.join(landing_path, "a.jsonl"), "w", encoding="utf-8") as handle:
+        handle.write(GOLDEN_INPUT[0] + "\n")
+
+    def run():
+        run_bounded(jobs.start_verify_landing_stream(spark, landing, f"{root}/out", f"{root}/cp", ONCE))
+        return spark.read.schema("stationId INT, datetime STRING, channel STRING, value DOUBLE").json(f"{root}/out").collect()
+
+    assert len(run()) == 1
+    assert len(run()) == 1
+    with open(os.path.join(landing_path, "b.jsonl"), "w", encoding="utf-8") as handle:
+        handle.write("\n".join(GOLDEN_INPUT[1:]) + "\n\nnot json\n")
+    assert_same_rows(run(), GOLDEN_OUTPUT, "landing")
