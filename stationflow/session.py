@@ -15,8 +15,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a verification job benefits from at scale. The parse is CPU-bound, so
-# input splits are kept moderate; AQE coalesces the few shuffles the reports have.
+# input splits are kept moderate; AQE coalesces the few shuffles the reports have;
+# zstd shrinks shuffled JSON text (duplicate detection shuffles payloads) several-fold.
 RECOMMENDED_CONF = {
+    "spark.io.compression.codec": "zstd",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
