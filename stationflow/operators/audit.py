@@ -268,3 +268,33 @@ def late_messages(records: DataFrame, threshold_seconds: float = 3600.0) -> Data
 def first_sample_readings(records: DataFrame) -> DataFrame:
     """Flat readings of raw records (helper for audits that group readings)."""
     return normalize_readings(payload_text(records.select("value")))
+
+
+def latest_readings(verified: DataFrame) -> DataFrame:
+    """The latest verified reading per station and channel: current conditions.
+
+    Readings are ordered by their sample instant (strictly parsed, see
+    ``parse_instant``); readings without one are not candidates. Ties on the
+    instant go to the greater value, then the greater datetime text, so the
+    choice does not depend on the order rows arrive in. ``max_by`` aggregates
+    map-side first, so a busy station costs one partial row per task and channel.
+    """
+    keyed = verified.select(
+        "stationId",
+        "channel",
+        F.struct(
+            parse_instant(F.col("datetime")).alias("sampled_at"),
+            F.col("value"),
+            F.col("datetime"),
+        ).alias("reading"),
+    )
+    latest = keyed.groupBy("stationId", "channel").agg(
+        F.max_by(F.col("reading"), F.col("reading")).alias("latest")
+    )
+    return latest.where(F.col("latest.sampled_at").isNotNull()).select(
+        "stationId",
+        "channel",
+        F.col("latest.sampled_at").alias("sampled_at"),
+        F.col("latest.datetime").alias("datetime"),
+        F.col("latest.value").alias("value"),
+    )

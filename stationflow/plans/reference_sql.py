@@ -211,6 +211,16 @@ SELECT n."partition", n."offset", n.stationId, n.newest_sample,
 FROM newest n JOIN wire_records w USING ("partition", "offset")
 WHERE (epoch_us(w."timestamp") - epoch_us(n.newest_sample)) / 1e6 > 3600"""
 
+LATEST_READINGS_SQL = _WIRE + f"""
+, timed AS (
+  SELECT stationId, channel, {_instant('datetime')} AS sampled_at, datetime, value FROM verified
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY stationId, channel ORDER BY sampled_at DESC, value DESC, datetime DESC) AS rank
+  FROM timed WHERE sampled_at IS NOT NULL
+)
+SELECT stationId, channel, sampled_at, datetime, value FROM ranked WHERE rank = 1"""
+
 DUPLICATE_PAYLOADS_SQL = """
 SELECT decode(value) AS value, count(*) AS n_copies,
        make_timestamp(epoch_us(min("timestamp"))) AS first_timestamp,

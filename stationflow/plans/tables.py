@@ -183,6 +183,11 @@ def verified_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.verified_by_station(_verified(spark, tables_dir))
 
 
+def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and channel, the verified reading with the latest sample time."""
+    return audit.latest_readings(_verified(spark, tables_dir))
+
+
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads delivered more than once, with copies and first and last record time."""
     return audit.duplicate_payloads(wire_records(spark, tables_dir))

@@ -146,3 +146,19 @@ def test_normalize_readings_end_to_end(spark):
     rows = norm.normalize_readings(payloads.select("value")).collect()
     assert_same_rows(rows, [(1, "2024-01-01T12:00:00+02:00", None, None, None, None),
                             (1, "2024-01-01T12:00:00+02:00", "TD", 20.5, 1, True)], "normalize")
+
+
+def test_latest_readings_orders_by_instant_then_value(spark):
+    from stationflow.operators.audit import latest_readings
+
+    rows = [
+        (1, "2024-01-01T12:00:00+02:00", "TD", 1.0),
+        (1, "2024-01-01T11:00:00Z", "TD", 2.0),
+        (1, "2024-01-01T11:00:00Z", "TD", 3.0),
+        (1, "junk", "TD", 9.0),
+        (1, "junk", "RH", 9.0),
+        (None, "2024-01-01T00:00:00Z", "TD", 5.0),
+    ]
+    df = spark.createDataFrame(rows, "stationId INT, datetime STRING, channel STRING, value DOUBLE")
+    got = sorted((r.stationId or 0, r.channel, r.value) for r in latest_readings(df).collect())
+    assert got == [(0, "TD", 5.0), (1, "TD", 3.0)]

@@ -40,12 +40,12 @@ def test_verify_filter_is_one_hash_set_lookup(spark, small_dir):
 
 
 def test_quality_reports_parse_once(spark, small_dir):
-    for name in ("verification_funnel", "late_messages", "ignored_samples", "channel_name_audit", "verified_by_station", "typed_readings", "first_sample"):
+    for name in ("verification_funnel", "late_messages", "ignored_samples", "channel_name_audit", "verified_by_station", "typed_readings", "first_sample", "latest_readings"):
         assert _optimized(getattr(tables, name)(spark, small_dir)).count("from_json(") == 1, name
 
 
 def test_grouped_reports_aggregate_map_side_first(spark, small_dir):
-    for name in ("verified_by_station", "channel_name_audit", "duplicate_payloads", "verification_funnel"):
+    for name in ("verified_by_station", "channel_name_audit", "duplicate_payloads", "verification_funnel", "latest_readings"):
         plan = _plan(getattr(tables, name)(spark, small_dir))
         assert "partial_" in plan, name
 
