@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stationflow.functions.json import encode_json as encode_columns
 from stationflow.functions.timestamps import parse_instant
 from stationflow.schema import ENVELOPE, VERIFY_ENVELOPE
 
@@ -160,9 +161,7 @@ def drop_quality_flags(df: DataFrame) -> DataFrame:
 
 def encode_json(df: DataFrame) -> DataFrame:
     """One JSON object per row in ``value``: keys in column order, nulls left out."""
-    from stationflow.functions.json import encode_json as encode
-
-    return df.select(encode().alias("value"))
+    return df.select(encode_columns().alias("value"))
 
 
 __all__ = [

@@ -158,3 +158,21 @@ def test_landing_stream_processes_each_file_once_across_restarts(spark):
     with open(os.path.join(landing_path, "b.jsonl"), "w", encoding="utf-8") as handle:
         handle.write("\n".join(GOLDEN_INPUT[1:]) + "\n\nnot json\n")
     assert_same_rows(run(), GOLDEN_OUTPUT, "landing")
+
+
+def test_every_step_runs_on_a_stream(spark):
+    from stationflow.operators import normalize as norm
+    from stationflow.operators.quality import count_verified
+
+    source, root = new_folder(spark, "steps-src"), new_folder(spark, "steps")
+    _land(spark, source, GOLDEN_INPUT, "arrival=1")
+    typed = norm.typed_readings(norm.normalize_readings(norm.decode_payload(stream_topic_table(spark, source))))
+    query = typed.writeStream.format("parquet").option("checkpointLocation", f"{root}/cp").trigger(availableNow=True).start(f"{root}/out")
+    run_bounded(query)
+    rows = spark.read.parquet(f"{root}/out").collect()
+    assert len(rows) == 8
+    assert all(r.datetime is not None for r in rows)
+    counted = count_verified(jobs.verified_payloads(stream_topic_table(spark, source)))
+    query = counted.writeStream.outputMode("complete").format("memory").queryName("verified_count").trigger(availableNow=True).start()
+    run_bounded(query)
+    assert spark.sql("SELECT n_verified FROM verified_count").first().n_verified == 4
