@@ -74,3 +74,25 @@ def parse_payload(text):
     data = doc.get("data")
     samples = [_sample(s) for s in data] if isinstance(data, list) else None
     return (_int(doc.get("stationId")), samples)
+
+
+ALLOWED = {
+    "BP", "DiffR", "Grad", "NIP", "Rain", "RH", "STDwd", "TD", "TDmax",
+    "TDmin", "TG", "Time", "WD", "WDmax", "WS", "Ws10mm", "WS1mm", "WSmax",
+}
+
+
+def verified_rows(text):
+    """The verified readings of one payload: (stationId, datetime, channel, value)."""
+    station, data = parse_payload(text)
+    if not data or data[0] is None or not data[0][1]:
+        return []
+    datetime, channels = data[0]
+    rows = []
+    for c in channels:
+        if c is None:
+            continue
+        _, name, _, value, status, valid, _ = c
+        if valid is True and status == 1 and name in ALLOWED and value is not None:
+            rows.append((station, datetime, name, value))
+    return rows

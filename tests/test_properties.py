@@ -29,7 +29,7 @@ envelopes = st.fixed_dictionaries(
 )
 messages = st.lists(st.one_of(envelopes.map(json.dumps), st.sampled_from(["ping", "[]", "null", '{"stationId":1,"data":['])), min_size=1, max_size=12)
 
-FAST = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+FAST = settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 @FAST
@@ -67,3 +67,13 @@ def test_result_does_not_depend_on_partitioning(spark, texts, parts):
         verified_readings(payloads.coalesce(1)).collect(),
         "partitioning",
     )
+
+
+@FAST
+@given(messages)
+def test_verified_readings_match_plain_python(spark, texts):
+    from tests.brute_force import verified_rows
+
+    payloads = spark.createDataFrame([(t,) for t in texts], "value STRING")
+    expected = [row for t in texts for row in verified_rows(t)]
+    assert_same_rows(verified_readings(payloads).collect(), expected, "plain python")
