@@ -7,6 +7,8 @@ and checkpoint given as arguments, and ends the session when done::
         --sink-topic VERIFIED --checkpoint PATH [--seconds 60]
     python -m stationflow archive-stream --servers HOST:9092 --source-topic RAW \\
         --path ARCHIVE --checkpoint PATH [--seconds 60]
+    python -m stationflow quarantine-stream --servers HOST:9092 --source-topic RAW \\
+        --rejected REJ --malformed BAD --checkpoint PATH [--seconds 60]
     python -m stationflow verify-files --input 'LANDING/*.jsonl' --output OUT
     python -m stationflow reverify-topic --servers HOST:9092 --source-topic RAW --output OUT
 
@@ -30,6 +32,8 @@ def _source_args(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--servers", help="Kafka bootstrap servers")
     parser.add_argument("--source-topic", help="topic carrying raw station messages")
     parser.add_argument("--source-table", help="Parquet copy of the raw topic, replayed instead of Kafka")
+    parser.add_argument("--min-partitions", help="split topic partitions over at least this many tasks")
+    parser.add_argument("--max-offsets-per-trigger", help="cap on records per micro-batch")
 
 
 def _stream_source(spark, args):
@@ -37,7 +41,12 @@ def _stream_source(spark, args):
         return stream_topic_table(spark, args.source_table)
     if not (args.servers and args.source_topic):
         raise SystemExit("give --servers and --source-topic, or --source-table")
-    return read_topic(spark, args.servers, args.source_topic)
+    extra = {}
+    if getattr(args, "min_partitions", None):
+        extra["minPartitions"] = args.min_partitions
+    if getattr(args, "max_offsets_per_trigger", None):
+        extra["maxOffsetsPerTrigger"] = args.max_offsets_per_trigger
+    return read_topic(spark, args.servers, args.source_topic, **extra)
 
 
 def _batch_source(spark, args):
@@ -45,7 +54,8 @@ def _batch_source(spark, args):
         return read_topic_table(spark, args.source_table)
     if not (args.servers and args.source_topic):
         raise SystemExit("give --servers and --source-topic, or --source-table")
-    return read_topic_batch(spark, args.servers, args.source_topic)
+    extra = {"minPartitions": args.min_partitions} if getattr(args, "min_partitions", None) else {}
+    return read_topic_batch(spark, args.servers, args.source_topic, **extra)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -73,6 +83,13 @@ def main(argv: list[str] | None = None) -> int:
     archive.add_argument("--checkpoint", required=True)
     archive.add_argument("--seconds", type=float, default=DEFAULT_RUN_SECONDS)
 
+    quarantine = sub.add_parser("quarantine-stream", help="rejected readings and malformed messages, continuously")
+    _source_args(quarantine)
+    quarantine.add_argument("--rejected", required=True, help="folder for failing readings")
+    quarantine.add_argument("--malformed", required=True, help="folder for messages yielding no reading")
+    quarantine.add_argument("--checkpoint", required=True)
+    quarantine.add_argument("--seconds", type=float, default=DEFAULT_RUN_SECONDS)
+
     files = sub.add_parser("verify-files", help="landed JSON-lines files to verified JSON lines")
     files.add_argument("--input", required=True, help="folder or glob of landed files")
     files.add_argument("--output", required=True, help="new folder; the job fails if it exists")
@@ -96,6 +113,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "archive-stream":
         query = jobs.start_archive_stream(_stream_source(spark, args), args.path, args.checkpoint)
         run_bounded(query, seconds=args.seconds, session=spark)
+    elif args.command == "quarantine-stream":
+        queries = jobs.start_quarantine_streams(
+            _stream_source(spark, args), args.rejected, args.malformed, args.checkpoint
+        )
+        run_bounded(*queries, seconds=args.seconds, session=spark)
     elif args.command == "verify-files":
         written = jobs.verify_files(spark, args.input, args.output)
         print(f"verified readings written: {written}")

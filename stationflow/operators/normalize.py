@@ -22,7 +22,7 @@ READING_COLUMNS = ("stationId", "datetime", "channel", "value", "status", "valid
 
 
 def _replace(df: DataFrame, consumed: str, *new: Column) -> DataFrame:
-    """Select every column but ``consumed``, in place, followed by ``new``."""
+    """Every column but ``consumed``, in their order, followed by ``new``."""
     keep = [F.col(f"`{c}`") for c in df.columns if c != consumed]
     return df.select(*keep, *new)
 

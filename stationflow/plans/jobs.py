@@ -124,6 +124,29 @@ def read_verified_messages(spark: SparkSession, target: KafkaTopic | FolderTopic
     return parsed.select("r.*")
 
 
+def start_quarantine_streams(
+    source: DataFrame,
+    rejected_folder: str,
+    malformed_folder: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Quarantine continuously, beside the verify stream: failing readings with
+    their flags, and raw records that yield no reading with the reason. Both are
+    stateless per record; each query keeps its own checkpoint under ``checkpoint``."""
+    rejected = rejected_readings(normalize_readings(payload_text(source.select("value"))))
+    malformed = malformed_messages(source.select("partition", "offset", "timestamp", "key", "value"))
+    queries = []
+    for name, frame, folder in (("rejected", rejected, rejected_folder), ("malformed", malformed, malformed_folder)):
+        writer = frame.writeStream.format("parquet").outputMode("append").option(
+            "checkpointLocation", f"{checkpoint}/{name}"
+        )
+        if trigger:
+            writer = writer.trigger(**trigger)
+        queries.append(writer.start(folder))
+    return queries[0], queries[1]
+
+
 def quarantine_rejected(records: DataFrame, folder: str) -> int:
     """Write the first-sample readings that fail verification, with their flags,
     as Parquet to a quarantine folder apart from verified output."""

@@ -176,3 +176,21 @@ def test_every_step_runs_on_a_stream(spark):
     query = counted.writeStream.outputMode("complete").format("memory").queryName("verified_count").trigger(availableNow=True).start()
     run_bounded(query)
     assert spark.sql("SELECT n_verified FROM verified_count").first().n_verified == 4
+
+
+def test_quarantine_streams_match_batch_reports(spark):
+    from stationflow.operators import audit
+    from stationflow.operators import normalize as norm
+
+    payloads = GOLDEN_INPUT + ["ping", None, '{"stationId":5,"data":[]}', '{"stationId":6,"data":[{"channels":[]}]}']
+    source, root = new_folder(spark, "quarantine-src"), new_folder(spark, "quarantine")
+    _land(spark, source, payloads, "arrival=1")
+    rejected_q, malformed_q = jobs.start_quarantine_streams(
+        stream_topic_table(spark, source), f"{root}/rejected", f"{root}/malformed", f"{root}/cp", ONCE
+    )
+    run_bounded(rejected_q, malformed_q)
+    records = _records(spark, payloads)
+    expected_rejected = audit.rejected_readings(norm.normalize_readings(norm.payload_text(records.select("value"))))
+    assert_same_rows(spark.read.parquet(f"{root}/rejected").collect(), expected_rejected.collect(), "rejected")
+    reasons = sorted(r.reason for r in spark.read.parquet(f"{root}/malformed").collect())
+    assert reasons == ["no_channels", "no_sample", "null_payload", "unparseable"]
