@@ -15,7 +15,7 @@ per-message array sizes with higher-order functions instead of exploding.
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.json import is_json_object
@@ -298,3 +298,44 @@ def latest_readings(verified: DataFrame) -> DataFrame:
         F.col("latest.datetime").alias("datetime"),
         F.col("latest.value").alias("value"),
     )
+
+
+def station_reporting_gaps(records: DataFrame, min_hours: int = 1) -> DataFrame:
+    """Stretches of whole hours in which a station sent no sample at all.
+
+    Every sample of every record counts (its ``datetime`` strictly parsed);
+    the hours a station covered are its distinct UTC hours between its first and
+    last sample. A gap is a run of at least ``min_hours`` uncovered hours:
+    ``gap_start`` is the first silent hour, ``gap_end`` the next covered hour,
+    ``silent_hours`` their distance in hours. Records without a station id are
+    left out, since they cannot be told apart.
+
+    Scale: records are first reduced to distinct (station, hour) pairs by an
+    aggregate that combines map-side, so the window that follows sees at most
+    one row per hour of a station's history, however many messages a busy
+    station sends.
+    """
+    parsed = expand_envelope(parse_envelope(payload_text(records.select("value")), VERIFY_ENVELOPE))
+    # Whole UTC hours, from epoch seconds so the session time zone cannot shift them.
+    hours = F.array_distinct(
+        F.transform(
+            F.col("data"),
+            lambda s: F.timestamp_seconds(F.floor(F.unix_seconds(parse_instant(s["datetime"])) / 3600) * 3600),
+        )
+    )
+    # The station test sits inside the generator's input: a filter on stationId
+    # would be pushed below the explode and repeat the parse.
+    exploded = parsed.select(
+        "stationId",
+        F.explode_outer(F.when(F.col("stationId").isNotNull(), hours)).alias("hour"),
+    )
+    covered = exploded.where(F.col("hour").isNotNull()).distinct()
+    previous = F.lag("hour").over(Window.partitionBy("stationId").orderBy("hour"))
+    stepped = covered.select("stationId", previous.alias("previous"), F.col("hour").alias("gap_end"))
+    silent = (F.unix_seconds(F.col("gap_end")) - F.unix_seconds(F.col("previous"))) / F.lit(3600) - F.lit(1)
+    return stepped.select(
+        "stationId",
+        (F.col("previous") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"),
+        "gap_end",
+        silent.cast("bigint").alias("silent_hours"),
+    ).where(F.col("silent_hours") >= F.lit(min_hours))

@@ -221,6 +221,23 @@ LATEST_READINGS_SQL = _WIRE + f"""
 )
 SELECT stationId, channel, sampled_at, datetime, value FROM ranked WHERE rank = 1"""
 
+STATION_REPORTING_GAPS_SQL = "WITH " + WIRE_OBJECTS + READING_STEPS + f"""
+, instants AS (
+  SELECT m.stationId, {_instant(_text('smp', '$.datetime'))} AS instant
+  FROM messages m, unnest(CAST(m.data AS JSON[])) AS u(smp)
+  WHERE m.stationId IS NOT NULL
+), hours AS (
+  SELECT DISTINCT stationId,
+         make_timestamp(CAST(floor(epoch_us(instant) / 3600000000) * 3600000000 AS BIGINT)) AS hour
+  FROM instants WHERE instant IS NOT NULL
+), stepped AS (
+  SELECT stationId, lag(hour) OVER (PARTITION BY stationId ORDER BY hour) AS previous, hour AS gap_end
+  FROM hours
+)
+SELECT stationId, previous + INTERVAL 1 HOUR AS gap_start, gap_end,
+       CAST(date_diff('hour', previous, gap_end) - 1 AS BIGINT) AS silent_hours
+FROM stepped WHERE previous IS NOT NULL AND date_diff('hour', previous, gap_end) - 1 >= 1"""
+
 DUPLICATE_PAYLOADS_SQL = """
 SELECT decode(value) AS value, count(*) AS n_copies,
        make_timestamp(epoch_us(min("timestamp"))) AS first_timestamp,

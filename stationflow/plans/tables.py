@@ -188,6 +188,11 @@ def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.latest_readings(_verified(spark, tables_dir))
 
 
+def station_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, stretches of whole hours without any sample."""
+    return audit.station_reporting_gaps(wire_records(spark, tables_dir))
+
+
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads delivered more than once, with copies and first and last record time."""
     return audit.duplicate_payloads(wire_records(spark, tables_dir))

@@ -162,3 +162,24 @@ def test_latest_readings_orders_by_instant_then_value(spark):
     df = spark.createDataFrame(rows, "stationId INT, datetime STRING, channel STRING, value DOUBLE")
     got = sorted((r.stationId or 0, r.channel, r.value) for r in latest_readings(df).collect())
     assert got == [(0, "TD", 5.0), (1, "TD", 3.0)]
+
+
+def test_station_reporting_gaps(spark):
+    from stationflow.operators.audit import station_reporting_gaps
+
+    def msg(station, *times):
+        samples = ",".join('{"datetime":%s,"channels":[]}' % ("null" if t is None else f'"{t}"') for t in times)
+        return f'{{"stationId":{station},"data":[{samples}]}}'
+
+    payloads = [
+        msg(1, "2024-01-01T00:10:00Z"),
+        msg(1, "2024-01-01T03:59:59+00:00", "2024-01-01T01:30:00Z"),
+        msg(1, "2024-01-01T06:00:00+02:00"),
+        msg(1, "junk", None),
+        msg(2, "2024-01-01T00:00:00Z"),
+        msg("null", "2024-01-01T09:00:00Z"),
+        "ping",
+    ]
+    records = spark.createDataFrame([(p,) for p in payloads], "value STRING")
+    got = sorted((r.stationId, r.gap_start.hour, r.gap_end.hour, r.silent_hours) for r in station_reporting_gaps(records).collect())
+    assert got == [(1, 2, 3, 1)]
