@@ -34,7 +34,7 @@ from stationflow.operators.normalize import (
     payload_text,
 )
 from stationflow.operators.rows import keep_rows
-from stationflow.schema import CHANNELS, STATUS_OK, VERIFY_ENVELOPE
+from stationflow.schema import CHANNELS, SENTINEL_VALUE, STATUS_OK, VERIFY_ENVELOPE
 
 MALFORMED_REASONS = ("null_payload", "unparseable", "no_sample", "no_channels")
 
@@ -339,3 +339,18 @@ def station_reporting_gaps(records: DataFrame, min_hours: int = 1) -> DataFrame:
         "gap_end",
         silent.cast("bigint").alias("silent_hours"),
     ).where(F.col("silent_hours") >= F.lit(min_hours))
+
+
+def sentinel_readings(verified: DataFrame, sentinel: float = SENTINEL_VALUE) -> DataFrame:
+    """Per station and channel: verified readings, and how many carry the
+    no-measurement ``sentinel`` (-9999) or NaN as their value.
+
+    Verification keeps such values on purpose (they are measurements as sent);
+    this report shows where they are. Only groups with at least one are listed.
+    """
+    counted = verified.groupBy("stationId", "channel").agg(
+        F.count(F.lit(1)).alias("n_verified"),
+        F.count_if(F.col("value") == F.lit(sentinel)).alias("n_sentinel"),
+        F.count_if(F.isnan("value")).alias("n_nan"),
+    )
+    return counted.where((F.col("n_sentinel") > 0) | (F.col("n_nan") > 0))

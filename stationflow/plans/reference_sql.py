@@ -12,7 +12,7 @@ number other than "NaN", 1.0 for an integer, an integer beyond 32 bits, a quoted
 boolean); a non-string ``datetime`` or ``name`` is kept as its JSON text.
 """
 
-from stationflow.schema import CHANNELS, STATUS_OK
+from stationflow.schema import CHANNELS, SENTINEL_VALUE, STATUS_OK
 
 # The allow-list as an SQL list literal.
 ALLOWED_NAMES = "(" + ", ".join(f"'{name}'" for name in CHANNELS) + ")"
@@ -238,6 +238,13 @@ SELECT stationId, previous + INTERVAL 1 HOUR AS gap_start, gap_end,
        CAST(date_diff('hour', previous, gap_end) - 1 AS BIGINT) AS silent_hours
 FROM stepped WHERE previous IS NOT NULL AND date_diff('hour', previous, gap_end) - 1 >= 1"""
 
+SENTINEL_READINGS_SQL = _WIRE + f"""
+SELECT stationId, channel, count(*) AS n_verified,
+       count(*) FILTER (WHERE value = {SENTINEL_VALUE}) AS n_sentinel,
+       count(*) FILTER (WHERE isnan(value)) AS n_nan
+FROM verified GROUP BY stationId, channel
+HAVING count(*) FILTER (WHERE value = {SENTINEL_VALUE}) > 0 OR count(*) FILTER (WHERE isnan(value)) > 0"""
+
 DUPLICATE_PAYLOADS_SQL = """
 SELECT decode(value) AS value, count(*) AS n_copies,
        make_timestamp(epoch_us(min("timestamp"))) AS first_timestamp,

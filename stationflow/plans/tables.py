@@ -193,6 +193,11 @@ def station_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.station_reporting_gaps(wire_records(spark, tables_dir))
 
 
+def sentinel_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and channel, verified readings carrying -9999 or NaN."""
+    return audit.sentinel_readings(_verified(spark, tables_dir))
+
+
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads delivered more than once, with copies and first and last record time."""
     return audit.duplicate_payloads(wire_records(spark, tables_dir))

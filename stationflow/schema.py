@@ -110,3 +110,6 @@ CHANNELS = (
 
 # The status code of a measurement the station itself considers good.
 STATUS_OK = 1
+
+# The value stations send when a sensor has no measurement; verification keeps it.
+SENTINEL_VALUE = -9999.0
