@@ -8,12 +8,21 @@ import io
 from stationflow.plans import tables
 
 
+def _explained(df) -> str:
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain(mode="extended")
+    return text.getvalue()
+
+
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan, as ``explain`` prints it."""
+    return _explained(df).split("== Physical Plan ==")[1]
 
 
 def _optimized(df) -> str:
-    return df._jdf.queryExecution().optimizedPlan().toString()
+    """The optimized logical plan, as ``explain`` prints it."""
+    return _explained(df).split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
 
 
 def test_verify_parses_each_message_once_without_shuffle_or_python(spark, small_dir):

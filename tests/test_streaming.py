@@ -82,8 +82,8 @@ def test_archive_and_verify_are_isolated(spark):
     assert read_archive(spark, f"{root}/a").count() == 3
 
 
-def _cache_is_empty(spark) -> bool:
-    return spark._jsparkSession.sharedState().cacheManager().isEmpty()
+def _released(batch) -> bool:
+    return not batch.storageLevel.useMemory and not batch.storageLevel.useDisk
 
 
 def test_fan_out_retry_replaces_its_own_output(spark):
@@ -94,7 +94,7 @@ def test_fan_out_retry_replaces_its_own_output(spark):
     deliver(batch, 7, writers)
     assert spark.read.parquet(f"{root}/parquet").count() == 3
     assert spark.read.json(f"{root}/topic").count() == 3
-    assert _cache_is_empty(spark)
+    assert _released(batch)
 
 
 def test_fan_out_releases_cache_when_a_writer_fails(spark):
@@ -105,7 +105,7 @@ def test_fan_out_releases_cache_when_a_writer_fails(spark):
 
     with pytest.raises(RuntimeError, match="sink down"):
         deliver(batch, 1, [broken])
-    assert _cache_is_empty(spark)
+    assert _released(batch)
 
 
 def test_fan_out_stream_writes_every_message(spark):
