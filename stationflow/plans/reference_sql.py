@@ -137,11 +137,21 @@ VERIFIED_READINGS_SQL = _WIRE + "SELECT * FROM verified"
 
 NORMALIZED_READINGS_SQL = _WIRE + "SELECT stationId, datetime, channel, value, status, valid FROM readings"
 
+_READING_FIELDS = "SELECT stationId, datetime, channel, value, status, valid FROM checked"
+FLAGGED_VALID_SQL = _WIRE + _READING_FIELDS + " WHERE pass_valid"
+STATUS_OK_SQL = _WIRE + _READING_FIELDS + " WHERE pass_status"
+KNOWN_CHANNEL_SQL = _WIRE + _READING_FIELDS + " WHERE pass_channel"
+
 TYPED_READINGS_SQL = _WIRE + f"""
 SELECT stationId, {_instant('datetime')} AS datetime, channel, value, status, valid
 FROM readings WHERE value IS NOT NULL AND status IS NOT NULL AND valid IS NOT NULL"""
 
-VERIFIED_TYPED_READINGS_SQL = _WIRE + f"""
+VERIFIED__READING_FIELDS = "SELECT stationId, datetime, channel, value, status, valid FROM checked"
+FLAGGED_VALID_SQL = _WIRE + _READING_FIELDS + " WHERE pass_valid"
+STATUS_OK_SQL = _WIRE + _READING_FIELDS + " WHERE pass_status"
+KNOWN_CHANNEL_SQL = _WIRE + _READING_FIELDS + " WHERE pass_channel"
+
+TYPED_READINGS_SQL = _WIRE + f"""
 SELECT stationId, {_instant('datetime')} AS datetime, channel, value FROM verified"""
 
 VERIFIED_COUNT_SQL = _WIRE + "SELECT count(*) AS n_verified FROM verified"

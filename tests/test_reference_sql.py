@@ -12,6 +12,9 @@ CASES = {
     "decode_payload": ref.DECODED_PAYLOADS_SQL,
     "normalize_readings": ref.NORMALIZED_READINGS_SQL,
     "typed_readings": ref.TYPED_READINGS_SQL,
+    "flagged_valid": ref.FLAGGED_VALID_SQL,
+    "status_ok": ref.STATUS_OK_SQL,
+    "known_channel": ref.KNOWN_CHANNEL_SQL,
     "verify_readings": ref.VERIFIED_READINGS_SQL,
     "verified_typed_readings": ref.VERIFIED_TYPED_READINGS_SQL,
     "count_verified": ref.VERIFIED_COUNT_SQL,
