@@ -39,9 +39,10 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def wire_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The retained raw topic as a batch of topic records."""
-    return read_topic_table(spark, table_path(tables_dir, "wire_records"))
+def wire_records(spark: SparkSession, tables_dir: str, spread_input: bool = True) -> DataFrame:
+    """The retained raw topic as a batch of topic records (spread over the cores
+    first when it is small, for the JSON parse; see ``sources.topic.spread``)."""
+    return read_topic_table(spark, table_path(tables_dir, "wire_records"), spread_input)
 
 
 def wire_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,8 +200,11 @@ def sentinel_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payloads delivered more than once, with copies and first and last record time."""
-    return audit.duplicate_payloads(wire_records(spark, tables_dir))
+    """Payloads delivered more than once, with copies and first and last record time.
+
+    Nothing is parsed, so the aggregate's own shuffle gives all the parallelism.
+    """
+    return audit.duplicate_payloads(wire_records(spark, tables_dir, spread_input=False))
 
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
