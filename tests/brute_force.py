@@ -96,3 +96,68 @@ def verified_rows(text):
         if valid is True and status == 1 and name in ALLOWED and value is not None:
             rows.append((station, datetime, name, value))
     return rows
+
+
+def is_object(text):
+    if text is None:
+        return False
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+def first_channels(text):
+    """Candidates of a payload: its first sample's channel elements (or [])."""
+    _, data = parse_payload(text)
+    if not data or data[0] is None or data[0][1] is None:
+        return []
+    return data[0][1]
+
+
+def funnel(texts):
+    """(messages, parsed, later_samples, candidates, pass_valid, pass_status, pass_channel, verified)."""
+    counts = [len(texts), 0, 0, 0, 0, 0, 0, 0]
+    for t in texts:
+        if is_object(t):
+            counts[1] += 1
+            _, data = parse_payload(t)
+            if data is not None and len(data) >= 2:
+                counts[2] += 1
+        for c in first_channels(t):
+            counts[3] += 1
+            if c is None:
+                continue
+            _, name, _, value, status, valid, _ = c
+            counts[4] += valid is True
+            counts[5] += status == 1
+            counts[6] += name in ALLOWED
+            counts[7] += valid is True and status == 1 and name in ALLOWED and value is not None
+    return tuple(counts)
+
+
+def malformed_reason(text):
+    if text is None:
+        return "null_payload"
+    if not is_object(text):
+        return "unparseable"
+    _, data = parse_payload(text)
+    if not data or data[0] is None:
+        return "no_sample"
+    if not data[0][1]:
+        return "no_channels"
+    return None
+
+
+def later_samples(text):
+    """(position, datetime, n_channels) of every sample after the first."""
+    _, data = parse_payload(text)
+    rows = []
+    for i, s in enumerate(data or []):
+        if i == 0:
+            continue
+        if s is None:
+            rows.append((i + 1, None, None))
+        else:
+            rows.append((i + 1, s[0], None if s[1] is None else len(s[1])))
+    return rows

@@ -77,3 +77,28 @@ def test_verified_readings_match_plain_python(spark, texts):
     payloads = spark.createDataFrame([(t,) for t in texts], "value STRING")
     expected = [row for t in texts for row in verified_rows(t)]
     assert_same_rows(verified_readings(payloads).collect(), expected, "plain python")
+
+
+def _records(spark, texts):
+    rows = [(0, i, None if t is None else t.encode()) for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, "partition INT, offset BIGINT, value BINARY").selectExpr(
+        "partition", "offset", "CAST(NULL AS TIMESTAMP) AS timestamp", "CAST(NULL AS BINARY) AS key", "value"
+    )
+
+
+with_nulls = st.lists(st.one_of(st.none(), messages.map(lambda m: m[0])), min_size=1, max_size=12)
+
+
+@FAST
+@given(with_nulls)
+def test_audits_match_plain_python(spark, texts):
+    from stationflow.operators import audit
+    from tests import brute_force as bf
+
+    records = _records(spark, texts)
+    assert tuple(audit.verification_funnel(records).first()) == bf.funnel(texts)
+    malformed = [(0, i, bf.malformed_reason(t)) for i, t in enumerate(texts) if bf.malformed_reason(t)]
+    got = audit.malformed_messages(records).select("partition", "offset", "reason").collect()
+    assert_same_rows(got, malformed, "malformed")
+    later = [(0, i, *row) for i, t in enumerate(texts) for row in bf.later_samples(t)]
+    assert_same_rows(audit.ignored_samples(records).collect(), later, "ignored")
