@@ -36,9 +36,6 @@ from stationflow.operators.normalize import (
 from stationflow.operators.rows import keep_rows
 from stationflow.schema import CHANNELS, SENTINEL_VALUE, STATUS_OK, VERIFY_ENVELOPE
 
-MALFORMED_REASONS = ("null_payload", "unparseable", "no_sample", "no_channels")
-
-
 def _count(arr: Column) -> Column:
     """Number of elements, 0 for a null array, under ANSI and legacy settings alike."""
     return F.coalesce(F.array_size(arr), F.lit(0))
@@ -124,14 +121,11 @@ def verification_funnel(
         _parsed_object(F.col("value"), F.col("stationId"), F.col("data")).alias("parsed"),
         (_count(F.col("data")) >= 2).alias("later"),
         _count(channels).alias("candidates"),
-        passing(lambda c: F.coalesce(c["valid"], F.lit(False))).alias("pass_valid"),
-        passing(lambda c: F.coalesce(c["status"] == F.lit(status), F.lit(False))).alias("pass_status"),
-        passing(lambda c: F.coalesce(c["name"].isin(*names), F.lit(False))).alias("pass_channel"),
+        passing(lambda c: flagged_valid(c["valid"])).alias("pass_valid"),
+        passing(lambda c: status_ok(status, c["status"])).alias("pass_status"),
+        passing(lambda c: known_channel(names, c["name"])).alias("pass_channel"),
         passing(
-            lambda c: F.coalesce(
-                c["valid"] & (c["status"] == F.lit(status)) & c["name"].isin(*names) & c["value"].isNotNull(),
-                F.lit(False),
-            )
+            lambda c: passes_verification(names, status, c["name"], c["value"], c["status"], c["valid"])
         ).alias("verified"),
     )
     return per_message.agg(
