@@ -37,7 +37,9 @@ def start_verify_stream(
 
     ``source`` is a stream of topic records (only ``value`` is read).
     ``checkpoint`` must belong to this query alone; a restart on it continues
-    from the recorded offsets without losing or repeating messages.
+    from the recorded offsets without losing messages. A message folder receives
+    each reading once; Kafka receives it at least once (a batch retried after a
+    failure may be published again).
     """
     return publish_stream(encode_json(verified_payloads(source)), sink, checkpoint, trigger)
 
