@@ -348,3 +348,18 @@ def sentinel_readings(verified: DataFrame, sentinel: float = SENTINEL_VALUE) ->
         F.count_if(F.isnan("value")).alias("n_nan"),
     )
     return counted.where((F.col("n_sentinel") > 0) | (F.col("n_nan") > 0))
+
+
+def redelivered_readings(records: DataFrame) -> DataFrame:
+    """Verified readings of payloads delivered more than once, with ``n_copies``.
+
+    One row per verified reading of each repeated payload (not per copy): a
+    consumer that keeps repeats receives each of these ``n_copies`` times. The
+    payloads are grouped first (byte for byte, map-side combined, as in
+    ``duplicate_payloads``) and only the repeated ones are parsed.
+    """
+    from stationflow.operators.quality import verify_readings
+
+    repeated = duplicate_payloads(records).select("n_copies", "value")
+    readings = verify_readings(normalize_readings(repeated))
+    return readings.select("stationId", "datetime", "channel", "value", "n_copies")

@@ -90,10 +90,13 @@ lines AS (
   FROM objects
 )"""
 
-# From parsed objects (``docs``) to flat first-sample readings with flags.
-READING_STEPS = f"""
+# From parsed objects (``docs``) to flat first-sample readings with flags;
+# ``carry`` names extra columns of ``docs`` kept on every reading.
+def _reading_steps(carry: tuple[str, ...] = ()) -> str:
+    kept = "".join(f"{c}, " for c in carry)
+    return f"""
 , messages AS (
-  SELECT "partition", "offset", is_object,
+  SELECT "partition", "offset", is_object, {kept}
          {_int32('j', '$.stationId')} AS stationId,
          CASE WHEN json_type(j, '$.data') = 'ARRAY' THEN json_extract(j, '$.data') END AS data
   FROM docs
@@ -105,9 +108,9 @@ READING_STEPS = f"""
          CASE WHEN json_type(sample, '$.channels') = 'ARRAY' THEN json_extract(sample, '$.channels') END AS channels
   FROM firsts
 ), candidates AS (
-  SELECT stationId, datetime, unnest(CAST(channels AS JSON[])) AS ch FROM samples
+  SELECT {kept}stationId, datetime, unnest(CAST(channels AS JSON[])) AS ch FROM samples
 ), readings AS (
-  SELECT stationId, datetime,
+  SELECT {kept}stationId, datetime,
          {_text('ch', '$.name')} AS channel,
          CASE WHEN json_type(ch, '$.value') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
                    THEN CAST(json_extract(ch, '$.value') AS DOUBLE)
@@ -124,11 +127,14 @@ READING_STEPS = f"""
          value IS NOT NULL AS has_value
   FROM readings
 ), verified AS (
-  SELECT stationId, datetime, channel, value FROM checked
+  SELECT {kept}stationId, datetime, channel, value FROM checked
   WHERE pass_valid AND pass_status AND pass_channel AND has_value
 )
 """
 
+
+READING_STEPS = _reading_steps()
+
 _WIRE = "WITH " + WIRE_OBJECTS + READING_STEPS
 
 DECODED_PAYLOADS_SQL = "SELECT decode(value) AS value FROM wire_records"
@@ -250,6 +256,19 @@ SELECT stationId, channel, count(*) AS n_verified,
 FROM verified GROUP BY stationId, channel
 HAVING count(*) FILTER (WHERE value = {SENTINEL_VALUE}) > 0 OR count(*) FILTER (WHERE isnan(value)) > 0"""
 
+REDELIVERED_READINGS_SQL = """
+WITH repeated AS (
+  SELECT decode(value) AS txt, count(*) AS n_copies
+  FROM wire_records WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2
+), objects AS (
+  SELECT *, coalesce(CASE WHEN json_valid(txt) THEN json_type(txt) = 'OBJECT' END, false) AS is_object
+  FROM repeated
+), docs AS (
+  SELECT CAST(NULL AS INTEGER) AS "partition", CAST(NULL AS BIGINT) AS "offset", n_copies, is_object,
+         CASE WHEN is_object THEN CAST(txt AS JSON) END AS j
+  FROM objects
+)""" + _reading_steps(("n_copies",)) + "SELECT stationId, datetime, channel, value, n_copies FROM verified"
+
 DUPLICATE_PAYLOADS_SQL = """
 SELECT decode(value) AS value, count(*) AS n_copies,
        make_timestamp(epoch_us(min("timestamp"))) AS first_timestamp,

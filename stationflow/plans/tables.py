@@ -199,6 +199,11 @@ def sentinel_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.sentinel_readings(_verified(spark, tables_dir))
 
 
+def redelivered_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verified readings that repeat because their payload was delivered again."""
+    return audit.redelivered_readings(wire_records(spark, tables_dir, spread_input=False))
+
+
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads delivered more than once, with copies and first and last record time.
 

@@ -49,7 +49,7 @@ def test_verify_filter_is_one_hash_set_lookup(spark, small_dir):
 
 
 def test_quality_reports_parse_once(spark, small_dir):
-    for name in ("verification_funnel", "late_messages", "ignored_samples", "channel_name_audit", "verified_by_station", "typed_readings", "first_sample", "latest_readings", "station_reporting_gaps"):
+    for name in ("verification_funnel", "late_messages", "ignored_samples", "channel_name_audit", "verified_by_station", "typed_readings", "first_sample", "latest_readings", "station_reporting_gaps", "redelivered_readings"):
         assert _optimized(getattr(tables, name)(spark, small_dir)).count("from_json(") == 1, name
 
 
@@ -77,3 +77,8 @@ def test_reporting_gaps_window_runs_on_distinct_hours(spark, small_dir):
     # The distinct (station, hour) aggregate combines map-side before any
     # shuffle keyed by station alone, so the window sees bounded groups.
     assert plan.index("Window") < plan.index("hashpartitioning(stationId") < plan.rindex("HashAggregate")
+
+
+def test_redelivered_readings_parse_only_repeated_payloads(spark, small_dir):
+    plan = _plan(tables.redelivered_readings(spark, small_dir))
+    assert plan.index("from_json") < plan.index("HashAggregate")

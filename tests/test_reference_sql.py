@@ -29,6 +29,7 @@ CASES = {
     "latest_readings": ref.LATEST_READINGS_SQL,
     "station_reporting_gaps": ref.STATION_REPORTING_GAPS_SQL,
     "sentinel_readings": ref.SENTINEL_READINGS_SQL,
+    "redelivered_readings": ref.REDELIVERED_READINGS_SQL,
     "verify_envelopes": ref.ENVELOPE_VERIFIED_SQL,
     "reverify_topic": ref.VERIFIED_READINGS_SQL,
     "publish_verified_batch": ref.ENVELOPE_VERIFIED_SQL,
