@@ -11,8 +11,6 @@ Reading from Kafka needs Spark's Kafka connector on the classpath
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.schema import WIRE_RECORD
@@ -66,26 +64,33 @@ def read_topic_table(spark: SparkSession, path: str, spread_input: bool = True)
     return spread(records) if spread_input else records
 
 
-def _folder_and_filter(path: str) -> tuple[str, str | None]:
-    """A file path becomes its folder plus a name filter; file streams need a folder."""
-    name = posixpath.basename(path.rstrip("/"))
-    if name.endswith(".parquet") and "*" not in name:
-        return posixpath.dirname(path.rstrip("/")), name
-    return path, None
+_GLOB_CHARS = set("*?[]{}")
+
+
+def _exact_glob(path: str) -> str:
+    """A glob matching exactly ``path``.
+
+    The file stream source needs a folder or a glob; a plain path to a single
+    file is rejected. A glob naming just that path is accepted whether it is one
+    file or a folder of files (as Spark writes tables), so both layouts stream.
+    """
+    path = path.rstrip("/")
+    if _GLOB_CHARS & set(path):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def stream_topic_table(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Replay a Parquet table of topic records (a file or a folder) as a stream.
+    """Replay a Parquet table of topic records (a file, a folder or a glob) as a stream.
 
-    New files added to the folder later are picked up by the running query, and
-    the query's checkpoint records which files it has already processed.
+    Files added to a folder later, in any subfolder, are picked up by the running
+    query, and the query's checkpoint records which files it has already
+    processed. Folder names are not read as partition columns: the record schema
+    is fixed.
     """
-    folder, name = _folder_and_filter(path)
-    reader = spark.readStream.schema(WIRE_RECORD)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
+    reader = spark.readStream.schema(WIRE_RECORD).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(_exact_glob(path))

@@ -194,3 +194,17 @@ def test_quarantine_streams_match_batch_reports(spark):
     assert_same_rows(spark.read.parquet(f"{root}/rejected").collect(), expected_rejected.collect(), "rejected")
     reasons = sorted(r.reason for r in spark.read.parquet(f"{root}/malformed").collect())
     assert reasons == ["no_channels", "no_sample", "null_payload", "unparseable"]
+
+
+def test_stream_reads_a_single_file_table_and_a_folder_table(spark, tiny_dir):
+    import os
+
+    single = os.path.join(tiny_dir, "wire_records.parquet")
+    folder = new_folder(spark, "folder-table") + "/wire_records.parquet"
+    spark.read.parquet(single).repartition(3).write.parquet(folder)
+    expected = spark.read.parquet(single).count()
+    for path in (single, folder):
+        root = new_folder(spark, "table-stream")
+        query = jobs.start_archive_stream(stream_topic_table(spark, path), f"{root}/a", f"{root}/cp", ONCE)
+        run_bounded(query)
+        assert read_archive(spark, f"{root}/a").count() == expected, path
