@@ -272,6 +272,8 @@ def latest_readings(verified: DataFrame) -> DataFrame:
     instant go to the greater value, then the greater datetime text, so the
     choice does not depend on the order rows arrive in. ``max_by`` aggregates
     map-side first, so a busy station costs one partial row per task and channel.
+    Because the buffer holds text, Spark runs it as a sort-based aggregate;
+    that is still cheaper than a join back or a per-key window.
     """
     keyed = verified.select(
         "stationId",
