@@ -365,3 +365,29 @@ def redelivered_readings(records: DataFrame) -> DataFrame:
     repeated = duplicate_payloads(records).select("n_copies", "value")
     readings = verify_readings(normalize_readings(repeated))
     return readings.select("stationId", "datetime", "channel", "value", "n_copies")
+
+
+def verified_hourly_stats(verified: DataFrame, sentinel: float = SENTINEL_VALUE) -> DataFrame:
+    """Per station, channel and UTC hour of the sample: verified readings and
+    statistics of their real measurements.
+
+    ``n_readings`` counts the verified readings; ``n_measured`` those whose
+    value is neither NaN nor the no-measurement ``sentinel``; ``min_value``,
+    ``max_value`` and ``mean_value`` are over the measured values (null when
+    there are none). Readings without a strictly parsed sample time are left
+    out. All buffers are fixed-width, so the aggregate hashes and combines
+    map-side; the dropped no-time group is removed after it, where a plain
+    filter would be pushed below the parse.
+    """
+    instant = parse_instant(F.col("datetime"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)
+    real = ~F.isnan("value") & (F.col("value") != F.lit(sentinel))
+    measured_value = F.when(real, F.col("value"))
+    grouped = verified.groupBy("stationId", "channel", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count_if(real).alias("n_measured"),
+        F.min(measured_value).alias("min_value"),
+        F.max(measured_value).alias("max_value"),
+        F.avg(measured_value).alias("mean_value"),
+    )
+    return keep_rows(grouped, lambda row: row["hour"].isNotNull())

@@ -269,6 +269,22 @@ WITH repeated AS (
   FROM objects
 )""" + _reading_steps(("n_copies",)) + "SELECT stationId, datetime, channel, value, n_copies FROM verified"
 
+VERIFIED_HOURLY_STATS_SQL = _WIRE + f"""
+, timed AS (
+  SELECT stationId, channel, value, {_instant('datetime')} AS instant,
+         NOT isnan(value) AND value <> {SENTINEL_VALUE} AS real
+  FROM verified
+)
+SELECT stationId, channel,
+       make_timestamp(CAST(floor(epoch_us(instant) / 3600000000) * 3600000000 AS BIGINT)) AS hour,
+       count(*) AS n_readings,
+       count(*) FILTER (WHERE real) AS n_measured,
+       min(value) FILTER (WHERE real) AS min_value,
+       max(value) FILTER (WHERE real) AS max_value,
+       avg(value) FILTER (WHERE real) AS mean_value
+FROM timed WHERE instant IS NOT NULL
+GROUP BY stationId, channel, hour"""
+
 DUPLICATE_PAYLOADS_SQL = """
 SELECT decode(value) AS value, count(*) AS n_copies,
        make_timestamp(epoch_us(min("timestamp"))) AS first_timestamp,

@@ -204,6 +204,11 @@ def redelivered_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.redelivered_readings(wire_records(spark, tables_dir, spread_input=False))
 
 
+def verified_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, channel and UTC hour: verified readings and value statistics."""
+    return audit.verified_hourly_stats(_verified(spark, tables_dir))
+
+
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads delivered more than once, with copies and first and last record time.
 

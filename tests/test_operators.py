@@ -183,3 +183,19 @@ def test_station_reporting_gaps(spark):
     records = spark.createDataFrame([(p,) for p in payloads], "value STRING")
     got = sorted((r.stationId, r.gap_start.hour, r.gap_end.hour, r.silent_hours) for r in station_reporting_gaps(records).collect())
     assert got == [(1, 2, 3, 1)]
+
+
+def test_verified_hourly_stats_leaves_sentinels_and_nan_out_of_statistics(spark):
+    from stationflow.operators.audit import verified_hourly_stats
+
+    rows = [
+        (1, "2024-01-01T10:05:00Z", "TD", 20.0),
+        (1, "2024-01-01T12:55:00+02:00", "TD", 22.0),
+        (1, "2024-01-01T10:30:00Z", "TD", -9999.0),
+        (1, "2024-01-01T10:40:00Z", "TD", float("nan")),
+        (1, "2024-01-01T11:00:00Z", "TD", -9999.0),
+        (1, "junk", "TD", 5.0),
+    ]
+    df = spark.createDataFrame(rows, "stationId INT, datetime STRING, channel STRING, value DOUBLE")
+    got = sorted((r.hour.hour, r.n_readings, r.n_measured, r.min_value, r.max_value, r.mean_value) for r in verified_hourly_stats(df).collect())
+    assert got == [(10, 4, 2, 20.0, 22.0, 21.0), (11, 1, 0, None, None, None)]

@@ -49,12 +49,12 @@ def test_verify_filter_is_one_hash_set_lookup(spark, small_dir):
 
 
 def test_quality_reports_parse_once(spark, small_dir):
-    for name in ("verification_funnel", "late_messages", "ignored_samples", "channel_name_audit", "verified_by_station", "typed_readings", "first_sample", "latest_readings", "station_reporting_gaps", "redelivered_readings"):
+    for name in ("verification_funnel", "late_messages", "ignored_samples", "channel_name_audit", "verified_by_station", "typed_readings", "first_sample", "latest_readings", "station_reporting_gaps", "redelivered_readings", "verified_hourly_stats"):
         assert _optimized(getattr(tables, name)(spark, small_dir)).count("from_json(") == 1, name
 
 
 def test_grouped_reports_aggregate_map_side_first(spark, small_dir):
-    for name in ("verified_by_station", "channel_name_audit", "duplicate_payloads", "verification_funnel", "latest_readings"):
+    for name in ("verified_by_station", "channel_name_audit", "duplicate_payloads", "verification_funnel", "latest_readings", "verified_hourly_stats"):
         plan = _plan(getattr(tables, name)(spark, small_dir))
         assert "partial_" in plan, name
 
@@ -82,3 +82,8 @@ def test_reporting_gaps_window_runs_on_distinct_hours(spark, small_dir):
 def test_redelivered_readings_parse_only_repeated_payloads(spark, small_dir):
     plan = _plan(tables.redelivered_readings(spark, small_dir))
     assert plan.index("from_json") < plan.index("HashAggregate")
+
+
+def test_hourly_stats_hash_aggregate(spark, small_dir):
+    plan = _plan(tables.verified_hourly_stats(spark, small_dir))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

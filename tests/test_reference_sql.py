@@ -30,6 +30,7 @@ CASES = {
     "station_reporting_gaps": ref.STATION_REPORTING_GAPS_SQL,
     "sentinel_readings": ref.SENTINEL_READINGS_SQL,
     "redelivered_readings": ref.REDELIVERED_READINGS_SQL,
+    "verified_hourly_stats": ref.VERIFIED_HOURLY_STATS_SQL,
     "verify_envelopes": ref.ENVELOPE_VERIFIED_SQL,
     "reverify_topic": ref.VERIFIED_READINGS_SQL,
     "publish_verified_batch": ref.ENVELOPE_VERIFIED_SQL,
