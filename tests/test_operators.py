@@ -16,6 +16,7 @@ from stationflow.schema import ENVELOPE, READING
 from tests.conftest import assert_same_rows
 from tests.fixtures import EDGE_BASE, GOLDEN_INPUT
 
+# Made-up readings for the tests, odd rows included (nulls, case, NaN, -9999).
 READING_ROWS = [
     (1, "t", "TD", 20.5, 1, True),
     (1, "t", "TD", None, 1, True),
@@ -151,6 +152,7 @@ def test_normalize_readings_end_to_end(spark):
 def test_latest_readings_orders_by_instant_then_value(spark):
     from stationflow.operators.audit import latest_readings
 
+    # Made-up verified readings.
     rows = [
         (1, "2024-01-01T12:00:00+02:00", "TD", 1.0),
         (1, "2024-01-01T11:00:00Z", "TD", 2.0),
@@ -167,6 +169,7 @@ def test_latest_readings_orders_by_instant_then_value(spark):
 def test_station_reporting_gaps(spark):
     from stationflow.operators.audit import station_reporting_gaps
 
+    # Builds made-up station messages from sample times.
     def msg(station, *times):
         samples = ",".join('{"datetime":%s,"channels":[]}' % ("null" if t is None else f'"{t}"') for t in times)
         return f'{{"stationId":{station},"data":[{samples}]}}'
@@ -188,6 +191,7 @@ def test_station_reporting_gaps(spark):
 def test_verified_hourly_stats_leaves_sentinels_and_nan_out_of_statistics(spark):
     from stationflow.operators.audit import verified_hourly_stats
 
+    # Made-up verified readings.
     rows = [
         (1, "2024-01-01T10:05:00Z", "TD", 20.0),
         (1, "2024-01-01T12:55:00+02:00", "TD", 22.0),

@@ -23,6 +23,7 @@ ONCE = {"availableNow": True}
 
 
 def _records(spark, payloads, first_offset=0):
+    """Made-up topic records carrying the given payloads."""
     rows = [
         (None, None if p is None else p.encode(), "raw", 0, first_offset + i, None, 0)
         for i, p in enumerate(payloads)
