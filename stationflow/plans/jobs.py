@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationflow.operators.audit import malformed_messages, rejected_readings
 from stationflow.operators.normalize import decode_payload, encode_json, normalize_readings, payload_text
 from stationflow.operators.quality import verified_envelope_readings, verified_readings
-from stationflow.schema import VERIFIED
+from stationflow.schema import VERIFIED, VERIFY_ENVELOPE
 from stationflow.sinks.files import write_json, write_json_stream, write_rows
 from stationflow.sinks.topic import FolderTopic, KafkaTopic, publish_batch, publish_stream, read_published
 from stationflow.sources.files import read_archive, read_json_documents, read_json_lines, stream_json_lines
@@ -78,7 +78,7 @@ def start_verify_landing_stream(
     """Verify each new JSON-lines file dropped in ``landing`` and append the rows
     to ``out``. The checkpoint remembers processed files, so each file is
     verified once across restarts."""
-    envelopes = stream_json_lines(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    envelopes = stream_json_lines(spark, landing, VERIFY_ENVELOPE, max_files_per_trigger)
     return write_json_stream(verified_envelope_readings(envelopes), out, checkpoint, trigger)
 
 
@@ -86,14 +86,14 @@ def verify_files(spark: SparkSession, path: str, out: str) -> int:
     """Verify landed JSON-lines envelope files and write the readings as JSON lines.
 
     ``path`` is a folder or glob; ``out`` must not exist yet. Returns the number
-    of readings written.
+    of readings written. Files are parsed with only the fields verification reads.
     """
-    return write_json(verified_envelope_readings(read_json_lines(spark, path)), out)
+    return write_json(verified_envelope_readings(read_json_lines(spark, path, VERIFY_ENVELOPE)), out)
 
 
 def verify_documents(spark: SparkSession, path: str) -> DataFrame:
     """Verified readings from pretty-printed JSON documents, one document per file."""
-    return verified_envelope_readings(read_json_documents(spark, path))
+    return verified_envelope_readings(read_json_documents(spark, path, VERIFY_ENVELOPE))
 
 
 def verify_envelopes_strict(envelopes: DataFrame, out: str) -> int:
