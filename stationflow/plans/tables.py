@@ -25,7 +25,7 @@ from stationflow.operators.quality import count_verified as count_rows
 from stationflow.operators.quality import verified_envelope_readings
 from stationflow.operators.quality import verify_readings as verify_rule
 from stationflow.plans import jobs
-from stationflow.schema import ENVELOPE, VERIFIED
+from stationflow.schema import ENVELOPE, VERIFIED, VERIFY_ENVELOPE
 from stationflow.session import new_folder
 from stationflow.sinks.topic import FolderTopic
 from stationflow.sources.files import read_archive
@@ -50,9 +50,15 @@ def wire_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_topic_table(spark, table_path(tables_dir, "wire_records"))
 
 
-def envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Envelopes stored already parsed, as nested columns."""
-    return spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, "envelopes"))
+def envelopes(spark: SparkSession, tables_dir: str, schema=ENVELOPE) -> DataFrame:
+    """Envelopes stored already parsed, as nested columns.
+
+    Verification passes its narrower schema, so the Parquet reader fetches only
+    the name, value, status and valid columns of each channel and skips ids,
+    aliases and free-text descriptions; Catalyst does not prune nested fields
+    below an array of structs that is indexed and exploded.
+    """
+    return spark.read.schema(schema).parquet(table_path(tables_dir, "envelopes"))
 
 
 def _verified(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +131,7 @@ def reverify_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def verify_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verified readings from envelopes stored as nested columns, no JSON parsing."""
-    return verified_envelope_readings(envelopes(spark, tables_dir))
+    return verified_envelope_readings(envelopes(spark, tables_dir, VERIFY_ENVELOPE))
 
 
 def verify_readings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,13 +142,13 @@ def verify_readings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     reading's name or flags; ``jobs.verify_envelopes_strict`` writes the rows
     and writes nothing when that happens.
     """
-    return verified_envelope_readings(envelopes(spark, tables_dir), on_null="error")
+    return verified_envelope_readings(envelopes(spark, tables_dir, VERIFY_ENVELOPE), on_null="error")
 
 
 def publish_verified_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish verified readings of stored envelopes in one batch write; read them back."""
     topic = FolderTopic(new_folder(spark, "publish_verified_batch"))
-    jobs.publish_verified(envelopes(spark, tables_dir), topic)
+    jobs.publish_verified(envelopes(spark, tables_dir, VERIFY_ENVELOPE), topic)
     return jobs.read_verified_messages(spark, topic)
 
 

@@ -87,3 +87,12 @@ def test_redelivered_readings_parse_only_repeated_payloads(spark, small_dir):
 def test_hourly_stats_hash_aggregate(spark, small_dir):
     plan = _plan(tables.verified_hourly_stats(spark, small_dir))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_envelope_verification_reads_only_the_fields_it_tests(spark, small_dir):
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        tables.verify_envelopes(spark, small_dir).explain("formatted")
+    schema = text.getvalue().split("ReadSchema: ")[1].splitlines()[0]
+    assert "name:string" in schema and "value:double" in schema
+    assert "description" not in schema and "alias" not in schema and "id:int" not in schema
