@@ -10,6 +10,9 @@ and checkpoint given as arguments, and ends the session when done::
     python -m stationflow quarantine-stream --servers HOST:9092 --source-topic RAW \\
         --rejected REJ --malformed BAD --checkpoint PATH [--seconds 60]
     python -m stationflow verify-files --input 'LANDING/*.jsonl' --output OUT
+    python -m stationflow verify-landing --landing DIR --output OUT --checkpoint PATH
+    python -m stationflow verify-documents --input DUMPS --output OUT
+    python -m stationflow replay-archive --archive ARCHIVE --output OUT
     python -m stationflow reverify-topic --servers HOST:9092 --source-topic RAW --output OUT
 
 Instead of a broker, ``--source-table`` replays a Parquet copy of the raw topic
@@ -23,6 +26,7 @@ import sys
 
 from stationflow.plans import jobs
 from stationflow.session import build_session
+from stationflow.sinks.files import write_json
 from stationflow.sinks.topic import FolderTopic, KafkaTopic
 from stationflow.sources.topic import read_topic, read_topic_batch, read_topic_table, stream_topic_table
 from stationflow.streaming.control import DEFAULT_RUN_SECONDS, run_bounded
@@ -94,6 +98,21 @@ def main(argv: list[str] | None = None) -> int:
     files.add_argument("--input", required=True, help="folder or glob of landed files")
     files.add_argument("--output", required=True, help="new folder; the job fails if it exists")
 
+    landing = sub.add_parser("verify-landing", help="verify each new JSON-lines file in a landing folder")
+    landing.add_argument("--landing", required=True, help="folder new files are dropped in")
+    landing.add_argument("--output", required=True, help="folder the readings are appended to")
+    landing.add_argument("--checkpoint", required=True)
+    landing.add_argument("--max-files-per-trigger", type=int)
+    landing.add_argument("--seconds", type=float, default=DEFAULT_RUN_SECONDS)
+
+    documents = sub.add_parser("verify-documents", help="pretty-printed dump documents to verified JSON lines")
+    documents.add_argument("--input", required=True, help="folder or glob of document files")
+    documents.add_argument("--output", required=True)
+
+    replay = sub.add_parser("replay-archive", help="verify the raw archive again, into verified JSON lines")
+    replay.add_argument("--archive", required=True, help="archive folder written by archive-stream")
+    replay.add_argument("--output", required=True)
+
     backfill = sub.add_parser("reverify-topic", help="verify everything the topic retains, as a batch")
     _source_args(backfill)
     backfill.add_argument("--output", required=True)
@@ -118,6 +137,19 @@ def main(argv: list[str] | None = None) -> int:
             _stream_source(spark, args), args.rejected, args.malformed, args.checkpoint
         )
         run_bounded(*queries, seconds=args.seconds, session=spark)
+    elif args.command == "verify-landing":
+        query = jobs.start_verify_landing_stream(
+            spark, args.landing, args.output, args.checkpoint,
+            max_files_per_trigger=args.max_files_per_trigger,
+        )
+        run_bounded(query, seconds=args.seconds, session=spark)
+    elif args.command in ("verify-documents", "replay-archive"):
+        if args.command == "verify-documents":
+            verified = jobs.verify_documents(spark, args.input)
+        else:
+            verified = jobs.replay_archive(spark, args.archive)
+        print(f"verified readings written: {write_json(verified, args.output)}")
+        spark.stop()
     elif args.command == "verify-files":
         written = jobs.verify_files(spark, args.input, args.output)
         print(f"verified readings written: {written}")

@@ -36,3 +36,21 @@ def test_verify_files_reports_rows_and_refuses_an_existing_folder():
     assert sorted(r["channel"] for r in rows) == ["Rain", "TD", "Ws10mm", "Ws10mm"]
     again = _run("verify-files", "--input", f"{landing}/*.jsonl", "--output", out)
     assert again.returncode != 0
+
+
+def test_replay_archive_and_documents_write_verified_rows():
+    work = tempfile.mkdtemp(prefix="stationflow-cli-")
+    archive = os.path.join(work, "archive")
+    os.makedirs(archive)
+    with open(os.path.join(archive, "part-0.json"), "w", encoding="utf-8") as handle:
+        handle.write("\n".join(json.dumps({"value": p}) for p in GOLDEN_INPUT) + "\n{}\n")
+    done = _run("replay-archive", "--archive", archive, "--output", os.path.join(work, "replayed"))
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "verified readings written: 4" in done.stdout
+    docs = os.path.join(work, "docs")
+    os.makedirs(docs)
+    with open(os.path.join(docs, "dump.json"), "w", encoding="utf-8") as handle:
+        json.dump([json.loads(p) for p in GOLDEN_INPUT], handle, indent=2)
+    done = _run("verify-documents", "--input", docs, "--output", os.path.join(work, "verified"))
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "verified readings written: 4" in done.stdout
