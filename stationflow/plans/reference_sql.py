@@ -48,7 +48,8 @@ def _text(json: str, path: str) -> str:
 # Raw topic records as text, with whether each payload is one JSON object.
 WIRE_OBJECTS = """
 records AS (
-  SELECT "partition", "offset", "timestamp", decode(value) AS txt FROM wire_records
+  SELECT row_number() OVER () AS rid, "partition", "offset", "timestamp", decode(value) AS txt
+  FROM wire_records
 ), objects AS (
   SELECT *, coalesce(CASE WHEN json_valid(txt) THEN json_type(txt) = 'OBJECT' END, false) AS is_object
   FROM records
@@ -136,6 +137,8 @@ def _reading_steps(carry: tuple[str, ...] = ()) -> str:
 READING_STEPS = _reading_steps()
 
 _WIRE = "WITH " + WIRE_OBJECTS + READING_STEPS
+# Wire statements that need each record's identity carry its row id.
+_WIRE_BY_RECORD = "WITH " + WIRE_OBJECTS + _reading_steps(("rid", "txt", '"timestamp"'))
 
 DECODED_PAYLOADS_SQL = "SELECT decode(value) AS value FROM wire_records"
 
@@ -184,18 +187,18 @@ SELECT (SELECT count(*) FROM wire_records) AS messages,
        count(*) FILTER (WHERE pass_valid AND pass_status AND pass_channel AND has_value) AS verified
 FROM checked"""
 
-MALFORMED_MESSAGES_SQL = "WITH " + WIRE_OBJECTS + READING_STEPS + """
+MALFORMED_MESSAGES_SQL = _WIRE_BY_RECORD + """
 , reasons AS (
-  SELECT s."partition", s."offset",
-         CASE WHEN o.txt IS NULL THEN 'null_payload'
-              WHEN NOT s.is_object THEN 'unparseable'
-              WHEN s.sample IS NULL THEN 'no_sample'
-              WHEN s.channels IS NULL OR json_array_length(s.channels) = 0 THEN 'no_channels' END AS reason
-  FROM samples s JOIN objects o USING ("partition", "offset")
+  SELECT "partition", "offset",
+         CASE WHEN txt IS NULL THEN 'null_payload'
+              WHEN NOT is_object THEN 'unparseable'
+              WHEN sample IS NULL THEN 'no_sample'
+              WHEN channels IS NULL OR json_array_length(channels) = 0 THEN 'no_channels' END AS reason
+  FROM samples
 )
 SELECT "partition", "offset", reason FROM reasons WHERE reason IS NOT NULL"""
 
-IGNORED_SAMPLES_SQL = "WITH " + WIRE_OBJECTS + READING_STEPS + f"""
+IGNORED_SAMPLES_SQL = _WIRE + f"""
 , later AS (
   SELECT "partition", "offset", CAST(i AS INTEGER) AS position,
          CAST(data AS JSON[])[i] AS smp
@@ -207,20 +210,22 @@ SELECT "partition", "offset", position,
             THEN CAST(json_array_length(smp, '$.channels') AS INTEGER) END AS n_channels
 FROM later"""
 
-LATE_MESSAGES_SQL = "WITH " + WIRE_OBJECTS + READING_STEPS + f"""
+LATE_MESSAGES_SQL = _WIRE_BY_RECORD + f"""
 , instants AS (
-  SELECT m."partition", m."offset", m.stationId,
+  SELECT m.rid, m."partition", m."offset", m.stationId, m."timestamp",
          {_instant(_text('smp', '$.datetime'))} AS instant
   FROM messages m, unnest(CAST(m.data AS JSON[])) AS u(smp)
 ), newest AS (
-  SELECT "partition", "offset", any_value(stationId) AS stationId, max(instant) AS newest_sample
-  FROM instants GROUP BY "partition", "offset" HAVING max(instant) IS NOT NULL
+  SELECT rid, any_value("partition") AS "partition", any_value("offset") AS "offset",
+         any_value(stationId) AS stationId, any_value("timestamp") AS "timestamp",
+         max(instant) AS newest_sample
+  FROM instants GROUP BY rid HAVING max(instant) IS NOT NULL
 )
-SELECT n."partition", n."offset", n.stationId, n.newest_sample,
-       make_timestamp(epoch_us(w."timestamp")) AS "timestamp",
-       (epoch_us(w."timestamp") - epoch_us(n.newest_sample)) / 1e6 AS lateness_seconds
-FROM newest n JOIN wire_records w USING ("partition", "offset")
-WHERE (epoch_us(w."timestamp") - epoch_us(n.newest_sample)) / 1e6 > 3600"""
+SELECT "partition", "offset", stationId, newest_sample,
+       make_timestamp(epoch_us("timestamp")) AS "timestamp",
+       (epoch_us("timestamp") - epoch_us(newest_sample)) / 1e6 AS lateness_seconds
+FROM newest
+WHERE (epoch_us("timestamp") - epoch_us(newest_sample)) / 1e6 > 3600"""
 
 LATEST_READINGS_SQL = _WIRE + f"""
 , timed AS (
@@ -232,7 +237,7 @@ LATEST_READINGS_SQL = _WIRE + f"""
 )
 SELECT stationId, channel, sampled_at, datetime, value FROM ranked WHERE rank = 1"""
 
-STATION_REPORTING_GAPS_SQL = "WITH " + WIRE_OBJECTS + READING_STEPS + f"""
+STATION_REPORTING_GAPS_SQL = _WIRE + f"""
 , instants AS (
   SELECT m.stationId, {_instant(_text('smp', '$.datetime'))} AS instant
   FROM messages m, unnest(CAST(m.data AS JSON[])) AS u(smp)
