@@ -97,6 +97,7 @@ def main(argv: list[str] | None = None) -> int:
     files = sub.add_parser("verify-files", help="landed JSON-lines files to verified JSON lines")
     files.add_argument("--input", required=True, help="folder or glob of landed files")
     files.add_argument("--output", required=True, help="new folder; the job fails if it exists")
+    files.add_argument("--compression", help="codec for the JSON output, e.g. gzip or zstd")
 
     landing = sub.add_parser("verify-landing", help="verify each new JSON-lines file in a landing folder")
     landing.add_argument("--landing", required=True, help="folder new files are dropped in")
@@ -116,6 +117,7 @@ def main(argv: list[str] | None = None) -> int:
     backfill = sub.add_parser("reverify-topic", help="verify everything the topic retains, as a batch")
     _source_args(backfill)
     backfill.add_argument("--output", required=True)
+    backfill.add_argument("--compression", help="codec for the JSON output, e.g. gzip or zstd")
 
     args = parser.parse_args(argv)
     spark = build_session(f"stationflow-{args.command}", master=args.master)
@@ -151,11 +153,11 @@ def main(argv: list[str] | None = None) -> int:
         print(f"verified readings written: {write_json(verified, args.output)}")
         spark.stop()
     elif args.command == "verify-files":
-        written = jobs.verify_files(spark, args.input, args.output)
+        written = jobs.verify_files(spark, args.input, args.output, args.compression)
         print(f"verified readings written: {written}")
         spark.stop()
     elif args.command == "reverify-topic":
-        written = jobs.reverify_topic(_batch_source(spark, args), args.output)
+        written = jobs.reverify_topic(_batch_source(spark, args), args.output, args.compression)
         print(f"verified readings written: {written}")
         spark.stop()
     return 0

@@ -82,13 +82,14 @@ def start_verify_landing_stream(
     return write_json_stream(verified_envelope_readings(envelopes), out, checkpoint, trigger)
 
 
-def verify_files(spark: SparkSession, path: str, out: str) -> int:
+def verify_files(spark: SparkSession, path: str, out: str, compression: str | None = None) -> int:
     """Verify landed JSON-lines envelope files and write the readings as JSON lines.
 
     ``path`` is a folder or glob; ``out`` must not exist yet. Returns the number
     of readings written. Files are parsed with only the fields verification reads.
     """
-    return write_json(verified_envelope_readings(read_json_lines(spark, path, VERIFY_ENVELOPE)), out)
+    verified = verified_envelope_readings(read_json_lines(spark, path, VERIFY_ENVELOPE))
+    return write_json(verified, out, compression=compression)
 
 
 def verify_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -110,9 +111,9 @@ def replay_archive(spark: SparkSession, path: str) -> DataFrame:
     return verified_readings(read_archive(spark, path))
 
 
-def reverify_topic(records: DataFrame, out: str) -> int:
+def reverify_topic(records: DataFrame, out: str, compression: str | None = None) -> int:
     """Backfill: verify every retained record and write the readings to a new folder."""
-    return write_json(verified_payloads(records), out)
+    return write_json(verified_payloads(records), out, compression=compression)
 
 
 def publish_verified(envelopes: DataFrame, target: KafkaTopic | FolderTopic) -> None:

@@ -120,3 +120,10 @@ def test_strict_verification_fails_and_writes_nothing(spark):
     assert committed == 0
     complete = envelopes.where("stationId < 9")
     assert jobs.verify_envelopes_strict(complete, new_folder(spark, "strict-ok")) == 4
+
+
+def test_compressed_json_output_reads_back(spark):
+    payloads = spark.createDataFrame([(p.encode(),) for p in GOLDEN_INPUT], "value BINARY")
+    out = new_folder(spark, "compressed")
+    assert jobs.reverify_topic(payloads, out, compression="gzip") == 4
+    assert_same_rows(spark.read.schema(VERIFIED).json(out).collect(), GOLDEN_OUTPUT, "gzip")
