@@ -129,18 +129,18 @@ def main(argv: list[str] | None = None) -> int:
             sink = KafkaTopic(args.servers, args.sink_topic)
         else:
             raise SystemExit("give --sink-topic (with --servers) or --sink-folder")
-        query = jobs.start_verify_stream(_stream_source(spark, args), sink, args.checkpoint)
+        query = jobs.verify_stream(_stream_source(spark, args), sink, args.checkpoint)
         run_bounded(query, seconds=args.seconds, session=spark)
     elif args.command == "archive-stream":
-        query = jobs.start_archive_stream(_stream_source(spark, args), args.path, args.checkpoint)
+        query = jobs.archive_stream(_stream_source(spark, args), args.path, args.checkpoint)
         run_bounded(query, seconds=args.seconds, session=spark)
     elif args.command == "quarantine-stream":
-        queries = jobs.start_quarantine_streams(
+        queries = jobs.quarantine_streams(
             _stream_source(spark, args), args.rejected, args.malformed, args.checkpoint
         )
         run_bounded(*queries, seconds=args.seconds, session=spark)
     elif args.command == "verify-landing":
-        query = jobs.start_verify_landing_stream(
+        query = jobs.verify_landing_stream(
             spark, args.landing, args.output, args.checkpoint,
             max_files_per_trigger=args.max_files_per_trigger,
         )

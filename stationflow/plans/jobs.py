@@ -27,7 +27,7 @@ def verified_payloads(records: DataFrame) -> DataFrame:
     return verified_readings(decode_payload(records))
 
 
-def start_verify_stream(
+def verify_stream(
     source: DataFrame,
     sink: KafkaTopic | FolderTopic,
     checkpoint: str,
@@ -44,7 +44,7 @@ def start_verify_stream(
     return publish_stream(encode_json(verified_payloads(source)), sink, checkpoint, trigger)
 
 
-def start_archive_stream(
+def archive_stream(
     source: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Store every payload unparsed, as ``{"value": payload}`` JSON lines.
@@ -55,7 +55,7 @@ def start_archive_stream(
     return write_json_stream(decode_payload(source), path, checkpoint, trigger)
 
 
-def start_fan_out(
+def fan_out_payloads(
     source: DataFrame,
     parquet_folder: str,
     topic: KafkaTopic | FolderTopic,
@@ -67,7 +67,7 @@ def start_fan_out(
     return fan_out(decode_payload(source), writers, checkpoint, trigger)
 
 
-def start_verify_landing_stream(
+def verify_landing_stream(
     spark: SparkSession,
     landing: str,
     out: str,
@@ -127,7 +127,7 @@ def read_verified_messages(spark: SparkSession, target: KafkaTopic | FolderTopic
     return parsed.select("r.*")
 
 
-def start_quarantine_streams(
+def quarantine_streams(
     source: DataFrame,
     rejected_folder: str,
     malformed_folder: str,

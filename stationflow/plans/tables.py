@@ -235,7 +235,7 @@ def verify_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the raw topic through the verify stream; return the published messages' fields."""
     root = new_folder(spark, "verify_stream")
     topic = FolderTopic(f"{root}/topic")
-    query = jobs.start_verify_stream(wire_stream(spark, tables_dir), topic, f"{root}/checkpoint", ONCE)
+    query = jobs.verify_stream(wire_stream(spark, tables_dir), topic, f"{root}/checkpoint", ONCE)
     run_bounded(query)
     return jobs.read_verified_messages(spark, topic)
 
@@ -252,7 +252,7 @@ def run_bounded_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the raw topic through the archive stream; return the archive read back."""
     root = new_folder(spark, "archive_stream")
-    query = jobs.start_archive_stream(
+    query = jobs.archive_stream(
         wire_stream(spark, tables_dir), f"{root}/archive", f"{root}/checkpoint", ONCE
     )
     run_bounded(query)
@@ -264,10 +264,10 @@ def archive_and_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint; returns the verify stream's published readings."""
     root = new_folder(spark, "archive_and_verify")
     topic = FolderTopic(f"{root}/topic")
-    archive = jobs.start_archive_stream(
+    archive = jobs.archive_stream(
         wire_stream(spark, tables_dir), f"{root}/archive", f"{root}/archive-checkpoint", ONCE
     )
-    verify = jobs.start_verify_stream(
+    verify = jobs.verify_stream(
         wire_stream(spark, tables_dir), topic, f"{root}/verify-checkpoint", ONCE
     )
     run_bounded(archive, verify)
@@ -277,7 +277,7 @@ def archive_and_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fan_out_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One stream whose batches go to a Parquet copy and a topic; returns the Parquet copy."""
     root = new_folder(spark, "fan_out_batches")
-    query = jobs.start_fan_out(
+    query = jobs.fan_out_payloads(
         wire_stream(spark, tables_dir),
         f"{root}/parquet",
         FolderTopic(f"{root}/topic"),

@@ -41,7 +41,7 @@ def test_stream_parity_one_file_per_batch(spark):
         _land(spark, source, [payload], f"arrival={i}", i)
     stream = stream_topic_table(spark, source, max_files_per_trigger=1)
     topic = FolderTopic(f"{root}/topic")
-    query = jobs.start_verify_stream(stream, topic, f"{root}/cp", ONCE)
+    query = jobs.verify_stream(stream, topic, f"{root}/cp", ONCE)
     run_bounded(query)
     assert len(query.recentProgress) >= 3
     assert_same_rows(jobs.read_verified_messages(spark, topic).collect(), GOLDEN_OUTPUT, "parity")
@@ -51,17 +51,17 @@ def test_stream_resume_continues_from_checkpoint(spark):
     source, root = new_folder(spark, "resume-src"), new_folder(spark, "resume")
     topic = FolderTopic(f"{root}/topic")
     _land(spark, source, GOLDEN_INPUT[:2], "arrival=1")
-    run_bounded(jobs.start_verify_stream(stream_topic_table(spark, source), topic, f"{root}/cp", ONCE))
+    run_bounded(jobs.verify_stream(stream_topic_table(spark, source), topic, f"{root}/cp", ONCE))
     assert jobs.read_verified_messages(spark, topic).count() == 2
     _land(spark, source, GOLDEN_INPUT[2:], "arrival=2", 2)
-    run_bounded(jobs.start_verify_stream(stream_topic_table(spark, source), topic, f"{root}/cp", ONCE))
+    run_bounded(jobs.verify_stream(stream_topic_table(spark, source), topic, f"{root}/cp", ONCE))
     assert_same_rows(jobs.read_verified_messages(spark, topic).collect(), GOLDEN_OUTPUT, "resume")
 
 
 def test_archive_then_replay(spark):
     source, root = new_folder(spark, "archive-src"), new_folder(spark, "archive")
     _land(spark, source, GOLDEN_INPUT + ["not json"], "arrival=1")
-    run_bounded(jobs.start_archive_stream(stream_topic_table(spark, source), f"{root}/a", f"{root}/cp", ONCE))
+    run_bounded(jobs.archive_stream(stream_topic_table(spark, source), f"{root}/a", f"{root}/cp", ONCE))
     archived = read_archive(spark, f"{root}/a").collect()
     assert sorted(r.value for r in archived) == sorted(GOLDEN_INPUT + ["not json"])
     assert_same_rows(jobs.replay_archive(spark, f"{root}/a").collect(), GOLDEN_OUTPUT, "replay")
@@ -71,14 +71,14 @@ def test_archive_and_verify_are_isolated(spark):
     source, root = new_folder(spark, "iso-src"), new_folder(spark, "iso")
     _land(spark, source, GOLDEN_INPUT, "arrival=1")
     topic = FolderTopic(f"{root}/topic")
-    archive = jobs.start_archive_stream(stream_topic_table(spark, source), f"{root}/a", f"{root}/cp-a", ONCE)
-    verify = jobs.start_verify_stream(stream_topic_table(spark, source), topic, f"{root}/cp-v", ONCE)
+    archive = jobs.archive_stream(stream_topic_table(spark, source), f"{root}/a", f"{root}/cp-a", ONCE)
+    verify = jobs.verify_stream(stream_topic_table(spark, source), topic, f"{root}/cp-v", ONCE)
     run_bounded(archive, verify)
     assert read_archive(spark, f"{root}/a").count() == 3
     assert_same_rows(jobs.read_verified_messages(spark, topic).collect(), GOLDEN_OUTPUT, "isolated")
     # Restarting only the verify query on its own checkpoint adds nothing and
     # leaves the archive as it was.
-    run_bounded(jobs.start_verify_stream(stream_topic_table(spark, source), topic, f"{root}/cp-v", ONCE))
+    run_bounded(jobs.verify_stream(stream_topic_table(spark, source), topic, f"{root}/cp-v", ONCE))
     assert jobs.read_verified_messages(spark, topic).count() == 4
     assert read_archive(spark, f"{root}/a").count() == 3
 
@@ -112,7 +112,7 @@ def test_fan_out_releases_cache_when_a_writer_fails(spark):
 def test_fan_out_stream_writes_every_message(spark):
     source, root = new_folder(spark, "fanout-src"), new_folder(spark, "fanout")
     _land(spark, source, GOLDEN_INPUT + [None], "arrival=1")
-    query = jobs.start_fan_out(stream_topic_table(spark, source), f"{root}/p", FolderTopic(f"{root}/t"), f"{root}/cp", ONCE)
+    query = jobs.fan_out_payloads(stream_topic_table(spark, source), f"{root}/p", FolderTopic(f"{root}/t"), f"{root}/cp", ONCE)
     run_bounded(query)
     assert spark.read.parquet(f"{root}/p").count() == 4
     assert spark.read.json(f"{root}/t").count() == 4
@@ -121,7 +121,7 @@ def test_fan_out_stream_writes_every_message(spark):
 def test_bounded_run_stops_a_running_query(spark):
     source, root = new_folder(spark, "bounded-src"), new_folder(spark, "bounded")
     _land(spark, source, GOLDEN_INPUT, "arrival=1")
-    query = jobs.start_verify_stream(stream_topic_table(spark, source), FolderTopic(f"{root}/t"), f"{root}/cp")
+    query = jobs.verify_stream(stream_topic_table(spark, source), FolderTopic(f"{root}/t"), f"{root}/cp")
     started = time.monotonic()
     run_bounded(query, seconds=3)
     assert not query.isActive
@@ -151,7 +151,7 @@ def test_landing_stream_processes_each_file_once_across_restarts(spark):
         handle.write(GOLDEN_INPUT[0] + "\n")
 
     def run():
-        run_bounded(jobs.start_verify_landing_stream(spark, landing, f"{root}/out", f"{root}/cp", ONCE))
+        run_bounded(jobs.verify_landing_stream(spark, landing, f"{root}/out", f"{root}/cp", ONCE))
         return spark.read.schema("stationId INT, datetime STRING, channel STRING, value DOUBLE").json(f"{root}/out").collect()
 
     assert len(run()) == 1
@@ -186,7 +186,7 @@ def test_quarantine_streams_match_batch_reports(spark):
     payloads = GOLDEN_INPUT + ["ping", None, '{"stationId":5,"data":[]}', '{"stationId":6,"data":[{"channels":[]}]}']
     source, root = new_folder(spark, "quarantine-src"), new_folder(spark, "quarantine")
     _land(spark, source, payloads, "arrival=1")
-    rejected_q, malformed_q = jobs.start_quarantine_streams(
+    rejected_q, malformed_q = jobs.quarantine_streams(
         stream_topic_table(spark, source), f"{root}/rejected", f"{root}/malformed", f"{root}/cp", ONCE
     )
     run_bounded(rejected_q, malformed_q)
@@ -206,6 +206,6 @@ def test_stream_reads_a_single_file_table_and_a_folder_table(spark, tiny_dir):
     expected = spark.read.parquet(single).count()
     for path in (single, folder):
         root = new_folder(spark, "table-stream")
-        query = jobs.start_archive_stream(stream_topic_table(spark, path), f"{root}/a", f"{root}/cp", ONCE)
+        query = jobs.archive_stream(stream_topic_table(spark, path), f"{root}/a", f"{root}/cp", ONCE)
         run_bounded(query)
         assert read_archive(spark, f"{root}/a").count() == expected, path
