@@ -74,7 +74,7 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's payload as UTF-8 text; all other record fields dropped."""
-    return norm.decode_payload(wire_records(spark, tables_dir))
+    return norm.decode_payload(wire_records(spark, tables_dir, spread_input=False))
 
 
 def parse_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
