@@ -7,6 +7,8 @@ and checkpoint given as arguments, and ends the session when done::
         --sink-topic VERIFIED --checkpoint PATH [--seconds 60]
     python -m stationflow archive-stream --servers HOST:9092 --source-topic RAW \\
         --path ARCHIVE --checkpoint PATH [--seconds 60]
+    python -m stationflow verify-and-quarantine --servers HOST:9092 --source-topic RAW \\
+        --sink-topic VERIFIED --rejected REJ --malformed BAD --checkpoint PATH
     python -m stationflow quarantine-stream --servers HOST:9092 --source-topic RAW \\
         --rejected REJ --malformed BAD --checkpoint PATH [--seconds 60]
     python -m stationflow verify-files --input 'LANDING/*.jsonl' --output OUT
@@ -94,6 +96,17 @@ def main(argv: list[str] | None = None) -> int:
     quarantine.add_argument("--checkpoint", required=True)
     quarantine.add_argument("--seconds", type=float, default=DEFAULT_RUN_SECONDS)
 
+    combined = sub.add_parser(
+        "verify-and-quarantine", help="verify stream plus quarantines, one parse per message"
+    )
+    _source_args(combined)
+    combined.add_argument("--sink-topic")
+    combined.add_argument("--sink-folder")
+    combined.add_argument("--rejected", required=True)
+    combined.add_argument("--malformed", required=True)
+    combined.add_argument("--checkpoint", required=True)
+    combined.add_argument("--seconds", type=float, default=DEFAULT_RUN_SECONDS)
+
     files = sub.add_parser("verify-files", help="landed JSON-lines files to verified JSON lines")
     files.add_argument("--input", required=True, help="folder or glob of landed files")
     files.add_argument("--output", required=True, help="new folder; the job fails if it exists")
@@ -122,14 +135,19 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = build_session(f"stationflow-{args.command}", master=args.master)
 
-    if args.command in ("verify-stream", "run-bounded-verify"):
+    if args.command in ("verify-stream", "run-bounded-verify", "verify-and-quarantine"):
         if args.sink_folder:
             sink = FolderTopic(args.sink_folder)
         elif args.servers and args.sink_topic:
             sink = KafkaTopic(args.servers, args.sink_topic)
         else:
             raise SystemExit("give --sink-topic (with --servers) or --sink-folder")
-        query = jobs.verify_stream(_stream_source(spark, args), sink, args.checkpoint)
+        if args.command == "verify-and-quarantine":
+            query = jobs.verify_and_quarantine_stream(
+                _stream_source(spark, args), sink, args.rejected, args.malformed, args.checkpoint
+            )
+        else:
+            query = jobs.verify_stream(_stream_source(spark, args), sink, args.checkpoint)
         run_bounded(query, seconds=args.seconds, session=spark)
     elif args.command == "archive-stream":
         query = jobs.archive_stream(_stream_source(spark, args), args.path, args.checkpoint)

@@ -85,6 +85,12 @@ def malformed_messages(records: DataFrame) -> DataFrame:
     are kept, so the raw payload can be written to a quarantine folder.
     """
     parsed = expand_envelope(parse_envelope(payload_text(records), VERIFY_ENVELOPE))
+    return malformed_parsed(parsed, records.columns)
+
+
+def malformed_parsed(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """``malformed_messages`` over records already parsed into ``stationId`` and
+    ``data`` beside their payload text ``value``; keeps ``columns``."""
     sample = F.try_element_at(F.col("data"), F.lit(1))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_payload"))
@@ -95,7 +101,7 @@ def malformed_messages(records: DataFrame) -> DataFrame:
         .when(sample.isNull(), F.lit("no_sample"))
         .when(_count(sample["channels"]) == 0, F.lit("no_channels"))
     )
-    listed = parsed.select(*records.columns, reason.alias("reason"))
+    listed = parsed.select(*[F.col(f"`{c}`") for c in columns], reason.alias("reason"))
     return keep_rows(listed, lambda row: row["reason"].isNotNull())
 
 

@@ -12,15 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationflow.operators.audit import malformed_messages, rejected_readings
-from stationflow.operators.normalize import decode_payload, encode_json, normalize_readings, payload_text
-from stationflow.operators.quality import verified_envelope_readings, verified_readings
+from stationflow.operators.audit import malformed_messages, malformed_parsed, rejected_readings
+from stationflow.operators.normalize import (
+    channel_fields,
+    decode_payload,
+    drop_quality_flags,
+    encode_json,
+    expand_envelope,
+    explode_channels,
+    first_sample,
+    normalize_readings,
+    parse_envelope,
+    payload_text,
+    sample_fields,
+)
+from stationflow.operators.quality import verified_envelope_readings, verified_readings, verify_readings
 from stationflow.schema import VERIFIED, VERIFY_ENVELOPE
 from stationflow.sinks.files import write_json, write_json_stream, write_rows
 from stationflow.sinks.topic import FolderTopic, KafkaTopic, publish_batch, publish_stream, read_published
 from stationflow.sources.files import read_archive, read_json_documents, read_json_lines, stream_json_lines
 from stationflow.streaming.fanout import fan_out, parquet_batch_writer, topic_batch_writer
 
+RECORD_COLUMNS = ["partition", "offset", "timestamp", "key", "value"]
+
 
 def verified_payloads(records: DataFrame) -> DataFrame:
     """Raw topic records to verified readings."""
@@ -150,6 +164,45 @@ def quarantine_streams(
     return queries[0], queries[1]
 
 
+def verify_and_quarantine_stream(
+    source: DataFrame,
+    sink: KafkaTopic | FolderTopic,
+    rejected_folder: str,
+    malformed_folder: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Verify, and quarantine what fails, with one JSON parse per message.
+
+    Running the verify stream and the quarantine streams side by side parses
+    every message once per query. Here each micro-batch is parsed once, cached,
+    and handed to three writers: verified readings to ``sink``, failing readings
+    and unusable records to their quarantine folders (Parquet, replaced per batch
+    id, so a retried batch does not duplicate them; Kafka receives retried
+    readings again).
+    """
+    parsed = expand_envelope(parse_envelope(payload_text(source.select(*RECORD_COLUMNS)), VERIFY_ENVELOPE))
+
+    def readings(batch: DataFrame) -> DataFrame:
+        lifted = sample_fields(first_sample(batch.select("stationId", "data")))
+        return channel_fields(explode_channels(lifted))
+
+    publish = topic_batch_writer(sink)
+
+    def write_verified(batch: DataFrame, batch_id: int) -> None:
+        publish(encode_json(drop_quality_flags(verify_readings(readings(batch)))), batch_id)
+
+    def write_rejected(batch: DataFrame, batch_id: int) -> None:
+        rejected_readings(readings(batch)).write.mode("overwrite").parquet(f"{rejected_folder}/batch_id={batch_id}")
+
+    def write_malformed(batch: DataFrame, batch_id: int) -> None:
+        malformed_parsed(batch, RECORD_COLUMNS).write.mode("overwrite").parquet(
+            f"{malformed_folder}/batch_id={batch_id}"
+        )
+
+    return fan_out(parsed, [write_verified, write_rejected, write_malformed], checkpoint, trigger)
+
+
 def quarantine_rejected(records: DataFrame, folder: str) -> int:
     """Write the first-sample readings that fail verification, with their flags,
     as Parquet to a quarantine folder apart from verified output."""

@@ -209,3 +209,24 @@ def test_stream_reads_a_single_file_table_and_a_folder_table(spark, tiny_dir):
         query = jobs.archive_stream(stream_topic_table(spark, path), f"{root}/a", f"{root}/cp", ONCE)
         run_bounded(query)
         assert read_archive(spark, f"{root}/a").count() == expected, path
+
+
+def test_verify_and_quarantine_in_one_stream_matches_the_separate_jobs(spark):
+    from stationflow.operators import audit
+    from stationflow.operators import normalize as norm
+
+    payloads = GOLDEN_INPUT + ["ping", None, '{"stationId":5,"data":[]}', '{"stationId":6,"data":[{"channels":[]}]}']
+    source, root = new_folder(spark, "combined-src"), new_folder(spark, "combined")
+    _land(spark, source, payloads, "arrival=1")
+    topic = FolderTopic(f"{root}/topic")
+    query = jobs.verify_and_quarantine_stream(
+        stream_topic_table(spark, source), topic, f"{root}/rejected", f"{root}/malformed", f"{root}/cp", ONCE
+    )
+    run_bounded(query)
+    assert_same_rows(jobs.read_verified_messages(spark, topic).collect(), GOLDEN_OUTPUT, "verified")
+    records = _records(spark, payloads)
+    expected_rejected = audit.rejected_readings(norm.normalize_readings(norm.payload_text(records.select("value"))))
+    rejected = spark.read.parquet(f"{root}/rejected").drop("batch_id")
+    assert_same_rows(rejected.collect(), expected_rejected.collect(), "rejected")
+    reasons = sorted(r.reason for r in spark.read.parquet(f"{root}/malformed").collect())
+    assert reasons == ["no_channels", "no_sample", "null_payload", "unparseable"]
