@@ -240,6 +240,18 @@ def verify_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_verified_messages(spark, topic)
 
 
+def verify_and_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One stream that verifies and quarantines with a single parse per message;
+    returns the published readings (quarantines are written beside them)."""
+    root = new_folder(spark, "verify_and_quarantine")
+    topic = FolderTopic(f"{root}/topic")
+    query = jobs.verify_and_quarantine_stream(
+        wire_stream(spark, tables_dir), topic, f"{root}/rejected", f"{root}/malformed", f"{root}/checkpoint", ONCE
+    )
+    run_bounded(query)
+    return jobs.read_verified_messages(spark, topic)
+
+
 def run_bounded_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The verify stream, stopped after at most 60 seconds.
 

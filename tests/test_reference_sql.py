@@ -38,6 +38,7 @@ CASES = {
     "archive_stream": ref.DECODED_PAYLOADS_SQL,
     "archive_and_verify": ref.VERIFIED_READINGS_SQL,
     "fan_out_batches": ref.DECODED_PAYLOADS_SQL,
+    "verify_and_quarantine": ref.VERIFIED_READINGS_SQL,
 }
 
 
