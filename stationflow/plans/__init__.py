@@ -1 +1,2 @@
-"""End-to-end jobs (``jobs``) and the queries over retained tables (``tables``)."""
+"""End-to-end jobs (``jobs``), the queries over a folder of tables (``tables``)
+and DuckDB statements of what those queries return (``reference_sql``)."""
