@@ -40,8 +40,15 @@ def build_session(app_name: str = "stationflow", master: str | None = None, **co
 
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session (see the module docstring)."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no SparkContext; only the setting counts.
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("spark.checkpoint.dir is not set") from None
+    root = sc.getCheckpointDir() or configured
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
