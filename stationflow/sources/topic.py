@@ -52,10 +52,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     splits than there are cores and is returned unchanged, so no shuffle is
     added at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Without an RDD view (Spark Connect) the split count is unknown: keep the input.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_topic_table(spark: SparkSession, path: str, spread_input: bool = True) -> DataFrame:
