@@ -28,12 +28,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(app_name: str = "stationflow", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with the recommended settings; ``conf`` entries override them."""
+def build_session(
+    app_name: str = "stationflow", master: str | None = None, conf: dict[str, str] | None = None
+) -> SparkSession:
+    """A session with the recommended settings; entries of ``conf`` override them."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
