@@ -42,15 +42,22 @@ def read_topic_batch(spark: SparkSession, servers: str, topic: str, **extra: str
     return spark.read.format("kafka").options(**options).load()
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+# Inputs of at most this many splits may be spread; with the default 128 MB
+# split size that bounds the added shuffle to about 2 GB.
+SPREAD_MAX_SPLITS = 16
+
+
+def spread(
+    df: DataFrame, min_partitions: int | None = None, max_splits: int = SPREAD_MAX_SPLITS
+) -> DataFrame:
     """Spread a small batch input over the cluster's cores before CPU-heavy parsing.
 
     A Parquet file is split by row group, so a small table can come back as a
     single split and be parsed by one task. When the scan has fewer splits than
-    ``min_partitions`` (default: the session's default parallelism) the rows are
-    dealt round-robin over that many partitions. A large input already has more
-    splits than there are cores and is returned unchanged, so no shuffle is
-    added at scale.
+    ``min_partitions`` (default: the session's default parallelism) and at most
+    ``max_splits`` of them, the rows are dealt round-robin over that many
+    partitions. Anything larger is returned unchanged: it already keeps many
+    cores busy, and shuffling it would cost more than the parse it spreads.
     """
     try:
         target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
@@ -58,7 +65,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     except Exception:
         # Without an RDD view (Spark Connect) the split count is unknown: keep the input.
         return df
-    return df.repartition(target) if splits < target else df
+    return df.repartition(target) if splits < target and splits <= max_splits else df
 
 
 def read_topic_table(spark: SparkSession, path: str, spread_input: bool = True) -> DataFrame:

@@ -34,3 +34,14 @@ def test_exact_glob_matches_only_the_path():
     assert _exact_glob("/data/wire_records.parquet") == "/data/wire_records.parque[t]"
     assert _exact_glob("/data/topic/") == "/data/topi[c]"
     assert _exact_glob("/data/part-*.parquet") == "/data/part-*.parquet"
+
+
+def test_spread_only_small_inputs(spark):
+    from stationflow.sources.topic import spread
+
+    small = spark.range(100).coalesce(1)
+    assert spread(small, min_partitions=8).rdd.getNumPartitions() == 8
+    many = spark.range(100).repartition(20)
+    assert spread(many, min_partitions=64).rdd.getNumPartitions() == 20
+    enough = spark.range(100).repartition(8)
+    assert spread(enough, min_partitions=8).rdd.getNumPartitions() == 8
