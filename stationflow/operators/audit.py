@@ -88,11 +88,13 @@ def malformed_messages(records: DataFrame) -> DataFrame:
     return malformed_parsed(parsed, records.columns)
 
 
-def malformed_parsed(parsed: DataFrame, columns: list[str]) -> DataFrame:
-    """``malformed_messages`` over records already parsed into ``stationId`` and
-    ``data`` beside their payload text ``value``; keeps ``columns``."""
+def malformed_reason() -> Column:
+    """Why a parsed record yields no candidate reading, or null when it yields one.
+
+    Reads the payload text ``value`` and the parsed ``stationId`` and ``data``.
+    """
     sample = F.try_element_at(F.col("data"), F.lit(1))
-    reason = (
+    return (
         F.when(F.col("value").isNull(), F.lit("null_payload"))
         .when(
             ~_parsed_object(F.col("value"), F.col("stationId"), F.col("data")),
@@ -101,7 +103,12 @@ def malformed_parsed(parsed: DataFrame, columns: list[str]) -> DataFrame:
         .when(sample.isNull(), F.lit("no_sample"))
         .when(_count(sample["channels"]) == 0, F.lit("no_channels"))
     )
-    listed = parsed.select(*[F.col(f"`{c}`") for c in columns], reason.alias("reason"))
+
+
+def malformed_parsed(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """``malformed_messages`` over records already parsed into ``stationId`` and
+    ``data`` beside their payload text ``value``; keeps ``columns``."""
+    listed = parsed.select(*[F.col(f"`{c}`") for c in columns], malformed_reason().alias("reason"))
     return keep_rows(listed, lambda row: row["reason"].isNotNull())
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationflow.operators.audit import malformed_messages, malformed_parsed, rejected_readings
+from stationflow.operators.audit import malformed_messages, malformed_reason, rejected_readings
 from stationflow.operators.normalize import (
     channel_fields,
     decode_payload,
@@ -179,9 +179,21 @@ def verify_and_quarantine_stream(
     and handed to three writers: verified readings to ``sink``, failing readings
     and unusable records to their quarantine folders (Parquet, replaced per batch
     id, so a retried batch does not duplicate them; Kafka receives retried
-    readings again).
+    readings again). The malformed reason is decided before caching, and only
+    malformed records keep their raw payload and key in the cache.
     """
     parsed = expand_envelope(parse_envelope(payload_text(source.select(*RECORD_COLUMNS)), VERIFY_ENVELOPE))
+    reason = malformed_reason()
+    tagged = parsed.select(
+        "partition",
+        "offset",
+        "timestamp",
+        F.when(reason.isNotNull(), F.col("key")).alias("key"),
+        F.when(reason.isNotNull(), F.col("value")).alias("value"),
+        "stationId",
+        "data",
+        reason.alias("reason"),
+    )
 
     def readings(batch: DataFrame) -> DataFrame:
         lifted = sample_fields(first_sample(batch.select("stationId", "data")))
@@ -196,11 +208,10 @@ def verify_and_quarantine_stream(
         rejected_readings(readings(batch)).write.mode("overwrite").parquet(f"{rejected_folder}/batch_id={batch_id}")
 
     def write_malformed(batch: DataFrame, batch_id: int) -> None:
-        malformed_parsed(batch, RECORD_COLUMNS).write.mode("overwrite").parquet(
-            f"{malformed_folder}/batch_id={batch_id}"
-        )
+        listed = batch.where(F.col("reason").isNotNull()).select(*RECORD_COLUMNS, "reason")
+        listed.write.mode("overwrite").parquet(f"{malformed_folder}/batch_id={batch_id}")
 
-    return fan_out(parsed, [write_verified, write_rejected, write_malformed], checkpoint, trigger)
+    return fan_out(tagged, [write_verified, write_rejected, write_malformed], checkpoint, trigger)
 
 
 def quarantine_rejected(records: DataFrame, folder: str) -> int:
