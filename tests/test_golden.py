@@ -127,3 +127,12 @@ def test_compressed_json_output_reads_back(spark):
     out = new_folder(spark, "compressed")
     assert jobs.reverify_topic(payloads, out, compression="gzip") == 4
     assert_same_rows(spark.read.schema(VERIFIED).json(out).collect(), GOLDEN_OUTPUT, "gzip")
+
+
+def test_strict_verification_of_the_envelopes_table_fails(spark, small_dir):
+    from stationflow.plans import tables
+
+    strict = tables.verify_readings_strict(spark, small_dir)
+    assert strict.columns == ["stationId", "datetime", "channel", "value"]
+    with pytest.raises(Exception, match="lacks value, status or valid"):
+        strict.collect()
