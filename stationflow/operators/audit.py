@@ -240,13 +240,9 @@ def duplicate_payloads(records: DataFrame) -> DataFrame:
     )
 
 
-def late_messages(records: DataFrame, threshold_seconds: float = 3600.0) -> DataFrame:
-    """Records whose producer time is more than ``threshold_seconds`` after their newest sample.
-
-    Every sample's ``datetime`` is parsed strictly (see ``parse_instant``); the
-    newest parsed instant is compared with the record's ``timestamp``. Records
-    without any parseable sample time are skipped.
-    """
+def _record_lateness(records: DataFrame) -> DataFrame:
+    """Per record: its newest strictly parsed sample instant and how many seconds
+    its producer time lies after it (negative when before)."""
     parsed = expand_envelope(
         parse_envelope(
             payload_text(records.select("partition", "offset", "timestamp", "value")),
@@ -260,7 +256,7 @@ def late_messages(records: DataFrame, threshold_seconds: float = 3600.0) -> Data
     lateness = (
         F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("newest_sample"))
     ).cast("double") / F.lit(1_000_000.0)
-    measured = with_newest.select(
+    return with_newest.select(
         "partition",
         "offset",
         "stationId",
@@ -268,10 +264,39 @@ def late_messages(records: DataFrame, threshold_seconds: float = 3600.0) -> Data
         "timestamp",
         lateness.alias("lateness_seconds"),
     )
+
+
+def late_messages(records: DataFrame, threshold_seconds: float = 3600.0) -> DataFrame:
+    """Records whose producer time is more than ``threshold_seconds`` after their newest sample.
+
+    Every sample's ``datetime`` is parsed strictly (see ``parse_instant``); the
+    newest parsed instant is compared with the record's ``timestamp``. Records
+    without any parseable sample time are skipped.
+    """
+    measured = _record_lateness(records)
     # Records without any parseable sample time have a null lateness and fail the test.
     return keep_rows(measured, lambda row: row["lateness_seconds"] > F.lit(threshold_seconds))
 
 
+def clock_skewed_messages(records: DataFrame) -> DataFrame:
+    """Records whose producer time lies before their newest sample: a station
+    clock running behind, or samples stamped in the future.
+
+    ``skew_seconds`` is how far before (positive). Records without any
+    parseable sample time are skipped.
+    """
+    measured = _record_lateness(records)
+    skewed = keep_rows(measured, lambda row: row["lateness_seconds"] < F.lit(0.0))
+    return skewed.select(
+        "partition",
+        "offset",
+        "stationId",
+        "newest_sample",
+        "timestamp",
+        (-F.col("lateness_seconds")).alias("skew_seconds"),
+    )
+
+
 def first_sample_readings(records: DataFrame) -> DataFrame:
     """Flat readings of raw records (helper for audits that group readings)."""
     return normalize_readings(payload_text(records.select("value")))
@@ -404,3 +429,34 @@ def verified_hourly_stats(verified: DataFrame, sentinel: float = SENTINEL_VALUE)
         F.avg(measured_value).alias("mean_value"),
     )
     return keep_rows(grouped, lambda row: row["hour"].isNotNull())
+
+
+def channel_value_ranges(
+    verified: DataFrame, sentinel: float = SENTINEL_VALUE, accuracy: int = 10_000
+) -> DataFrame:
+    """Per channel name, over all stations: the spread of real verified values.
+
+    Real values exclude NaN and the ``sentinel``. ``n_measured``, ``min_value``
+    and ``max_value`` are exact; ``p01``, ``p50`` and ``p99`` come from Spark's
+    quantile sketch (``percentile_approx``): each is a value of the data whose
+    rank is within ``n_measured / accuracy`` of the exact one. The sketch has a
+    fixed size per channel and merges map-side, so a channel read by every
+    station costs one partial sketch per task.
+    """
+    real = verified.where(~F.isnan("value") & (F.col("value") != F.lit(sentinel)))
+    quantiles = F.percentile_approx("value", [0.01, 0.5, 0.99], accuracy)
+    ranged = real.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("n_measured"),
+        F.min("value").alias("min_value"),
+        quantiles.alias("q"),
+        F.max("value").alias("max_value"),
+    )
+    return ranged.select(
+        "channel",
+        "n_measured",
+        "min_value",
+        F.col("q")[0].alias("p01"),
+        F.col("q")[1].alias("p50"),
+        F.col("q")[2].alias("p99"),
+        "max_value",
+    )

@@ -290,6 +290,23 @@ SELECT stationId, channel,
 FROM timed WHERE instant IS NOT NULL
 GROUP BY stationId, channel, hour"""
 
+CLOCK_SKEWED_MESSAGES_SQL = _WIRE_BY_RECORD + f"""
+, instants AS (
+  SELECT m.rid, m."partition", m."offset", m.stationId, m."timestamp",
+         {_instant(_text('smp', '$.datetime'))} AS instant
+  FROM messages m, unnest(CAST(m.data AS JSON[])) AS u(smp)
+), newest AS (
+  SELECT rid, any_value("partition") AS "partition", any_value("offset") AS "offset",
+         any_value(stationId) AS stationId, any_value("timestamp") AS "timestamp",
+         max(instant) AS newest_sample
+  FROM instants GROUP BY rid HAVING max(instant) IS NOT NULL
+)
+SELECT "partition", "offset", stationId, newest_sample,
+       make_timestamp(epoch_us("timestamp")) AS "timestamp",
+       (epoch_us(newest_sample) - epoch_us("timestamp")) / 1e6 AS skew_seconds
+FROM newest
+WHERE epoch_us("timestamp") < epoch_us(newest_sample)"""
+
 DUPLICATE_PAYLOADS_SQL = """
 SELECT decode(value) AS value, count(*) AS n_copies,
        make_timestamp(epoch_us(min("timestamp"))) AS first_timestamp,

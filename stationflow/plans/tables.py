@@ -190,6 +190,16 @@ def verified_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.verified_by_station(_verified(spark, tables_dir))
 
 
+def clock_skewed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records produced before their newest sample (station clocks running behind)."""
+    return audit.clock_skewed_messages(wire_records(spark, tables_dir))
+
+
+def channel_value_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel, count, extremes and sketch quantiles of real verified values."""
+    return audit.channel_value_ranges(_verified(spark, tables_dir))
+
+
 def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and channel, the verified reading with the latest sample time."""
     return audit.latest_readings(_verified(spark, tables_dir))

@@ -31,6 +31,7 @@ CASES = {
     "sentinel_readings": ref.SENTINEL_READINGS_SQL,
     "redelivered_readings": ref.REDELIVERED_READINGS_SQL,
     "verified_hourly_stats": ref.VERIFIED_HOURLY_STATS_SQL,
+    "clock_skewed_messages": ref.CLOCK_SKEWED_MESSAGES_SQL,
     "verify_envelopes": ref.ENVELOPE_VERIFIED_SQL,
     "reverify_topic": ref.VERIFIED_READINGS_SQL,
     "publish_verified_batch": ref.ENVELOPE_VERIFIED_SQL,
@@ -54,3 +55,26 @@ def test_query_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
     actual = getattr(tables, name)(spark, odd_dir).collect()
     expected = duckdb_rows(CASES[name], odd_dir)
     assert_same_rows(actual, expected, name)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_channel_value_ranges_against_exact_quantiles(spark, request, which):
+    import bisect
+    import math
+
+    folder = request.getfixturevalue(which)
+    values: dict[str, list[float]] = {}
+    for _, _, channel, value in duckdb_rows(ref.VERIFIED_READINGS_SQL, folder):
+        if not math.isnan(value) and value != -9999.0:
+            values.setdefault(channel, []).append(value)
+    got = {r.channel: r for r in tables.channel_value_ranges(spark, folder).collect()}
+    assert set(got) == set(values)
+    for channel, vs in values.items():
+        vs.sort()
+        row, n = got[channel], len(vs)
+        assert (row.n_measured, row.min_value, row.max_value) == (n, vs[0], vs[-1])
+        for p, x in ((0.01, row.p01), (0.5, row.p50), (0.99, row.p99)):
+            lo, hi = bisect.bisect_left(vs, x), bisect.bisect_right(vs, x)
+            assert lo < hi, (channel, p, x)
+            target = p * n
+            assert min(abs(i + 1 - target) for i in range(lo, hi)) <= n / 10_000 + 1, (channel, p, x)
