@@ -161,3 +161,40 @@ def later_samples(text):
         else:
             rows.append((i + 1, s[0], None if s[1] is None else len(s[1])))
     return rows
+
+
+def readings(text):
+    """Flat first-sample readings of a payload, null elements as all-null fields."""
+    station, data = parse_payload(text)
+    if not data or data[0] is None or not data[0][1]:
+        return []
+    datetime, channels = data[0]
+    rows = []
+    for c in channels:
+        if c is None:
+            rows.append((station, datetime, None, None, None, None))
+        else:
+            _, name, _, value, status, valid, _ = c
+            rows.append((station, datetime, name, value, status, valid))
+    return rows
+
+
+def rejected(text):
+    """Failing readings of a payload with their four flags."""
+    rows = []
+    for station, datetime, name, value, status, valid in readings(text):
+        flags = (valid is not True, status != 1, name not in ALLOWED, value is None)
+        if any(flags):
+            rows.append((station, datetime, name, value, status, valid, *flags))
+    return rows
+
+
+def channel_audit(texts):
+    """(channel, allowed, n_candidates, n_verified) over all payloads."""
+    counts = {}
+    for t in texts:
+        for _, _, name, value, status, valid in readings(t):
+            n, v = counts.get(name, (0, 0))
+            ok = valid is True and status == 1 and name in ALLOWED and value is not None
+            counts[name] = (n + 1, v + ok)
+    return [(name, name in ALLOWED, n, v) for name, (n, v) in counts.items()]

@@ -102,3 +102,17 @@ def test_audits_match_plain_python(spark, texts):
     assert_same_rows(got, malformed, "malformed")
     later = [(0, i, *row) for i, t in enumerate(texts) for row in bf.later_samples(t)]
     assert_same_rows(audit.ignored_samples(records).collect(), later, "ignored")
+
+
+@FAST
+@given(with_nulls)
+def test_rejected_and_channel_audit_match_plain_python(spark, texts):
+    from stationflow.operators import audit
+    from stationflow.operators.normalize import normalize_readings
+    from tests import brute_force as bf
+
+    payloads = spark.createDataFrame([(t,) for t in texts], "value STRING")
+    flat = normalize_readings(payloads)
+    expected = [row for t in texts for row in bf.rejected(t)]
+    assert_same_rows(audit.rejected_readings(flat).collect(), expected, "rejected")
+    assert_same_rows(audit.channel_name_audit(flat).collect(), bf.channel_audit(texts), "channels")
