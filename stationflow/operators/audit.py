@@ -460,3 +460,46 @@ def channel_value_ranges(
         F.col("q")[2].alias("p99"),
         "max_value",
     )
+
+
+def station_inventory(
+    records: DataFrame, names: Iterable[str] = CHANNELS, status: int = STATUS_OK
+) -> DataFrame:
+    """A directory of stations: per station id (null is one group), its messages,
+    first and last producer time, verified readings and the sorted channel names
+    it has verified readings for.
+
+    One parse and one aggregation: each record's distinct verified names (at
+    most the allow-list) are exploded, and the record's own counts are taken from
+    its first exploded row only. The per-station name set is therefore bounded
+    by the allow-list, and every aggregate combines map-side.
+    """
+    names = list(names)
+    parsed = expand_envelope(
+        parse_envelope(payload_text(records.select("timestamp", "value")), VERIFY_ENVELOPE)
+    )
+    channels = F.try_element_at(F.col("data"), F.lit(1))["channels"]
+    passing = F.filter(
+        channels,
+        lambda c: passes_verification(names, status, c["name"], c["value"], c["status"], c["valid"]),
+    )
+    per_record = parsed.select(
+        "stationId",
+        "timestamp",
+        _count(passing).alias("n_verified"),
+        F.array_distinct(F.transform(passing, lambda c: c["name"])).alias("names"),
+    )
+    exploded = per_record.select(
+        "stationId",
+        "timestamp",
+        "n_verified",
+        F.posexplode_outer("names").alias("pos", "channel"),
+    )
+    first_row = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    return exploded.groupBy("stationId").agg(
+        F.count_if(first_row).alias("n_messages"),
+        F.min("timestamp").alias("first_timestamp"),
+        F.max("timestamp").alias("last_timestamp"),
+        F.sum(F.when(first_row, F.col("n_verified"))).cast("bigint").alias("n_verified"),
+        F.array_sort(F.collect_set("channel")).alias("channels"),
+    )

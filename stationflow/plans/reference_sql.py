@@ -307,6 +307,20 @@ SELECT "partition", "offset", stationId, newest_sample,
 FROM newest
 WHERE epoch_us("timestamp") < epoch_us(newest_sample)"""
 
+STATION_INVENTORY_SQL = "WITH " + WIRE_OBJECTS + _reading_steps(("rid", '"timestamp"')) + """
+, stations AS (
+  SELECT stationId, count(*) AS n_messages,
+         make_timestamp(epoch_us(min("timestamp"))) AS first_timestamp,
+         make_timestamp(epoch_us(max("timestamp"))) AS last_timestamp
+  FROM messages GROUP BY stationId
+), verified_per_station AS (
+  SELECT stationId, count(*) AS n_verified, list_sort(list_distinct(list(channel))) AS channels
+  FROM verified GROUP BY stationId
+)
+SELECT s.stationId, s.n_messages, s.first_timestamp, s.last_timestamp,
+       coalesce(v.n_verified, 0) AS n_verified, coalesce(v.channels, []) AS channels
+FROM stations s LEFT JOIN verified_per_station v ON s.stationId IS NOT DISTINCT FROM v.stationId"""
+
 DUPLICATE_PAYLOADS_SQL = """
 SELECT decode(value) AS value, count(*) AS n_copies,
        make_timestamp(epoch_us(min("timestamp"))) AS first_timestamp,

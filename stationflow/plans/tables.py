@@ -200,6 +200,11 @@ def channel_value_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.channel_value_ranges(_verified(spark, tables_dir))
 
 
+def station_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: messages, first and last producer time, verified readings, channels."""
+    return audit.station_inventory(wire_records(spark, tables_dir))
+
+
 def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and channel, the verified reading with the latest sample time."""
     return audit.latest_readings(_verified(spark, tables_dir))

@@ -203,3 +203,25 @@ def test_verified_hourly_stats_leaves_sentinels_and_nan_out_of_statistics(spark)
     df = spark.createDataFrame(rows, "stationId INT, datetime STRING, channel STRING, value DOUBLE")
     got = sorted((r.hour.hour, r.n_readings, r.n_measured, r.min_value, r.max_value, r.mean_value) for r in verified_hourly_stats(df).collect())
     assert got == [(10, 4, 2, 20.0, 22.0, 21.0), (11, 1, 0, None, None, None)]
+
+
+def test_station_inventory_counts_each_record_once(spark):
+    from stationflow.operators.audit import station_inventory
+
+    # Made-up station messages: one with three verified readings over two names,
+    # one with none, one unparseable.
+    payloads = [
+        '{"stationId":1,"data":[{"channels":['
+        '{"name":"TD","value":1,"status":1,"valid":true},'
+        '{"name":"TD","value":2,"status":1,"valid":true},'
+        '{"name":"RH","value":3,"status":1,"valid":true}]}]}',
+        '{"stationId":1,"data":[{"channels":[{"name":"TD","value":1,"status":2,"valid":true}]}]}',
+        "ping",
+    ]
+    records = spark.createDataFrame(
+        [(p, f"2024-01-0{i + 1} 00:00:00") for i, p in enumerate(payloads)], "value STRING, ts STRING"
+    ).selectExpr("value", "CAST(ts AS TIMESTAMP) AS timestamp")
+    rows = {r.stationId: r for r in station_inventory(records).collect()}
+    assert (rows[1].n_messages, rows[1].n_verified, rows[1].channels) == (2, 3, ["RH", "TD"])
+    assert rows[1].first_timestamp.day == 1 and rows[1].last_timestamp.day == 2
+    assert (rows[None].n_messages, rows[None].n_verified, rows[None].channels) == (1, 0, [])

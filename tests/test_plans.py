@@ -49,7 +49,7 @@ def test_verify_filter_is_one_hash_set_lookup(spark, small_dir):
 
 
 def test_quality_reports_parse_once(spark, small_dir):
-    for name in ("verification_funnel", "late_messages", "ignored_samples", "channel_name_audit", "verified_by_station", "typed_readings", "first_sample", "latest_readings", "station_reporting_gaps", "redelivered_readings", "verified_hourly_stats", "clock_skewed_messages", "channel_value_ranges"):
+    for name in ("verification_funnel", "late_messages", "ignored_samples", "channel_name_audit", "verified_by_station", "typed_readings", "first_sample", "latest_readings", "station_reporting_gaps", "redelivered_readings", "verified_hourly_stats", "clock_skewed_messages", "channel_value_ranges", "station_inventory"):
         assert _optimized(getattr(tables, name)(spark, small_dir)).count("from_json(") == 1, name
 
 

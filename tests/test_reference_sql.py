@@ -32,6 +32,7 @@ CASES = {
     "redelivered_readings": ref.REDELIVERED_READINGS_SQL,
     "verified_hourly_stats": ref.VERIFIED_HOURLY_STATS_SQL,
     "clock_skewed_messages": ref.CLOCK_SKEWED_MESSAGES_SQL,
+    "station_inventory": ref.STATION_INVENTORY_SQL,
     "verify_envelopes": ref.ENVELOPE_VERIFIED_SQL,
     "reverify_topic": ref.VERIFIED_READINGS_SQL,
     "publish_verified_batch": ref.ENVELOPE_VERIFIED_SQL,
