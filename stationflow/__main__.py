@@ -67,6 +67,10 @@ def _batch_source(spark, args):
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m stationflow", description=__doc__.splitlines()[0])
     parser.add_argument("--master", help="Spark master, when not given by spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE",
+        help="Spark setting, repeatable; overrides the recommended settings",
+    )
     sub = parser.add_subparsers(dest="command", required=True)
 
     verify = sub.add_parser("verify-stream", help="raw messages to verified readings on a topic")
@@ -133,7 +137,8 @@ def main(argv: list[str] | None = None) -> int:
     backfill.add_argument("--compression", help="codec for the JSON output, e.g. gzip or zstd")
 
     args = parser.parse_args(argv)
-    spark = build_session(f"stationflow-{args.command}", master=args.master)
+    conf = dict(item.split("=", 1) for item in args.conf)
+    spark = build_session(f"stationflow-{args.command}", master=args.master, conf=conf)
 
     if args.command in ("verify-stream", "run-bounded-verify", "verify-and-quarantine"):
         if args.sink_folder:

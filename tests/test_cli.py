@@ -16,7 +16,7 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 def _run(*args: str) -> subprocess.CompletedProcess:
     env = {**os.environ, "PYTHONPATH": REPO}
     return subprocess.run(
-        [sys.executable, "-m", "stationflow", "--master", "local[2]", *args],
+        [sys.executable, "-m", "stationflow", "--master", "local[2]", "--conf", "spark.sql.shuffle.partitions=4", *args],
         capture_output=True, text=True, env=env, timeout=300, cwd=REPO,
     )
 
