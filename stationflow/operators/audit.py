@@ -503,3 +503,48 @@ def station_inventory(
         F.sum(F.when(first_row, F.col("n_verified"))).cast("bigint").alias("n_verified"),
         F.array_sort(F.collect_set("channel")).alias("channels"),
     )
+
+
+def stale_channels(
+    records: DataFrame,
+    hours: int = 24,
+    names: Iterable[str] = CHANNELS,
+    status: int = STATUS_OK,
+) -> DataFrame:
+    """Channels a station has verified readings for, but none within the last
+    ``hours`` before its latest message: sensors that went quiet or started failing.
+
+    Times are producer times of records. ``last_verified`` is the latest record
+    with a verified reading of the channel; ``station_last_message`` the
+    station's latest record of any kind. Records without a station id are left
+    out. One parse and one aggregate by (station, channel); the window that
+    finds each station's latest message sees at most one row per allowed name
+    plus one, so a busy station never lands in one task as raw rows.
+    """
+    names = list(names)
+    parsed = expand_envelope(
+        parse_envelope(payload_text(records.select("timestamp", "value")), VERIFY_ENVELOPE)
+    )
+    channels = F.try_element_at(F.col("data"), F.lit(1))["channels"]
+    passing = F.filter(
+        channels,
+        lambda c: passes_verification(names, status, c["name"], c["value"], c["status"], c["valid"]),
+    )
+    # A null entry stands for the record itself, so every record counts towards
+    # its station's latest message. Records without a station id only reach the
+    # null channel of the null station, which the final test drops.
+    entries = F.when(
+        F.col("stationId").isNotNull(),
+        F.concat(F.array(F.lit(None).cast("string")), F.array_distinct(F.transform(passing, lambda c: c["name"]))),
+    )
+    exploded = parsed.select("stationId", "timestamp", F.explode_outer(entries).alias("channel"))
+    latest = exploded.groupBy("stationId", "channel").agg(F.max("timestamp").alias("last_seen"))
+    station_last = F.max("last_seen").over(Window.partitionBy("stationId"))
+    with_station = latest.select("stationId", "channel", "last_seen", station_last.alias("station_last_message"))
+    stale = (F.unix_micros("station_last_message") - F.unix_micros("last_seen")) > F.lit(hours * 3_600_000_000)
+    return with_station.where(F.col("channel").isNotNull() & stale).select(
+        "stationId",
+        "channel",
+        F.col("last_seen").alias("last_verified"),
+        "station_last_message",
+    )

@@ -321,6 +321,19 @@ SELECT s.stationId, s.n_messages, s.first_timestamp, s.last_timestamp,
        coalesce(v.n_verified, 0) AS n_verified, coalesce(v.channels, []) AS channels
 FROM stations s LEFT JOIN verified_per_station v ON s.stationId IS NOT DISTINCT FROM v.stationId"""
 
+STALE_CHANNELS_SQL = "WITH " + WIRE_OBJECTS + _reading_steps(("rid", '"timestamp"')) + """
+, station_last AS (
+  SELECT stationId, max("timestamp") AS station_last_message
+  FROM messages WHERE stationId IS NOT NULL GROUP BY stationId
+), channel_last AS (
+  SELECT stationId, channel, max("timestamp") AS last_verified
+  FROM verified WHERE stationId IS NOT NULL GROUP BY stationId, channel
+)
+SELECT c.stationId, c.channel, make_timestamp(epoch_us(c.last_verified)) AS last_verified,
+       make_timestamp(epoch_us(s.station_last_message)) AS station_last_message
+FROM channel_last c JOIN station_last s USING (stationId)
+WHERE epoch_us(s.station_last_message) - epoch_us(c.last_verified) > 24 * 3600000000"""
+
 DUPLICATE_PAYLOADS_SQL = """
 SELECT decode(value) AS value, count(*) AS n_copies,
        make_timestamp(epoch_us(min("timestamp"))) AS first_timestamp,

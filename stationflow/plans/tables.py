@@ -205,6 +205,11 @@ def station_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.station_inventory(wire_records(spark, tables_dir))
 
 
+def stale_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, channels with verified readings but none in its last day of messages."""
+    return audit.stale_channels(wire_records(spark, tables_dir))
+
+
 def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and channel, the verified reading with the latest sample time."""
     return audit.latest_readings(_verified(spark, tables_dir))

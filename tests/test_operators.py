@@ -225,3 +225,23 @@ def test_station_inventory_counts_each_record_once(spark):
     assert (rows[1].n_messages, rows[1].n_verified, rows[1].channels) == (2, 3, ["RH", "TD"])
     assert rows[1].first_timestamp.day == 1 and rows[1].last_timestamp.day == 2
     assert (rows[None].n_messages, rows[None].n_verified, rows[None].channels) == (1, 0, [])
+
+
+def test_stale_channels(spark):
+    from stationflow.operators.audit import stale_channels
+
+    def msg(station, *names):
+        chans = ",".join('{"name":"%s","value":1,"status":1,"valid":true}' % n for n in names)
+        return f'{{"stationId":{station},"data":[{{"channels":[{chans}]}}]}}'
+
+    # Made-up station messages with producer times.
+    rows = [
+        (msg(1, "TD", "RH"), "2024-01-01 00:00:00"),
+        (msg(1, "TD"), "2024-01-02 12:00:00"),
+        (msg(1), "2024-01-03 00:00:00"),
+        (msg(2, "WS"), "2024-01-01 00:00:00"),
+        (msg("null", "TD"), "2024-01-01 00:00:00"),
+    ]
+    records = spark.createDataFrame(rows, "value STRING, ts STRING").selectExpr("value", "CAST(ts AS TIMESTAMP) AS timestamp")
+    got = sorted((r.stationId, r.channel, r.last_verified.day) for r in stale_channels(records).collect())
+    assert got == [(1, "RH", 1)]

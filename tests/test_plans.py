@@ -49,7 +49,7 @@ def test_verify_filter_is_one_hash_set_lookup(spark, small_dir):
 
 
 def test_quality_reports_parse_once(spark, small_dir):
-    for name in ("verification_funnel", "late_messages", "ignored_samples", "channel_name_audit", "verified_by_station", "typed_readings", "first_sample", "latest_readings", "station_reporting_gaps", "redelivered_readings", "verified_hourly_stats", "clock_skewed_messages", "channel_value_ranges", "station_inventory"):
+    for name in ("verification_funnel", "late_messages", "ignored_samples", "channel_name_audit", "verified_by_station", "typed_readings", "first_sample", "latest_readings", "station_reporting_gaps", "redelivered_readings", "verified_hourly_stats", "clock_skewed_messages", "channel_value_ranges", "station_inventory", "stale_channels"):
         assert _optimized(getattr(tables, name)(spark, small_dir)).count("from_json(") == 1, name
 
 
@@ -96,3 +96,8 @@ def test_envelope_verification_reads_only_the_fields_it_tests(spark, small_dir):
     schema = text.getvalue().split("ReadSchema: ")[1].splitlines()[0]
     assert "name:string" in schema and "value:double" in schema
     assert "description" not in schema and "alias" not in schema and "id:int" not in schema
+
+
+def test_stale_channels_window_runs_on_aggregated_rows(spark, small_dir):
+    plan = _plan(tables.stale_channels(spark, small_dir))
+    assert plan.index("Window") < plan.index("hashpartitioning(stationId") < plan.rindex("HashAggregate")
