@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationflow.functions import rules
 from stationflow.functions.timestamps import parse_instant
@@ -50,7 +51,7 @@ def wire_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_topic_table(spark, table_path(tables_dir, "wire_records"))
 
 
-def envelopes(spark: SparkSession, tables_dir: str, schema=ENVELOPE) -> DataFrame:
+def envelopes(spark: SparkSession, tables_dir: str, schema: StructType = ENVELOPE) -> DataFrame:
     """Envelopes stored already parsed, as nested columns.
 
     Verification passes its narrower schema, so the Parquet reader fetches only
