@@ -2,10 +2,10 @@
 
 All of them read with a fixed schema (the envelope's by default, or the narrower
 one verification passes, which yields the same values for its fields); nothing
-is inferred. Mind the
-reader: the JSON-lines reader on a pretty-printed file yields null rows, and the
-document reader on a JSON-lines file yields only its first record. Document files
-are read whole, one task per file, so they cannot be split.
+is inferred. Mind the reader: the JSON-lines reader on a pretty-printed file
+yields null rows, and the document reader on a JSON-lines file yields only its
+first record. Document files are read whole, one task per file, so they cannot
+be split.
 """
 
 from __future__ import annotations
