@@ -54,3 +54,26 @@ def test_replay_archive_and_documents_write_verified_rows():
     done = _run("verify-documents", "--input", docs, "--output", os.path.join(work, "verified"))
     assert done.returncode == 0, done.stderr[-2000:]
     assert "verified readings written: 4" in done.stdout
+
+
+def test_verify_stream_runs_bounded_and_publishes_every_reading(tiny_dir):
+    from stationflow.plans import reference_sql as ref
+    from tests.conftest import duckdb_rows
+
+    work = tempfile.mkdtemp(prefix="stationflow-cli-")
+    topic = os.path.join(work, "topic")
+    done = _run(
+        "verify-stream",
+        "--source-table", os.path.join(tiny_dir, "wire_records.parquet"),
+        "--sink-folder", topic,
+        "--checkpoint", os.path.join(work, "checkpoint"),
+        "--seconds", "15",
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    messages = [
+        json.loads(line)["value"]
+        for name in os.listdir(topic) if name.endswith(".json")
+        for line in open(os.path.join(topic, name), encoding="utf-8")
+    ]
+    assert len(messages) == len(duckdb_rows(ref.VERIFIED_READINGS_SQL, tiny_dir))
+    assert all(set(json.loads(m)) <= {"stationId", "datetime", "channel", "value"} for m in messages)
