@@ -5,7 +5,14 @@ is pushed by Catalyst below the projection that computes it: the expression is
 copied into the filter and evaluated again for the output. ``keep_rows`` emits
 each row through a generator instead (``inline`` of a one-element array filtered
 by the condition), which the optimizer does not push predicates through, so the
-expression is evaluated once per row. Use it only after such an expression.
+expression is evaluated once per row.
+
+Use it when the condition reads the expensive expression several times or keeps
+most rows. When a simple condition keeps few rows, a plain filter is cheaper:
+its copy of the expression runs once per row in the filter, and the repeat
+only for the rows kept. Measured on 432,600 messages: malformed-message
+reasons 1.6 s with ``keep_rows`` against 4.1 s with a plain filter; late
+messages 1.36 s against 1.25 s.
 """
 
 from __future__ import annotations
