@@ -273,12 +273,11 @@ def late_messages(records: DataFrame, threshold_seconds: float = 3600.0) -> Data
     newest parsed instant is compared with the record's ``timestamp``. Records
     without any parseable sample time are skipped.
     """
-    # A plain filter: Catalyst moves it below the parse's projection, so every
-    # record is parsed once in the filter and only the few late ones again for
-    # the output. That measured ~10% faster than ``keep_rows``, which builds a
-    # row struct for every record. Records without any parseable sample time
-    # have a null lateness and fail the test.
-    return _record_lateness(records).where(F.col("lateness_seconds") > F.lit(threshold_seconds))
+    # Records without any parseable sample time have a null lateness and fail
+    # the test. See ``keep_rows`` for why this is not a plain filter.
+    return keep_rows(
+        _record_lateness(records), lambda row: row["lateness_seconds"] > F.lit(threshold_seconds)
+    )
 
 
 def clock_skewed_messages(records: DataFrame) -> DataFrame:
@@ -288,8 +287,7 @@ def clock_skewed_messages(records: DataFrame) -> DataFrame:
     ``skew_seconds`` is how far before (positive). Records without any
     parseable sample time are skipped.
     """
-    # A plain filter, as in ``late_messages``: skewed records are few.
-    skewed = _record_lateness(records).where(F.col("lateness_seconds") < F.lit(0.0))
+    skewed = keep_rows(_record_lateness(records), lambda row: row["lateness_seconds"] < F.lit(0.0))
     return skewed.select(
         "partition",
         "offset",

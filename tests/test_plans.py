@@ -49,7 +49,7 @@ def test_verify_filter_is_one_hash_set_lookup(spark, small_dir):
 
 
 def test_quality_reports_parse_once(spark, small_dir):
-    for name in ("verification_funnel", "ignored_samples", "channel_name_audit", "verified_by_station", "typed_readings", "first_sample", "latest_readings", "station_reporting_gaps", "redelivered_readings", "verified_hourly_stats", "channel_value_ranges", "station_inventory", "stale_channels"):
+    for name in ("verification_funnel", "late_messages", "clock_skewed_messages", "ignored_samples", "channel_name_audit", "verified_by_station", "typed_readings", "first_sample", "latest_readings", "station_reporting_gaps", "redelivered_readings", "verified_hourly_stats", "channel_value_ranges", "station_inventory", "stale_channels"):
         assert _optimized(getattr(tables, name)(spark, small_dir)).count("from_json(") == 1, name
 
 
@@ -103,10 +103,9 @@ def test_stale_channels_window_runs_on_aggregated_rows(spark, small_dir):
     assert plan.index("Window") < plan.index("hashpartitioning(stationId") < plan.rindex("HashAggregate")
 
 
-def test_lateness_reports_repeat_the_parse_only_for_kept_records(spark, small_dir):
-    # The filter is pushed below the parse's projection on purpose: records are
-    # parsed once in the filter, and the few kept ones once more for the output.
+def test_row_tests_on_parsed_values_stay_after_the_spread(spark, small_dir):
+    # A pushed-down filter would carry the parse in front of the round-robin
+    # spread of a small input, into the scan's single task.
     for name in ("late_messages", "clock_skewed_messages"):
-        optimized = _optimized(getattr(tables, name)(spark, small_dir))
-        assert optimized.count("from_json(") == 2, name
-        assert optimized.index("Project") < optimized.index("Filter"), name
+        plan = _plan(getattr(tables, name)(spark, small_dir))
+        assert plan.index("from_json") < plan.index("RoundRobinPartitioning"), name
