@@ -103,9 +103,19 @@ def test_stale_channels_window_runs_on_aggregated_rows(spark, small_dir):
     assert plan.index("Window") < plan.index("hashpartitioning(stationId") < plan.rindex("HashAggregate")
 
 
-def test_row_tests_on_parsed_values_stay_after_the_spread(spark, small_dir):
-    # A pushed-down filter would carry the parse in front of the round-robin
-    # spread of a small input, into the scan's single task.
-    for name in ("late_messages", "clock_skewed_messages"):
+PARSING_QUERIES = (
+    "parse_envelope", "first_sample", "normalize_readings", "typed_readings", "verify_readings",
+    "verified_typed_readings", "count_verified", "verification_funnel", "ignored_samples",
+    "channel_name_audit", "verified_by_station", "late_messages", "clock_skewed_messages",
+    "latest_readings", "station_reporting_gaps", "sentinel_readings", "verified_hourly_stats",
+    "channel_value_ranges", "station_inventory", "stale_channels",
+)
+
+
+def test_the_parse_runs_after_the_small_input_spread(spark, small_dir):
+    # A filter pushed below the spread would carry the parse into the scan's
+    # single task; every parse must sit above the round-robin exchange.
+    for name in PARSING_QUERIES:
         plan = _plan(getattr(tables, name)(spark, small_dir))
-        assert plan.index("from_json") < plan.index("RoundRobinPartitioning"), name
+        assert "RoundRobinPartitioning" in plan, name
+        assert plan.rindex("from_json") < plan.index("RoundRobinPartitioning"), name
