@@ -45,3 +45,5 @@ def test_spread_only_small_inputs(spark):
     assert spread(many, min_partitions=64).rdd.getNumPartitions() == 20
     enough = spark.range(100).repartition(8)
     assert spread(enough, min_partitions=8).rdd.getNumPartitions() == 8
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(small).rdd.getNumPartitions() == min(cores, 16)
