@@ -230,3 +230,28 @@ def test_verify_and_quarantine_in_one_stream_matches_the_separate_jobs(spark):
     assert_same_rows(rejected.collect(), expected_rejected.collect(), "rejected")
     reasons = sorted(r.reason for r in spark.read.parquet(f"{root}/malformed").collect())
     assert reasons == ["no_channels", "no_sample", "null_payload", "unparseable"]
+
+
+def test_fan_out_restart_after_a_failed_batch_leaves_one_copy(spark):
+    from stationflow.operators.normalize import decode_payload
+
+    source, root = new_folder(spark, "restart-src"), new_folder(spark, "restart")
+    _land(spark, source, GOLDEN_INPUT, "arrival=1")
+    attempts = []
+
+    def flaky(batch, batch_id):
+        attempts.append(batch_id)
+        if len(attempts) == 1:
+            raise RuntimeError("sink down")
+
+    def start():
+        stream = decode_payload(stream_topic_table(spark, source))
+        return fan_out(stream, [parquet_batch_writer(f"{root}/copy"), flaky], f"{root}/cp", ONCE)
+
+    with pytest.raises(Exception, match="sink down"):
+        run_bounded(start())
+    # The copy of the failed batch was written before the failure.
+    assert spark.read.parquet(f"{root}/copy").count() == 3
+    run_bounded(start())
+    assert attempts == [0, 0]
+    assert spark.read.parquet(f"{root}/copy").count() == 3
