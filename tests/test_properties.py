@@ -29,7 +29,7 @@ envelopes = st.fixed_dictionaries(
 )
 messages = st.lists(st.one_of(envelopes.map(json.dumps), st.sampled_from(["ping", "[]", "null", '{"stationId":1,"data":['])), min_size=1, max_size=12)
 
-FAST = settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+FAST = settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 @FAST
