@@ -90,11 +90,17 @@ def explode_channels(df: DataFrame) -> DataFrame:
     makes Catalyst infer a ``size(channels) > 0`` filter and push it below the
     projection, which copies the JSON parse into the filter and parses every
     message twice. The outer form keeps a single parse.
+
+    The position test is written ``>= 0`` rather than ``IS NOT NULL`` on purpose:
+    Spark's generated filter code evaluates ``IS NOT NULL`` checks late, after
+    predicates that do not read the column, so a later strict guard (which
+    fails the job on an incomplete reading) would see the placeholder row of a
+    message without channels. An ordinary predicate is evaluated in order, first.
     """
     exploded = _replace(
         df, "channels", F.posexplode_outer(F.col("channels")).alias("_pos", "entry")
     )
-    return exploded.where(F.col("_pos").isNotNull()).drop("_pos")
+    return exploded.where(F.col("_pos") >= F.lit(0)).drop("_pos")
 
 
 def channel_fields(df: DataFrame) -> DataFrame:

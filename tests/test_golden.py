@@ -136,3 +136,28 @@ def test_strict_verification_of_the_envelopes_table_fails(spark, small_dir):
     assert strict.columns == ["stationId", "datetime", "channel", "value"]
     with pytest.raises(Exception, match="lacks value, status or valid"):
         strict.collect()
+
+
+def test_strict_verification_ignores_messages_without_candidates(spark):
+    from stationflow.schema import ENVELOPE
+
+    # Made-up envelopes: the golden ones plus messages that hold no candidate.
+    extra = [
+        '{"stationId":7,"data":[]}',
+        '{"stationId":8,"data":[{"datetime":"x","channels":[]}]}',
+        '{"stationId":9,"data":[{"datetime":"x"}]}',
+        '{"stationId":10,"data":[null]}',
+    ]
+    payloads = spark.createDataFrame([(p,) for p in GOLDEN_INPUT + extra], "value STRING")
+    envelopes = payloads.select(F.from_json("value", ENVELOPE).alias("e")).select("e.*")
+    assert jobs.verify_envelopes_strict(envelopes.repartition(3), new_folder(spark, "strict-empty")) == 4
+
+
+def test_strict_typing_ignores_messages_without_candidates(spark):
+    from stationflow.operators.normalize import normalize_readings, typed_readings
+
+    # Made-up payloads: golden messages (all complete) plus ones with no candidate.
+    extra = ['{"stationId":7,"data":[]}', '{"stationId":8,"data":[{"channels":[]}]}', "ping", None]
+    payloads = spark.createDataFrame([(p,) for p in GOLDEN_INPUT + extra], "value STRING")
+    typed = typed_readings(normalize_readings(payloads.repartition(3)), on_null="error")
+    assert typed.count() == 8
