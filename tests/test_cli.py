@@ -77,3 +77,29 @@ def test_verify_stream_runs_bounded_and_publishes_every_reading(tiny_dir):
     ]
     assert len(messages) == len(duckdb_rows(ref.VERIFIED_READINGS_SQL, tiny_dir))
     assert all(set(json.loads(m)) <= {"stationId", "datetime", "channel", "value"} for m in messages)
+
+
+def test_verify_and_quarantine_writes_all_three_outputs(tiny_dir):
+    from stationflow.plans import reference_sql as ref
+    from tests.conftest import duckdb_rows
+
+    work = tempfile.mkdtemp(prefix="stationflow-cli-")
+    done = _run(
+        "verify-and-quarantine",
+        "--source-table", os.path.join(tiny_dir, "wire_records.parquet"),
+        "--sink-folder", os.path.join(work, "topic"),
+        "--rejected", os.path.join(work, "rejected"),
+        "--malformed", os.path.join(work, "malformed"),
+        "--checkpoint", os.path.join(work, "checkpoint"),
+        "--seconds", "20",
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    import pyarrow.parquet as pq
+
+    published = sum(
+        1 for root, _, files in os.walk(os.path.join(work, "topic")) for name in files if name.endswith(".json")
+        for _ in open(os.path.join(root, name), encoding="utf-8")
+    )
+    assert published == len(duckdb_rows(ref.VERIFIED_READINGS_SQL, tiny_dir))
+    assert pq.read_table(os.path.join(work, "rejected")).num_rows == len(duckdb_rows(ref.REJECTED_READINGS_SQL, tiny_dir))
+    assert pq.read_table(os.path.join(work, "malformed")).num_rows == len(duckdb_rows(ref.MALFORMED_MESSAGES_SQL, tiny_dir))
