@@ -33,10 +33,12 @@ from stationflow.sources.files import read_archive
 from stationflow.sources.topic import read_topic_table, stream_topic_table
 from stationflow.streaming.control import run_bounded
 
+# Replays of the retained topic process everything available, then stop.
 ONCE = {"availableNow": True}
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``tables_dir`` (a file or a folder named ``<name>.parquet``)."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
