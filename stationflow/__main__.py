@@ -65,6 +65,7 @@ def _batch_source(spark, args):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job in its own session, and end it."""
     parser = argparse.ArgumentParser(prog="python -m stationflow", description=__doc__.splitlines()[0])
     parser.add_argument("--master", help="Spark master, when not given by spark-submit")
     parser.add_argument(
