@@ -77,7 +77,11 @@ def spread(
 
 
 def read_topic_table(spark: SparkSession, path: str, spread_input: bool = True) -> DataFrame:
-    """A Parquet table of topic records, as a batch."""
+    """A Parquet table of topic records (a file or a folder), as a batch.
+
+    With ``spread_input`` (the default) a small input is first dealt over the
+    cores, see ``spread``; pass False where nothing CPU-heavy follows.
+    """
     records = spark.read.schema(WIRE_RECORD).parquet(path)
     return spread(records) if spread_input else records
 
