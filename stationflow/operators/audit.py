@@ -549,3 +549,16 @@ def stale_channels(
         F.col("last_seen").alias("last_verified"),
         "station_last_message",
     )
+
+
+def channel_status_codes(readings: DataFrame) -> DataFrame:
+    """Per channel name among first-sample candidates: how often each status code
+    and valid flag combination occurs, to see which sensors report trouble.
+
+    Names, codes and flags are taken as sent (null is a value of its own). The
+    aggregate combines map-side, so a busy channel costs one partial row per
+    task and combination.
+    """
+    return readings.groupBy("channel", "status", "valid").agg(
+        F.count(F.lit(1)).alias("n_candidates")
+    )

@@ -300,6 +300,9 @@ SELECT c.stationId, c.channel, make_timestamp(epoch_us(c.last_verified)) AS last
 FROM channel_last c JOIN station_last s USING (stationId)
 WHERE epoch_us(s.station_last_message) - epoch_us(c.last_verified) > 24 * 3600000000"""
 
+CHANNEL_STATUS_CODES_SQL = _WIRE + """
+SELECT channel, status, valid, count(*) AS n_candidates FROM readings GROUP BY channel, status, valid"""
+
 DUPLICATE_PAYLOADS_SQL = """
 SELECT decode(value) AS value, count(*) AS n_copies,
        make_timestamp(epoch_us(min("timestamp"))) AS first_timestamp,

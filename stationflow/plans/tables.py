@@ -213,6 +213,11 @@ def stale_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.stale_channels(wire_records(spark, tables_dir))
 
 
+def channel_status_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel name, how often each status code and valid flag occurs among candidates."""
+    return audit.channel_status_codes(_readings(spark, tables_dir))
+
+
 def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and channel, the verified reading with the latest sample time."""
     return audit.latest_readings(_verified(spark, tables_dir))

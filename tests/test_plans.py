@@ -49,7 +49,7 @@ def test_verify_filter_is_one_hash_set_lookup(spark, small_dir):
 
 
 def test_quality_reports_parse_once(spark, small_dir):
-    for name in ("verification_funnel", "late_messages", "clock_skewed_messages", "ignored_samples", "channel_name_audit", "verified_by_station", "typed_readings", "first_sample", "latest_readings", "station_reporting_gaps", "redelivered_readings", "verified_hourly_stats", "channel_value_ranges", "station_inventory", "stale_channels"):
+    for name in ("verification_funnel", "late_messages", "clock_skewed_messages", "ignored_samples", "channel_name_audit", "verified_by_station", "typed_readings", "first_sample", "latest_readings", "station_reporting_gaps", "redelivered_readings", "verified_hourly_stats", "channel_value_ranges", "station_inventory", "stale_channels", "channel_status_codes"):
         assert _optimized(getattr(tables, name)(spark, small_dir)).count("from_json(") == 1, name
 
 
@@ -108,7 +108,7 @@ PARSING_QUERIES = (
     "verified_typed_readings", "count_verified", "verification_funnel", "ignored_samples",
     "channel_name_audit", "verified_by_station", "late_messages", "clock_skewed_messages",
     "latest_readings", "station_reporting_gaps", "sentinel_readings", "verified_hourly_stats",
-    "channel_value_ranges", "station_inventory", "stale_channels",
+    "channel_value_ranges", "station_inventory", "stale_channels", "channel_status_codes",
 )
 
 

@@ -34,6 +34,7 @@ CASES = {
     "clock_skewed_messages": ref.CLOCK_SKEWED_MESSAGES_SQL,
     "station_inventory": ref.STATION_INVENTORY_SQL,
     "stale_channels": ref.STALE_CHANNELS_SQL,
+    "channel_status_codes": ref.CHANNEL_STATUS_CODES_SQL,
     "verify_envelopes": ref.ENVELOPE_VERIFIED_SQL,
     "reverify_topic": ref.VERIFIED_READINGS_SQL,
     "publish_verified_batch": ref.ENVELOPE_VERIFIED_SQL,
