@@ -28,6 +28,8 @@ MIN_COVER = 0.01
 MIN_PURITY = 0.8
 MAX_CANDIDATES = 100_000
 LEXICONS = 64
+# How far the label model believes a given label against the votes.
+LABEL_TRUST = 0.9
 # Voters of one class that correlate less than this count as independent.
 MIN_CORRELATION = 0.2
 # Surface patterns, each a voter of its own.
@@ -112,13 +114,12 @@ def _find(terms: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def vote_posteriors(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.ndarray:
     """Probability that each document is toxic, from its row of voters' votes.
 
-    Expectation maximisation, in which the known labels and what the votes say
-    count equally. Voters that fire together on clean documents count less when they fire,
+    Expectation maximisation, in which the known labels outweigh what the votes say. Voters that fire together on clean documents count less when they fire,
     and voters that miss toxic documents together count less when they are silent.
     """
     p = labels.astype(float)
     for _ in range(rounds):
-        belief = (p + labels) / 2
+        belief = LABEL_TRUST * labels + (1 - LABEL_TRUST) * p
         weight = np.stack([1 - belief, belief])
         mass = weight.sum(1) + 2
         rate = (weight @ votes + [[0.05], [0.5]]) / mass[:, None]
