@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import decontamination, language, mixing, simhash
+from stationflow.llm import decontamination, language, mixing, passages, simhash
 from stationflow.llm.queries import table
 from stationflow.llm.storage import saved
 
@@ -26,6 +26,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return simhash.drop_near_duplicates(docs)
 
 
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Cut passages that occur more than once out of all texts; drop what is then empty.
+
+    A character of which a part is cut goes as a whole.
+    """
+    cut = passages.cut_repeated_passages(docs).where("cut.n_removed = 0 or octet_length(cut.kept) > 0")
+    changed = F.col("cut.n_removed") > 0
+    text = F.when(changed, passages.readable(F.col("cut.kept"))).otherwise(F.col("text"))
+    cut = cut.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        cut = cut.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
+    return cut.select(*docs.columns)
+
+
 def decontaminate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     found = decontamination.find_items(docs, table(spark, tables_dir, "benchmark"))
@@ -46,6 +61,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 STAGES = [
     ("language ID", identify_language),
     ("near duplicates", drop_near_duplicates),
+    ("repeated passages", cut_repeated_passages),
     ("benchmark decontamination", decontaminate),
     ("source mix", mix),
 ]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import decontamination, language, mixing, simhash, toxicity, warc
+from stationflow.llm import decontamination, language, mixing, passages, simhash, toxicity, warc
 from stationflow.llm.storage import saved
 from stationflow.session import new_folder
 
@@ -73,3 +73,13 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, table(spark, tables_dir, "labels").where(_fold(5) != 0))
     scored = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), toxicity.toxicity("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur elsewhere, as a digest."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = passages.cut_repeated_passages(docs)
+    return cut.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "cut.n_removed", "cut.n_spans",
+        F.sha2("cut.kept", 256).alias("kept_sha256"),
+    )
