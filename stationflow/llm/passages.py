@@ -183,20 +183,22 @@ _CUT = "struct<kept: binary, n_removed: long, n_spans: long>"
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Cut the passages that start in the given spans out of each text."""
-    rows = []
-    for text, found in zip(texts, spans):
-        text, kept, at, runs = text.as_py() or b"", [], 0, 0
-        end = None
-        for span in sorted((s["start"], s["stop"]) for s in found.as_py() or ()):
-            if end is None or span[0] > end:
-                kept.append(text[at : span[0]])
-                runs += 1
-                end = span[1] + LENGTH - 1
-            end = max(end, span[1] + LENGTH - 1)
-            at = end
-        kept = b"".join([*kept, text[at:]])
-        rows.append({"kept": kept, "n_removed": len(text) - len(kept), "n_spans": runs})
-    return pa.array(rows, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
+    starts, stops = (spans.values.field(name).to_numpy() for name in ("start", "stop"))
+    offsets = spans.offsets.to_numpy()
+    kept, removed, stretches = [], [], []
+    for text, low, high in zip(texts, offsets, offsets[1:]):
+        text = text.as_py() or b""
+        order = np.argsort(starts[low:high])
+        start, end = starts[low:high][order], np.maximum.accumulate(stops[low:high][order] + LENGTH - 1)
+        apart = np.flatnonzero(start[1:] > end[:-1])
+        # what lies between the removed stretches, before the first and after the last
+        left = np.r_[0, end[apart], end[-1:]].tolist()
+        right = np.r_[start[:1], start[apart + 1], len(text)].tolist()
+        kept.append(b"".join(text[i:j] for i, j in zip(left, right)))
+        removed.append(len(text) - len(kept[-1]))
+        stretches.append(len(right) - 1)
+    columns = [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(stretches, pa.int64())]
+    return pa.StructArray.from_arrays(columns, ["kept", "n_removed", "n_spans"])
 
 
 def cut_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -214,7 +216,7 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     spans = runs.where("repeated").select("text_hash", "text_bytes", "start", "stop").union(passages)
     spans = spans.groupBy(F.col("text_hash").alias("span_hash"), F.col("text_bytes").alias("span_bytes")).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     same = (key["text_hash"] == F.col("span_hash")) & (key["text_bytes"] == F.col("span_bytes"))
-    return docs.join(spans, same, "left").withColumn("cut", F.arrow_udf(_cut, _CUT)(data, F.col("spans"))).drop("span_hash", "span_bytes", "spans")
+    return docs.join(spans, same, "left").withColumn("cut", F.arrow_udf(_cut, _CUT)(data, F.coalesce("spans", F.array().cast("array<struct<start: long, stop: long>>")))).drop("span_hash", "span_bytes", "spans")
 
 
 def readable(data: Column) -> Column:
