@@ -33,7 +33,7 @@ CORE = 32
 _PIECE = 1 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 _FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)
-_RUN = "text_hash long, text_bytes long, start long, stop long, anchor long, core long, whole long, right int, left int"
+_RUN = "text_hash long, text_bytes long, start long, stop long, anchor long, core long, whole long, right int, left int, known boolean"
 
 
 def _core_order(data: bytes) -> np.ndarray:
@@ -119,10 +119,21 @@ def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _run_batch(rows: list[tuple], keys: list[int], sizes: list[int]) -> pa.RecordBatch:
+    """Rows as a batch in which no two can meet in a later group for the same text.
+
+    Of rows with equal text only the first keeps its core; all are known to repeat.
+    So a text that repeats one line a thousand times doesn't crowd that line's group.
+    """
     index, start, stop, anchor, core, whole, right, left = zip(*rows)
-    longs = [[keys[i] for i in index], [sizes[i] for i in index], start, stop, anchor]
-    names = [np.array(column, np.uint64).view(np.int64) for column in (core, whole)]
-    columns = [pa.array(c, pa.int64()) for c in [*longs, *names]] + [pa.array(c, pa.int32()) for c in (right, left)]
+    longs = [np.array([keys[i] for i in index]), np.array([sizes[i] for i in index]), *map(np.array, (start, stop, anchor))]
+    core, whole = np.array(core, np.uint64), np.array(whole, np.uint64)
+    _, first, group, copies = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+    known = copies[group] > 1
+    later = known & (first[group] != np.arange(len(whole)))
+    own = longs[0].view(np.uint64) + longs[2].view(np.uint64) * np.uint64(_FACTORS[0])
+    core = np.where(later, own, core)
+    columns = [pa.array(c) for c in [*longs, core.view(np.int64), whole.view(np.int64)]]
+    columns += [pa.array(c, pa.int32()) for c in (right, left)] + [pa.array(known)]
     return pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in _RUN.split(", ")])
 
 
@@ -136,7 +147,7 @@ def _compared_runs(texts: DataFrame) -> DataFrame:
     by_text = Window.partitionBy("core").orderBy("whole")
     before, after = F.lag("whole").over(by_text), F.lead("whole").over(by_text)
     same = lambda other: F.coalesce(other == F.col("whole"), F.lit(False))
-    runs = runs.withColumn("repeated", same(before) | same(after)).withColumn("first", ~same(before))
+    runs = runs.withColumn("repeated", F.col("known") | same(before) | same(after)).withColumn("first", ~same(before))
     for side in ("right", "left"):
         shared = Window.partitionBy("core", side)
         differ = F.min("whole").over(shared) != F.max("whole").over(shared)
