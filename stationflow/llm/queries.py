@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import decontamination, language, mixing, passages, simhash, toxicity, warc
+from stationflow.llm import decontamination, language, licenses, mixing, passages, simhash, toxicity, warc
 from stationflow.llm.storage import saved
 from stationflow.session import new_folder
 
@@ -83,3 +83,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "cut.n_removed", "cut.n_spans",
         F.sha2("cut.kept", 256).alias("kept_sha256"),
     )
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of all documents that state a known licence."""
+    return licenses.license_lines(table(spark, tables_dir, "documents"))
