@@ -24,7 +24,7 @@ MAX_SHARE = 0.1
 LEVELS = 12
 PER_LEVEL = 8
 _LEVEL_ENDS = np.array([(1 << 64) - (1 << (63 - level)) for level in range(LEVELS - 1)], np.uint64)
-_FLUSH_TERMS = 500_000
+_FLUSH_TERMS = 100_000
 # Byte by byte: A-Z in lower case, 0-9, a-z and all non-ASCII kept, others spaces.
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
