@@ -63,7 +63,7 @@ def _counts(found: Counter[int]) -> pa.RecordBatch:
 
 
 def fingerprint_text(text: str | None, lexicon: np.ndarray) -> str:
-    """Eight hexadecimal digits for each subset; zeros where the text has no term of it.
+    """Four hexadecimal digits for each subset; zeros where the text has no term of it.
 
     A text without any term of the lexicon is described by all its words instead.
     """
@@ -75,10 +75,10 @@ def fingerprint_text(text: str | None, lexicon: np.ndarray) -> str:
     # half of the terms on the first level, a quarter on the next, and so on
     level = np.searchsorted(_LEVEL_ENDS, drawn, side="right")
     part = level * PER_LEVEL + (terms % np.uint64(PER_LEVEL)).astype(np.int64)
-    parts = np.zeros(LEVELS * PER_LEVEL, np.uint32)
+    parts = np.zeros(LEVELS * PER_LEVEL, np.uint16)
     mixed = (drawn ^ (drawn >> np.uint64(32))) * np.uint64(0x165667B19E3779F9)
-    np.add.at(parts, part, (mixed >> np.uint64(32)).astype(np.uint32) | np.uint32(1))
-    return parts.astype(">u4").tobytes().hex()
+    np.add.at(parts, part, (mixed >> np.uint64(48)).astype(np.uint16) | np.uint16(1))
+    return parts.astype(">u2").tobytes().hex()
 
 
 def fingerprint(text: str | Column, lexicon: np.ndarray) -> Column:
@@ -100,7 +100,7 @@ def likeness(left: str | Column, right: str | Column) -> Column:
 
     @F.arrow_udf("double")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        x, y = (np.frombuffer(bytes.fromhex("".join(c.to_pylist())), ">u4").reshape(len(c), LEVELS, PER_LEVEL) for c in (a, b))
+        x, y = (np.frombuffer(bytes.fromhex("".join(c.to_pylist())), ">u2").reshape(len(c), LEVELS, PER_LEVEL) for c in (a, b))
         either = (x | y) > 0
         sparse = either.sum(2) <= 0.75 * PER_LEVEL
         sparse[:, -1] = True
