@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.llm.batches import slices
+
 UNKNOWN = "und"
 # Documents to learn from per language; all others only get a prediction.
 SAMPLE_DOCS = 20_000
@@ -101,7 +103,7 @@ def fit_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, min_share: fl
     number = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch)):
             names = np.array([languages.index(lang) for lang in batch.column("lang").to_pylist()])
             for grams, owner, _ in _pieces(batch.column("text").to_pylist()):
                 both, found = np.unique(names[owner].astype(np.int64) << 32 | grams, return_counts=True)
@@ -126,7 +128,8 @@ def predict_language(text: str | Column, known: LanguageFilter | None) -> Column
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            best, score = known.predict(texts.to_pylist())
+            found = [known.predict(part.to_pylist()) for part in slices(texts)]
+            best, score = (np.concatenate(column) for column in zip(*found))
             names = pa.array([known.languages[at] for at in best], pa.string())
             yield pa.StructArray.from_arrays([names, pa.array(score, pa.float64())], ["lang_pred", "score"])
 

@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.llm.batches import slices
 from stationflow.llm.storage import saved
 
 LENGTH = 200
@@ -100,7 +101,7 @@ def anchored_runs(texts: list[bytes]) -> Iterator[tuple[int, int, int, int, byte
 def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per run, with the names of the text at and around its anchor."""
     name, half = xxhash.xxh3_64_intdigest, (LENGTH - CORE) // 2
-    for batch in batches:
+    for batch in (part for batch in batches for part in slices(batch)):
         keys, sizes = batch.column("text_hash").to_pylist(), batch.column("text_bytes").to_pylist()
         texts = [text or b"" for text in batch.column("text").to_pylist()]
         rows = []
@@ -111,7 +112,7 @@ def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 name(part[a : a + CORE + half]) >> 33 if stop > anchor - half else -1,
                 name(part[a - half : a + CORE]) >> 33 if start < anchor - half else -1,
             ))
-            if len(rows) == 100_000:
+            if len(rows) == 50_000:
                 yield _run_batch(rows, keys, sizes)
                 rows = []
         if rows:
@@ -159,7 +160,7 @@ def _compared_runs(texts: DataFrame) -> DataFrame:
 
 def _name_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The names of all passages in short stretches of text."""
-    for batch in batches:
+    for batch in (part for batch in batches for part in slices(batch) if len(part)):
         stretches = batch.column("stretch").to_pylist()
         counts = np.array([len(stretch) - LENGTH + 1 for stretch in stretches])
         names = b"".join(xxhash.xxh3_128_digest(s[i : i + LENGTH]) for s, n in zip(stretches, counts.tolist()) for i in range(n))
@@ -235,6 +236,6 @@ def readable(data: Column) -> Column:
 
     @F.arrow_udf("string")
     def decode(pieces: pa.Array) -> pa.Array:
-        return pa.array([None if p is None else p.decode("utf-8", "ignore") for p in pieces.to_pylist()], pa.string())
+        return pa.array((None if p is None else p.decode("utf-8", "ignore") for p in map(pa.Scalar.as_py, pieces)), pa.string())
 
     return decode(data)

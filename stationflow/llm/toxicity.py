@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.llm.batches import slices
 from stationflow.llm.storage import saved
 
 SAMPLE_DOCS = 40_000
@@ -183,7 +184,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, sample_docs: int) -> Da
 
     @F.arrow_udf("long")
     def signature(texts: pa.Array) -> pa.Array:
-        return pa.array(text_signatures(texts.to_pylist()))
+        return pa.array(np.concatenate([text_signatures(part.to_pylist()) for part in slices(texts)]))
 
     sample = sample.select("text", F.col("toxic").cast("int").alias("toxic"), signature("text").alias("signature"))
     return saved(sample.dropDuplicates(["toxic", "signature"]), "toxicity-sample")
@@ -197,7 +198,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
     sample = _labelled_sample(docs, labels, sample_docs)
 
     def toxic_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch)):
             for _, term, stem in document_terms(batch.column("text").to_pylist()):
                 found, first, count = np.unique(term, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(stem[first].view(np.int64)), pa.array(count)], ["term", "stem", "found"])
@@ -212,7 +213,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
 
     def other_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(terms), np.int64)
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch)):
             for _, term, _ in document_terms(batch.column("text").to_pylist()):
                 known, at = _find(term, terms)
                 counts += np.bincount(at[known], minlength=len(terms))
@@ -230,7 +231,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
     patterns = [re.compile(pattern) for pattern in PATTERNS]
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch)):
             texts = batch.column("text").to_pylist()
             found: list[np.ndarray] = []
             for owner, term, _ in document_terms(texts):
@@ -259,6 +260,6 @@ def toxicity(text: str | Column, model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(model.score(texts.to_pylist()), pa.float64())
+            yield pa.array(np.concatenate([model.score(part.to_pylist()) for part in slices(texts)]), pa.float64())
 
     return score(text)
