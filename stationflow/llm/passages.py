@@ -236,6 +236,6 @@ def readable(data: Column) -> Column:
 
     @F.arrow_udf("string")
     def decode(pieces: pa.Array) -> pa.Array:
-        return pa.array((None if p is None else p.decode("utf-8", "ignore") for p in map(pa.Scalar.as_py, pieces)), pa.string())
+        return pa.array((None if p is None else p.decode("utf-8", "ignore") for p in (piece.as_py() for piece in pieces)), pa.string())
 
     return decode(data)
