@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def encode_json(*cols: str) -> Column:
@@ -15,11 +16,24 @@ def encode_json(*cols: str) -> Column:
     return F.to_json(F.struct(*fields))
 
 
+def parse_object(text: Column | str, schema: StructType) -> Column:
+    """The text as one JSON object of ``schema``; null fields if it is anything else.
+
+    The parser stops at the end of the first value it finds, so the text is parsed
+    as a member of an outer object: whatever follows it then breaks the syntax.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    outer = StructType([StructField("m", schema)])
+    wrapped = F.concat(F.lit('{"m":'), col.cast("string"), F.lit("}"))
+    return F.from_json(wrapped, outer, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})["m"]
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text is exactly one well-formed JSON object.
 
-    ``from_json`` cannot tell ``{}`` from unparseable text (both give a row of
-    nulls), so audits ask this question, but only of the rows where it matters.
+    A parsed ``{}`` can look like unparseable text (both give only nulls), so audits
+    ask this question, but only of the rows where it matters.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.json_object_keys(col).isNotNull()
+    wrapped = F.try_parse_json(F.concat(F.lit('{"m":'), col, F.lit("}")))
+    return wrapped.isNotNull() & col.rlike(r"^\s*\{")

@@ -10,11 +10,14 @@ ignored even when they are newer. That is how stations are expected to send
 ("latest reading first"), and the audit ``ignored_samples`` reports what it drops.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationflow.functions.json import encode_json as encode_columns
+from stationflow.functions.json import parse_object
 from stationflow.functions.timestamps import parse_instant
 from stationflow.schema import ENVELOPE, VERIFY_ENVELOPE
 
@@ -49,8 +52,7 @@ def parse_envelope(
     quoted boolean); the rest of the message is kept. A non-string ``datetime``
     is kept as its JSON text.
     """
-    parsed = F.from_json(F.col(payload).cast("string"), schema, {"mode": "PERMISSIVE"})
-    return df.withColumn("envelope", parsed)
+    return df.withColumn("envelope", parse_object(payload, schema))
 
 
 def expand_envelope(df: DataFrame) -> DataFrame:
@@ -104,12 +106,16 @@ def explode_channels(df: DataFrame) -> DataFrame:
 
 
 def channel_fields(df: DataFrame) -> DataFrame:
-    """Lift the channel's name (as ``channel``), value, status and valid flag."""
+    """Lift the channel's name (as ``channel``), value, status and valid flag.
+
+    An infinite value, which only text like ``"Infinity"`` gives, becomes null.
+    """
+    value = F.col("entry.value")
     return _replace(
         df,
         "entry",
         F.col("entry.name").alias("channel"),
-        F.col("entry.value").alias("value"),
+        F.when(~value.isin(math.inf, -math.inf), value).alias("value"),
         F.col("entry.status").alias("status"),
         F.col("entry.valid").alias("valid"),
     )

@@ -7,14 +7,8 @@ each row through a generator instead (``inline`` of a one-element array filtered
 by the condition), which the optimizer does not push predicates through, so the
 expression is evaluated once per row.
 
-A plain filter also travels through a repartition, so on a small input it
-would pull the parse back in front of the round-robin spread into the scan's
-single task. Measured: malformed-message reasons over 432,600 messages took
-1.6 s with ``keep_rows`` against 4.1 s with a plain filter (its condition reads
-the parse several times); late messages took 1.36 s against 1.25 s (a plain
-filter repeats the parse only for the few rows kept), but on 21,630 messages in
-one small file the plain filter ran in a single task and took twice as long.
-``keep_rows`` is the choice that holds in both regimes.
+A plain filter also travels through a repartition, so it would pull the parse in
+front of one that was meant to spread it over more tasks.
 """
 
 from __future__ import annotations

@@ -31,10 +31,12 @@ from stationflow.session import new_folder
 from stationflow.sinks.topic import FolderTopic
 from stationflow.sources.files import read_archive
 from stationflow.sources.topic import read_topic_table, stream_topic_table
-from stationflow.streaming.control import run_bounded
+from stationflow.streaming.control import DEFAULT_RUN_SECONDS, run_bounded
 
 # Replays of the retained topic process everything available, then stop.
 ONCE = {"availableNow": True}
+# A micro-batch takes at most this many files, so its size doesn't grow with the table.
+FILES_PER_BATCH = 64
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -42,15 +44,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def wire_records(spark: SparkSession, tables_dir: str, spread_input: bool = True) -> DataFrame:
-    """The retained raw topic as a batch of topic records (spread over the cores
-    first when it is small, for the JSON parse; see ``sources.topic.spread``)."""
-    return read_topic_table(spark, table_path(tables_dir, "wire_records"), spread_input)
+def wire_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The retained raw topic as a batch of topic records."""
+    return read_topic_table(spark, table_path(tables_dir, "wire_records"))
 
 
 def wire_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The retained raw topic replayed as a stream of topic records."""
-    return stream_topic_table(spark, table_path(tables_dir, "wire_records"))
+    return stream_topic_table(spark, table_path(tables_dir, "wire_records"), FILES_PER_BATCH)
 
 
 def envelopes(spark: SparkSession, tables_dir: str, schema: StructType = ENVELOPE) -> DataFrame:
@@ -77,7 +78,7 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's payload as UTF-8 text; all other record fields dropped."""
-    return norm.decode_payload(wire_records(spark, tables_dir, spread_input=False))
+    return norm.decode_payload(wire_records(spark, tables_dir))
 
 
 def parse_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,12 +141,13 @@ def verify_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def verify_readings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verified readings of stored envelopes, with strict completeness.
 
-    Any candidate reading (a null channel element included) lacking value,
-    status or valid fails the job that evaluates this DataFrame, whatever the
-    reading's name or flags; ``jobs.verify_envelopes_strict`` writes the rows
-    and writes nothing when that happens.
+    Any candidate reading (a null channel element included) lacking value, status
+    or valid fails the whole job, whatever the reading's name or flags: this call
+    then raises, and no rows are written or returned.
     """
-    return verified_envelope_readings(envelopes(spark, tables_dir, VERIFY_ENVELOPE), on_null="error")
+    out = new_folder(spark, "verify_readings_strict")
+    jobs.verify_envelopes_strict(envelopes(spark, tables_dir, VERIFY_ENVELOPE), out)
+    return spark.read.schema(VERIFIED).json(out)
 
 
 def publish_verified_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,7 +237,7 @@ def sentinel_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redelivered_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verified readings that repeat because their payload was delivered again."""
-    return audit.redelivered_readings(wire_records(spark, tables_dir, spread_input=False))
+    return audit.redelivered_readings(wire_records(spark, tables_dir))
 
 
 def verified_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,7 +250,7 @@ def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Nothing is parsed, so the aggregate's own shuffle gives all the parallelism.
     """
-    return audit.duplicate_payloads(wire_records(spark, tables_dir, spread_input=False))
+    return audit.duplicate_payloads(wire_records(spark, tables_dir))
 
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,10 +263,14 @@ def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def verify_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the raw topic through the verify stream; return the published messages' fields."""
+    return _published_by_stream(spark, tables_dir, None)
+
+
+def _published_by_stream(spark: SparkSession, tables_dir: str, seconds: float | None) -> DataFrame:
     root = new_folder(spark, "verify_stream")
     topic = FolderTopic(f"{root}/topic")
     query = jobs.verify_stream(wire_stream(spark, tables_dir), topic, f"{root}/checkpoint", ONCE)
-    run_bounded(query)
+    run_bounded(query, seconds=seconds)
     return jobs.read_verified_messages(spark, topic)
 
 
@@ -276,7 +282,7 @@ def verify_and_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = jobs.verify_and_quarantine_stream(
         wire_stream(spark, tables_dir), topic, f"{root}/rejected", f"{root}/malformed", f"{root}/checkpoint", ONCE
     )
-    run_bounded(query)
+    run_bounded(query, seconds=None)
     return jobs.read_verified_messages(spark, topic)
 
 
@@ -286,7 +292,7 @@ def run_bounded_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
     The caller owns the session here, so it is left open; the standalone entry
     point (``python -m stationflow run-bounded-verify``) also ends its session.
     """
-    return verify_stream(spark, tables_dir)
+    return _published_by_stream(spark, tables_dir, DEFAULT_RUN_SECONDS)
 
 
 def archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,7 +301,7 @@ def archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = jobs.archive_stream(
         wire_stream(spark, tables_dir), f"{root}/archive", f"{root}/checkpoint", ONCE
     )
-    run_bounded(query)
+    run_bounded(query, seconds=None)
     return read_archive(spark, f"{root}/archive")
 
 
@@ -310,7 +316,7 @@ def archive_and_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
     verify = jobs.verify_stream(
         wire_stream(spark, tables_dir), topic, f"{root}/verify-checkpoint", ONCE
     )
-    run_bounded(archive, verify)
+    run_bounded(archive, verify, seconds=None)
     return jobs.read_verified_messages(spark, topic)
 
 
@@ -324,7 +330,7 @@ def fan_out_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{root}/checkpoint",
         ONCE,
     )
-    run_bounded(query)
+    run_bounded(query, seconds=None)
     return spark.read.parquet(f"{root}/parquet").select("value")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from stationflow.schema import ENVELOPE, PAYLOAD
 
-_PERMISSIVE = {"mode": "PERMISSIVE"}
+_PERMISSIVE = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType = ENVELOPE) -> DataFrame:

@@ -42,48 +42,14 @@ def read_topic_batch(spark: SparkSession, servers: str, topic: str, **extra: str
     return spark.read.format("kafka").options(**options).load()
 
 
-# Inputs of at most this many splits may be spread; with the default 128 MB
-# split size that bounds the added shuffle to about 2 GB.
-SPREAD_MAX_SPLITS = 16
-# A split is dealt over at most this many partitions, so a small input on a big
-# cluster does not turn into thousands of tiny tasks.
-SPREAD_PER_SPLIT = 16
-
-
-def spread(
-    df: DataFrame, min_partitions: int | None = None, max_splits: int = SPREAD_MAX_SPLITS
-) -> DataFrame:
-    """Spread a small batch input over the cluster's cores before CPU-heavy parsing.
-
-    A Parquet file is split by row group, so a small table can come back as a
-    single split and be parsed by one task. When the scan has at most
-    ``max_splits`` splits and fewer than the target, the rows are dealt
-    round-robin over the target: ``min_partitions`` when given, else the
-    session's default parallelism but no more than ``SPREAD_PER_SPLIT``
-    partitions per split. Anything larger is returned unchanged: it already
-    keeps many cores busy, and shuffling it would cost more than the parse it
-    spreads.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Without an RDD view (Spark Connect) the split count is unknown: keep the input.
-        return df
-    if splits > max_splits:
-        return df
-    target = min_partitions or min(cores, splits * SPREAD_PER_SPLIT)
-    return df.repartition(target) if splits < target else df
-
-
-def read_topic_table(spark: SparkSession, path: str, spread_input: bool = True) -> DataFrame:
+def read_topic_table(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """A Parquet table of topic records (a file or a folder), as a batch.
 
-    With ``spread_input`` (the default) a small input is first dealt over the
-    cores, see ``spread``; pass False where nothing CPU-heavy follows.
+    With ``partitions`` the records are first dealt over that many, which pays off
+    when few large row groups would otherwise leave most cores idle in the parse.
     """
     records = spark.read.schema(WIRE_RECORD).parquet(path)
-    return spread(records) if spread_input else records
+    return records.repartition(partitions) if partitions else records
 
 
 _GLOB_CHARS = set("*?[]{}")

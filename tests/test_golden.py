@@ -132,10 +132,8 @@ def test_compressed_json_output_reads_back(spark):
 def test_strict_verification_of_the_envelopes_table_fails(spark, small_dir):
     from stationflow.plans import tables
 
-    strict = tables.verify_readings_strict(spark, small_dir)
-    assert strict.columns == ["stationId", "datetime", "channel", "value"]
     with pytest.raises(Exception, match="lacks value, status or valid"):
-        strict.collect()
+        tables.verify_readings_strict(spark, small_dir)
 
 
 def test_strict_verification_ignores_messages_without_candidates(spark):

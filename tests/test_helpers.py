@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationflow.operators.rows import keep_rows
 from stationflow.schema import ENVELOPE
-from stationflow.sources.topic import _exact_glob
+from stationflow.sources.topic import _exact_glob, read_topic_table
 
 
 def test_keep_rows_keeps_matching_rows_and_types(spark):
@@ -36,14 +36,7 @@ def test_exact_glob_matches_only_the_path():
     assert _exact_glob("/data/part-*.parquet") == "/data/part-*.parquet"
 
 
-def test_spread_only_small_inputs(spark):
-    from stationflow.sources.topic import spread
-
-    small = spark.range(100).coalesce(1)
-    assert spread(small, min_partitions=8).rdd.getNumPartitions() == 8
-    many = spark.range(100).repartition(20)
-    assert spread(many, min_partitions=64).rdd.getNumPartitions() == 20
-    enough = spark.range(100).repartition(8)
-    assert spread(enough, min_partitions=8).rdd.getNumPartitions() == 8
-    cores = spark.sparkContext.defaultParallelism
-    assert spread(small).rdd.getNumPartitions() == min(cores, 16)
+def test_topic_table_is_dealt_over_partitions_only_on_request(spark, tiny_dir):
+    path = f"{tiny_dir}/wire_records.parquet"
+    assert read_topic_table(spark, path, 8).rdd.getNumPartitions() == 8
+    assert "Exchange" not in read_topic_table(spark, path)._jdf.queryExecution().toString()

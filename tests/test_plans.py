@@ -112,25 +112,21 @@ PARSING_QUERIES = (
 )
 
 
-def test_the_parse_runs_after_the_small_input_spread(spark, small_dir):
-    # A filter pushed below the spread would carry the parse into the scan's
-    # single task; every parse must sit above the round-robin exchange.
+def test_parsing_queries_read_the_topic_without_dealing_it_anew(spark, small_dir):
     for name in PARSING_QUERIES:
-        plan = _plan(getattr(tables, name)(spark, small_dir))
-        assert "RoundRobinPartitioning" in plan, name
-        assert plan.rindex("from_json") < plan.index("RoundRobinPartitioning"), name
+        assert "RoundRobinPartitioning" not in _plan(getattr(tables, name)(spark, small_dir)), name
 
 
-def test_verify_path_on_a_large_input_is_one_stage(spark, small_dir):
+def test_verify_path_is_one_stage_for_small_and_large_inputs(spark, small_dir):
     from stationflow.plans import jobs
     from stationflow.session import new_folder
     from stationflow.sources.topic import read_topic_table
 
-    # Twenty files: more splits than the spread threshold, as any large input has.
     folder = new_folder(spark, "many-files") + "/wire_records.parquet"
     spark.read.parquet(f"{small_dir}/wire_records.parquet").repartition(20).write.parquet(folder)
     verified = jobs.verified_payloads(read_topic_table(spark, folder))
     plan = _plan(verified)
     assert "Exchange" not in plan
+    assert "Exchange" not in _plan(tables.verify_readings(spark, small_dir))
     assert _optimized(verified).count("from_json(") == 1
     assert verified.count() == tables.verify_readings(spark, small_dir).count()
