@@ -7,6 +7,9 @@ writes each result to the shared folder and reads it back for the next.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +18,42 @@ from stationflow.llm.queries import table
 from stationflow.llm.storage import saved
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_KNOWN = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def _with_any_columns(stage: Stage) -> Stage:
+    """Put columns that stages don't know out of their way, whatever their names, and back."""
+
+    @wraps(stage)
+    def apart(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        others = [name for name in docs.columns if name not in _KNOWN]
+        if not others:
+            return stage(spark, docs, tables_dir)
+        known = [name for name in docs.columns if name in _KNOWN]
+        packed = docs.select(*known, F.struct(*(F.col(f"`{name}`") for name in others)).alias("_others"))
+        done = stage(spark, packed, tables_dir)
+        added = [name for name in done.columns if name not in packed.columns and name not in others]
+        back = [F.col(name) if name in known else F.col("_others")[name].alias(name) for name in docs.columns]
+        return done.select(*back, *added)
+
+    return apart
+
+
+@_with_any_columns
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: no text, or no letter in it."""
     known = language.fit_languages(docs)
     return docs.where(language.predict_language("text", known)["lang_pred"] != language.UNKNOWN)
 
 
+@_with_any_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near duplicates."""
     return simhash.drop_near_duplicates(docs)
 
 
+@_with_any_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of all texts; drop what is then empty.
 
@@ -41,12 +69,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return cut.select(*docs.columns)
 
 
+@_with_any_columns
 def decontaminate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     found = decontamination.find_items(docs, table(spark, tables_dir, "benchmark"))
     return found.where("found.n_hit = 0").drop("found")
 
 
+@_with_any_columns
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources reach their target weights.
 

@@ -218,7 +218,8 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Every byte of a passage that also starts elsewhere, in the same or another
     document, is removed wherever it occurs, so exact copies vanish entirely if they
-    are long enough. Null and short texts lose nothing. Other columns stay.
+    are long enough. Null and short texts lose nothing. Other columns stay; names
+    that begin with an underscore are reserved.
     """
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     key = {"text_hash": F.xxhash64(data), "text_bytes": F.octet_length(data).cast("long")}
@@ -226,9 +227,9 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     runs = saved(_compared_runs(texts), "passage-runs")
     passages = saved(_repeated_passages(texts, runs), "passages")
     spans = runs.where("repeated").select("text_hash", "text_bytes", "start", "stop").union(passages)
-    spans = spans.groupBy(F.col("text_hash").alias("span_hash"), F.col("text_bytes").alias("span_bytes")).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    same = (key["text_hash"] == F.col("span_hash")) & (key["text_bytes"] == F.col("span_bytes"))
-    return docs.join(spans, same, "left").withColumn("cut", F.arrow_udf(_cut, _CUT)(data, F.coalesce("spans", F.array().cast("array<struct<start: long, stop: long>>")))).drop("span_hash", "span_bytes", "spans")
+    spans = spans.groupBy(F.col("text_hash").alias("_span_hash"), F.col("text_bytes").alias("_span_bytes")).agg(F.collect_set(F.struct("start", "stop")).alias("_spans"))
+    same = (key["text_hash"] == F.col("_span_hash")) & (key["text_bytes"] == F.col("_span_bytes"))
+    return docs.join(spans, same, "left").withColumn("cut", F.arrow_udf(_cut, _CUT)(data, F.coalesce("_spans", F.array().cast("array<struct<start: long, stop: long>>")))).drop("_span_hash", "_span_bytes", "_spans")
 
 
 def readable(data: Column) -> Column:

@@ -164,6 +164,6 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -
     light = saved(docs.select("doc_id", text_key.alias("text_key"), simhash("text", shingle).alias("fingerprint")), "simhash")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     kept = near_duplicates(light, distance).groupBy("component").agg(F.min(order).alias("kept")).select("kept.*")
-    kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (text_key == F.col("kept_key"))
+    kept = kept.select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (text_key == F.col("_kept_key"))
     return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
