@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm import decontamination, language, mixing, passages, simhash
+from stationflow.llm.batches import limit_batches
 from stationflow.llm.queries import table
 from stationflow.llm.storage import saved
 
@@ -27,6 +28,7 @@ def _with_any_columns(stage: Stage) -> Stage:
 
     @wraps(stage)
     def apart(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        limit_batches(spark)
         others = [name for name in docs.columns if name not in _KNOWN]
         if not others:
             return stage(spark, docs, tables_dir)
@@ -59,10 +61,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     A character of which a part is cut goes as a whole.
     """
-    cut = passages.cut_repeated_passages(docs).where("cut.n_removed = 0 or octet_length(cut.kept) > 0")
+    cut = passages.cut_repeated_passages(docs, as_text=True).where("cut.n_removed = 0 or cut.kept != ''")
     changed = F.col("cut.n_removed") > 0
-    text = F.when(changed, passages.readable(F.col("cut.kept"))).otherwise(F.col("text"))
-    cut = cut.withColumn("text", text)
+    cut = cut.withColumn("text", F.when(changed, F.col("cut.kept")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.llm.batches import slices
@@ -190,10 +190,7 @@ def _repeated_passages(texts: DataFrame, runs: DataFrame) -> DataFrame:
     return named.withColumn("copies", copies).where("copies > 1").select(*key, "start", (F.col("start") + 1).alias("stop"))
 
 
-_CUT = "struct<kept: binary, n_removed: long, n_spans: long>"
-
-
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut(texts: pa.Array, spans: pa.Array, as_text: bool) -> pa.Array:
     """Cut the passages that start in the given spans out of each text."""
     starts, stops = (spans.values.field(name).to_numpy() for name in ("start", "stop"))
     offsets = spans.offsets.to_numpy()
@@ -206,15 +203,19 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         # what lies between the removed stretches, before the first and after the last
         left = np.r_[0, end[apart], end[-1:]].tolist()
         right = np.r_[start[:1], start[apart + 1], len(text)].tolist()
-        kept.append(b"".join(text[i:j] for i, j in zip(left, right)))
-        removed.append(len(text) - len(kept[-1]))
+        rest = b"".join(text[i:j] for i, j in zip(left, right))
+        kept.append(rest.decode("utf-8", "ignore") if as_text else rest)
+        removed.append(len(text) - len(rest))
         stretches.append(len(right) - 1)
-    columns = [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(stretches, pa.int64())]
+    columns = [pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(removed, pa.int64()), pa.array(stretches, pa.int64())]
     return pa.StructArray.from_arrays(columns, ["kept", "n_removed", "n_spans"])
 
 
-def cut_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Add ``cut`` to ``docs``: what is left of ``text`` in UTF-8, bytes removed, and stretches removed.
+def cut_repeated_passages(docs: DataFrame, as_text: bool = False) -> DataFrame:
+    """Add ``cut`` to ``docs``: ``kept``, what is left of ``text``, and ``n_removed`` bytes in ``n_spans`` stretches.
+
+    ``kept`` has the bytes in UTF-8 or, with ``as_text``, a text without characters of
+    which only a part is left.
 
     Every byte of a passage that also starts elsewhere, in the same or another
     document, is removed wherever it occurs, so exact copies vanish entirely if they
@@ -229,14 +230,11 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     spans = runs.where("repeated").select("text_hash", "text_bytes", "start", "stop").union(passages)
     spans = spans.groupBy(F.col("text_hash").alias("_span_hash"), F.col("text_bytes").alias("_span_bytes")).agg(F.collect_set(F.struct("start", "stop")).alias("_spans"))
     same = (key["text_hash"] == F.col("_span_hash")) & (key["text_bytes"] == F.col("_span_bytes"))
-    return docs.join(spans, same, "left").withColumn("cut", F.arrow_udf(_cut, _CUT)(data, F.coalesce("_spans", F.array().cast("array<struct<start: long, stop: long>>")))).drop("_span_hash", "_span_bytes", "_spans")
-
-
-def readable(data: Column) -> Column:
-    """UTF-8 bytes as text, without characters of which only a part is left."""
+    none = F.array().cast("array<struct<start: long, stop: long>>")
 
-    @F.arrow_udf("string")
-    def decode(pieces: pa.Array) -> pa.Array:
-        return pa.array((None if p is None else p.decode("utf-8", "ignore") for p in (piece.as_py() for piece in pieces)), pa.string())
+    @F.arrow_udf(f"struct<kept: {'string' if as_text else 'binary'}, n_removed: long, n_spans: long>")
+    def cut(whole: pa.Array, found: pa.Array) -> pa.Array:
+        return _cut(whole, found, as_text)
 
-    return decode(data)
+    joined = docs.join(spans, same, "left").withColumn("cut", cut(data, F.coalesce("_spans", none)))
+    return joined.drop("_span_hash", "_span_bytes", "_spans")

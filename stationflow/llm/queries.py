@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm import decontamination, language, licenses, mixing, passages, simhash, toxicity, warc
+from stationflow.llm.batches import limit_batches
 from stationflow.llm.storage import saved
 from stationflow.session import new_folder
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Table ``name`` of a folder of tables."""
+    """Table ``name`` of a folder of tables; the session then passes its texts in small batches."""
+    limit_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
