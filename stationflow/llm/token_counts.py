@@ -107,7 +107,7 @@ class CountTree:
 
 def _encoder(vocabulary: bytes) -> Callable[[list[str]], list[int]]:
     encoding = load_encoding(vocabulary)
-    return lambda texts: [len(tokens) for tokens in encoding.encode_ordinary_batch(texts, num_threads=1)]
+    return lambda texts: [len(encoding.encode_ordinary(text)) for text in texts]
 
 
 def add_token_trees(docs: DataFrame, vocabulary: bytes) -> DataFrame:
