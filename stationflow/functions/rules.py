@@ -7,6 +7,7 @@ function). A null input makes a test false, never null, so the tests can be
 counted, negated into rejection flags and combined without surprises.
 """
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -38,8 +39,9 @@ def known_channel(names: Iterable[str] = CHANNELS, col: str | Column = "channel"
 
 
 def measured(col: str | Column = "value") -> Column:
-    """The reading carries a value. NaN and sentinel values such as -9999 count."""
-    return _column(col).isNotNull()
+    """The reading carries a value. NaN and sentinel values such as -9999 count;
+    infinite ones, which only text like ``"Infinity"`` gives, don't."""
+    return _column(col).isNotNull() & ~_column(col).isin(math.inf, -math.inf)
 
 
 def passes_verification(

@@ -17,6 +17,11 @@ INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:
 OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
+def utc_day(instant: Column | str) -> Column:
+    """The UTC date of a TIMESTAMP, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+
+
 def parse_instant(text: Column | str) -> Column:
     """Turn datetime text into a TIMESTAMP, or null when it is not a strict ISO instant."""
     col = F.col(text) if isinstance(text, str) else text

@@ -26,7 +26,7 @@ from stationflow.functions.rules import (
     passes_verification,
     status_ok,
 )
-from stationflow.functions.timestamps import parse_instant
+from stationflow.functions.timestamps import parse_instant, utc_day
 from stationflow.operators.normalize import (
     expand_envelope,
     normalize_readings,
@@ -160,6 +160,41 @@ def verification_funnel(
     )
 
 
+def station_daily_summary(
+    records: DataFrame, names: Iterable[str] = CHANNELS, status: int = STATUS_OK
+) -> DataFrame:
+    """Per station and UTC day of the record: what came in and what failed.
+
+    ``messages`` counts all records, ``candidates`` the elements of their first
+    samples' channels, ``verified`` those that pass every test; the other columns
+    count the candidates that fail each test alone. Records without a station id,
+    unusable ones included, are one group. Counts are made within each message, so
+    one aggregate of numbers follows one parse.
+    """
+    names = list(names)
+    parsed = expand_envelope(
+        parse_envelope(payload_text(records.select("timestamp", "value")), VERIFY_ENVELOPE)
+    )
+    channels = F.try_element_at(F.col("data"), F.lit(1))["channels"]
+    tests = {
+        "verified": lambda c: passes_verification(names, status, c["name"], c["value"], c["status"], c["valid"]),
+        "not_valid": lambda c: ~flagged_valid(c["valid"]),
+        "bad_status": lambda c: ~status_ok(status, c["status"]),
+        "unknown_channel": lambda c: ~known_channel(names, c["name"]),
+        "no_value": lambda c: ~measured(c["value"]),
+    }
+    per_message = parsed.select(
+        "stationId",
+        utc_day("timestamp").alias("day"),
+        _count(channels).alias("candidates"),
+        *[_count(F.filter(channels, test)).alias(name) for name, test in tests.items()],
+    )
+    return per_message.groupBy("stationId", "day").agg(
+        F.count(F.lit(1)).alias("messages"),
+        *[F.sum(name).cast("bigint").alias(name) for name in ("candidates", *tests)],
+    )
+
+
 def ignored_samples(records: DataFrame) -> DataFrame:
     """One row per sample at position 2 or later (1-based) of every record.
 

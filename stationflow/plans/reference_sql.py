@@ -317,3 +317,43 @@ WITH firsts AS (
 )
 SELECT stationId, datetime, ch.name AS channel, ch.value AS value FROM candidates
 WHERE ch.valid AND ch.status = {STATUS_OK} AND ch.value IS NOT NULL AND ch.name IN {ALLOWED_NAMES}"""
+
+STATION_DAILY_SUMMARY_SQL = "WITH " + WIRE_OBJECTS + _reading_steps(("rid", '"timestamp"')) + """
+, totals AS (
+  SELECT stationId, CAST(make_timestamp(epoch_us("timestamp")) AS DATE) AS day, count(*) AS messages
+  FROM messages GROUP BY ALL
+), tested AS (
+  SELECT stationId, CAST(make_timestamp(epoch_us("timestamp")) AS DATE) AS day, count(*) AS candidates,
+         count(*) FILTER (WHERE pass_valid AND pass_status AND pass_channel AND has_value) AS verified,
+         count(*) FILTER (WHERE NOT pass_valid) AS not_valid,
+         count(*) FILTER (WHERE NOT pass_status) AS bad_status,
+         count(*) FILTER (WHERE NOT pass_channel) AS unknown_channel,
+         count(*) FILTER (WHERE NOT has_value) AS no_value
+  FROM checked GROUP BY ALL
+)
+SELECT t.stationId, t.day, messages, coalesce(candidates, 0), coalesce(verified, 0), coalesce(not_valid, 0),
+       coalesce(bad_status, 0), coalesce(unknown_channel, 0), coalesce(no_value, 0)
+FROM totals t LEFT JOIN tested c ON t.stationId IS NOT DISTINCT FROM c.stationId AND t.day = c.day"""
+
+_CHANNEL_COLUMNS = ", ".join(f"max(value) FILTER (WHERE channel = '{name}') AS \"{name}\"" for name in CHANNELS)
+OBSERVATION_TABLE_SQL = "WITH " + WIRE_OBJECTS + _reading_steps(('"timestamp"',)) + f"""
+, timed AS (
+  SELECT stationId, {_instant('datetime')} AS instant, channel, value, "timestamp" FROM verified
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY stationId, instant, channel ORDER BY "timestamp" DESC, value DESC) AS rank
+  FROM timed WHERE stationId IS NOT NULL AND instant IS NOT NULL
+)
+SELECT stationId, instant AS datetime, {_CHANNEL_COLUMNS} FROM ranked WHERE rank = 1 GROUP BY stationId, instant"""
+
+ARCHIVE_BY_DAY_SQL = """
+WITH records AS (
+  SELECT json_extract_string(line, '$.value') AS txt FROM archive_lines
+), objects AS (
+  SELECT *, coalesce(CASE WHEN json_valid(txt) THEN json_type(txt) = 'OBJECT' END, false) AS is_object
+  FROM records
+), docs AS (
+  SELECT CAST(NULL AS INTEGER) AS "partition", CAST(NULL AS BIGINT) AS "offset", txt, is_object,
+         CASE WHEN is_object THEN CAST(txt AS JSON) END AS j
+  FROM objects
+)""" + _reading_steps(("txt",)) + f"SELECT CAST({_instant('datetime')} AS DATE) AS day, txt AS value FROM samples"

@@ -19,15 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationflow.functions import rules
-from stationflow.functions.timestamps import parse_instant
-from stationflow.operators import audit
+from stationflow.functions.timestamps import parse_instant, utc_day
+from stationflow.operators import audit, observations
 from stationflow.operators import normalize as norm
 from stationflow.operators.quality import count_verified as count_rows
 from stationflow.operators.quality import verified_envelope_readings
 from stationflow.operators.quality import verify_readings as verify_rule
 from stationflow.plans import jobs
-from stationflow.schema import ENVELOPE, VERIFIED, VERIFY_ENVELOPE
+from stationflow.schema import ENVELOPE, PAYLOAD, VERIFIED, VERIFY_ENVELOPE
 from stationflow.session import new_folder
+from stationflow.sinks.files import write_by_day
 from stationflow.sinks.topic import FolderTopic
 from stationflow.sources.files import read_archive
 from stationflow.sources.topic import read_topic_table, stream_topic_table
@@ -258,6 +259,31 @@ def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.late_messages(wire_records(spark, tables_dir))
 
 
+def station_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and UTC day: messages, candidates, verified readings and failed tests."""
+    return audit.station_daily_summary(wire_records(spark, tables_dir))
+
+
+# --- tables by time of measurement ------------------------------------------------
+
+
+def observation_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per station and measuring time, one column per channel; written by day."""
+    out = new_folder(spark, "observation_table")
+    table = observations.observation_table(wire_records(spark, tables_dir))
+    write_by_day(table.withColumn("day", utc_day("datetime")), out)
+    return spark.read.schema(table.schema).parquet(out).drop("day")
+
+
+def archive_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw archive stored anew by day of measurement, for replays of single days."""
+    out = new_folder(spark, "archive_by_day")
+    lines = spark.read.parquet(table_path(tables_dir, "archive_lines"))
+    payloads = lines.select(F.from_json("line", PAYLOAD)["value"].alias("value"))
+    write_by_day(observations.payload_days(payloads), out)
+    return spark.read.schema("value string, day date").parquet(out).select("day", "value")
+
+
 # --- streams -------------------------------------------------------------------
 
 

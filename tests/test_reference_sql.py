@@ -35,6 +35,10 @@ CASES = {
     "station_inventory": ref.STATION_INVENTORY_SQL,
     "stale_channels": ref.STALE_CHANNELS_SQL,
     "channel_status_codes": ref.CHANNEL_STATUS_CODES_SQL,
+    "station_daily_summary": ref.STATION_DAILY_SUMMARY_SQL,
+    "observation_table": ref.OBSERVATION_TABLE_SQL,
+    "archive_by_day": ref.ARCHIVE_BY_DAY_SQL,
+    "drop_quality_flags": ref.VERIFIED_READINGS_SQL,
     "verify_envelopes": ref.ENVELOPE_VERIFIED_SQL,
     "reverify_topic": ref.VERIFIED_READINGS_SQL,
     "publish_verified_batch": ref.ENVELOPE_VERIFIED_SQL,
