@@ -103,3 +103,23 @@ def test_verify_and_quarantine_writes_all_three_outputs(tiny_dir):
     assert published == len(duckdb_rows(ref.VERIFIED_READINGS_SQL, tiny_dir))
     assert pq.read_table(os.path.join(work, "rejected")).num_rows == len(duckdb_rows(ref.REJECTED_READINGS_SQL, tiny_dir))
     assert pq.read_table(os.path.join(work, "malformed")).num_rows == len(duckdb_rows(ref.MALFORMED_MESSAGES_SQL, tiny_dir))
+
+
+def test_quarantine_stream_stops_at_its_limit_with_both_outputs_whole(tiny_dir):
+    import pyarrow.parquet as pq
+
+    from stationflow.plans import reference_sql as ref
+    from tests.conftest import duckdb_rows
+
+    work = tempfile.mkdtemp(prefix="stationflow-cli-")
+    done = _run(
+        "quarantine-stream",
+        "--source-table", os.path.join(tiny_dir, "wire_records.parquet"),
+        "--rejected", os.path.join(work, "rejected"),
+        "--malformed", os.path.join(work, "malformed"),
+        "--checkpoint", os.path.join(work, "checkpoint"),
+        "--seconds", "20",
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert pq.read_table(os.path.join(work, "rejected")).num_rows == len(duckdb_rows(ref.REJECTED_READINGS_SQL, tiny_dir))
+    assert pq.read_table(os.path.join(work, "malformed")).num_rows == len(duckdb_rows(ref.MALFORMED_MESSAGES_SQL, tiny_dir))
