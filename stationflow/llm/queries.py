@@ -88,5 +88,5 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of all documents that state a known licence."""
+    """Notices and texts of known licences in all documents, by the line where they start."""
     return licenses.license_lines(table(spark, tables_dir, "documents"))

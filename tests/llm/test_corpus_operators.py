@@ -144,6 +144,19 @@ def test_licence_of_each_line(spark):
     assert [(r["doc_id"], r["line"], r["license"]) for r in licenses.license_lines(docs).collect()] == [(1, 2, "MIT")]
 
 
+def test_licences_in_any_place_and_wording(spark):
+    texts = {
+        "Licensed under the MIT License.": [(1, "MIT")],
+        "Read me.\n\nAll of this is licensed under the Apache\nLicense, Version 2.0, but the fonts are\navailable under the ISC licence.": [(3, "Apache-2.0"), (5, "ISC")],
+        licenses.NOTICES["MIT"][-1].replace(", to ", ",\n# to ") + ", and to permit persons": [(1, "MIT")],
+        "(c) A. Writer\n" + licenses.NOTICES["BSD-3-Clause"][-1].replace("the copyright holder", "A. Writer"): [(2, "BSD-3-Clause")],
+        "x = 1\n" + licenses.NOTICES["GPL-2.0-or-later"][0].replace("GNU", "GNU\n *"): [(2, "GPL-2.0-or-later")],
+        "The licence of this house and of its version 2.0 are under review": [],
+    }
+    found = licenses.license_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [sorted((r["line"], r["license"]) for r in found if r["doc_id"] == n) for n in range(len(texts))] == list(texts.values())
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     lexicon = np.empty(0, np.uint64)
     texts = [" ".join(f"w{n}" for n in range(start, start + 60)) for start in (0, 30, 500)]
