@@ -19,6 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.llm.storage import saved, small
+
 MIN_SHARE = 0.0005
 MAX_SHARE = 0.1
 LEVELS = 12
@@ -35,31 +37,42 @@ def text_terms(text: str | None) -> list[int]:
 
 
 def frequency_band(docs: DataFrame, min_share: float = MIN_SHARE, max_share: float = MAX_SHARE) -> np.ndarray:
-    """Sorted hashes of the words that between ``min_share`` and ``max_share`` of all documents hold.
+    """Sorted hashes of the words that between ``min_share`` and ``max_share`` of all distinct texts hold.
 
-    Document frequencies cover every document. At most ``1 / min_share`` times the
-    words of an average document can qualify, however large the corpus is.
+    Frequencies cover every document, but all copies of a text together count as one:
+    else the words of a text with many copies would seem common and leave the band. At
+    most ``1 / min_share`` times the words of an average text can qualify, however large
+    the corpus is.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[int] = Counter()
         for batch in batches:
-            for text in batch.column(0):
-                found.update(text_terms(text.as_py()))
+            for text, copies in zip(batch.column(0), batch.column(1).to_pylist()):
+                terms = text_terms(text.as_py())
+                if copies is None:
+                    found.update(terms)
+                else:
+                    for term in terms:
+                        found[term] += 1 / copies
                 if len(found) > _FLUSH_TERMS:
                     yield _counts(found)
                     found.clear()
         yield _counts(found)
 
-    total = docs.count()
-    counts = docs.select("text").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
-    band = counts.where(F.col("docs").between(min_share * total, max_share * total)).select("term").toPandas()
+    texts = docs.select("text", F.xxhash64("text").alias("digest"))
+    repeated = saved(texts.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1"), "repeated-texts")
+    total = docs.count() - (repeated.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
+    texts = texts.join(small(repeated, 1_000_000), "digest", "left").select("text", "copies")
+    # the shares of a text's copies add up to one but for rounding
+    counts = texts.mapInArrow(count, "term long, texts double").groupBy("term").agg(F.round(F.sum("texts")).alias("texts"))
+    band = saved(counts.where(F.col("texts").between(min_share * total, max_share * total)).select("term"), "frequency-band").toPandas()
     return np.sort(band["term"].to_numpy(np.int64).view(np.uint64))
 
 
 def _counts(found: Counter[int]) -> pa.RecordBatch:
     terms = np.fromiter(found.keys(), np.uint64, len(found)).view(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(terms), pa.array(np.fromiter(found.values(), np.int64, len(found)))], ["term", "docs"])
+    return pa.RecordBatch.from_arrays([pa.array(terms), pa.array(np.fromiter(found.values(), np.float64, len(found)))], ["term", "texts"])
 
 
 def fingerprint_text(text: str | None, lexicon: np.ndarray) -> str:

@@ -166,6 +166,15 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert same == 1 and edited > other
 
 
+def test_copies_do_not_push_words_out_of_the_band(spark):
+    texts = [f"own{n} shared{n // 4} everywhere" for n in range(40)]
+    plain = spark.createDataFrame([(text,) for text in texts], "text string")
+    copied = spark.createDataFrame([(text,) for text in texts + texts[:1] * 30 + texts[5:7]], "text string")
+    expected = sorted(fingerprints.text_terms(" ".join(f"shared{n}" for n in range(10))))
+    for docs in (plain, copied):
+        assert fingerprints.frequency_band(docs, 0.05, 0.1).tolist() == expected
+
+
 def test_token_trees_agree_with_counting_anew():
     encode = lambda texts: [sum(len(piece) for piece in text.split(" ")) + text.count(" ") * 2 for text in texts]
     random.seed(5)
