@@ -44,9 +44,9 @@ def _with_any_columns(stage: Stage) -> Stage:
 
 @_with_any_columns
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: no text, or no letter in it."""
+    """Drop documents without a recognisable language: no text, no letter in it, or no n-grams of any language."""
     known = language.fit_languages(docs)
-    return docs.where(language.predict_language("text", known)["lang_pred"] != language.UNKNOWN)
+    return docs.where(language.in_known_language("text", known))
 
 
 @_with_any_columns

@@ -23,6 +23,8 @@ SAMPLE_DOCS = 20_000
 # An n-gram belongs to a language's profile from this share of its n-grams on, which
 # bounds a profile to 100,000 of them.
 MIN_SHARE = 1e-5
+# Texts with fewer n-grams are too short to say that they are in no known language.
+MIN_GRAMS = 50
 SLOT_BITS = 20
 _PIECE = 1 << 20
 _FACTORS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
@@ -70,8 +72,8 @@ class LanguageFilter:
         filled = [((self.tables[at // 64] >> np.uint64(at % 64)) & np.uint64(1)).mean() for at in range(len(languages))]
         self.by_chance = np.array(filled) ** len(_FACTORS)
 
-    def predict(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Index of each text's language and its share of all languages' corrected hits."""
+    def _hits(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's n-grams found in each language's profile, and all its n-grams."""
         hits, total = np.zeros((len(self.languages), len(texts))), np.zeros(len(texts))
         for grams, owner, _ in _pieces(texts):
             total += np.bincount(owner, minlength=len(texts))
@@ -81,6 +83,17 @@ class LanguageFilter:
                 for at in range(64 * number, min(64 * number + 64, len(self.languages))):
                     has = (within >> np.uint64(at % 64)) & np.uint64(1)
                     hits[at] += np.bincount(owner[has > 0], minlength=len(texts))
+        return hits, total
+
+    def foreign(self, texts: list[str | None]) -> np.ndarray:
+        """Which texts are long enough to judge and have no more hits of any language than chance gives."""
+        hits, total = self._hits(texts)
+        expected = total * self.by_chance[:, None]
+        return (total >= MIN_GRAMS) & (hits <= expected + 3 * np.sqrt(expected) + 1).all(0)
+
+    def predict(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Index of each text's language and its share of all languages' corrected hits."""
+        hits, total = self._hits(texts)
         chance = self.by_chance[:, None]
         true = np.clip((hits - total * chance) / np.maximum(1 - chance, 1e-9), 0, None)
         best = true.argmax(0)
@@ -138,3 +151,17 @@ def predict_language(text: str | Column, known: LanguageFilter | None) -> Column
         F.when(lettered, found["lang_pred"]).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(lettered, found["score"]).otherwise(0.0).alias("score"),
     )
+
+
+def in_known_language(text: str | Column, known: LanguageFilter | None) -> Column:
+    """Whether a text has a letter and, if it is long enough to judge, n-grams of a known language."""
+    if known is None:
+        return F.lit(False)
+    shared = F.col(text) if isinstance(text, str) else text
+
+    @F.arrow_udf("boolean")
+    def foreign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array(np.concatenate([known.foreign(part.to_pylist()) for part in slices(texts)]))
+
+    return F.coalesce(shared.rlike(r"\p{L}"), F.lit(False)) & ~foreign(shared)

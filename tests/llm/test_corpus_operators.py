@@ -78,6 +78,13 @@ def test_pipeline_stages_take_odd_rows_and_any_columns(spark, docs):
     assert kept.count() > 0
 
 
+def test_language_stage_drops_texts_in_no_known_language(spark):
+    texts = [_text(seed, 80) for seed in range(20)] + ["Добро пожаловать в наш город, где всегда светит солнце и поют птицы. " * 3, "Привет", "123", None]
+    docs = spark.createDataFrame([(n, text, "en" if n < 20 else None) for n, text in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [*range(20), 21]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     found = dict(map(tuple, components.connected_components(edges).collect()))
