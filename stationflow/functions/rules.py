@@ -44,6 +44,16 @@ def measured(col: str | Column = "value") -> Column:
     return _column(col).isNotNull() & ~_column(col).isin(math.inf, -math.inf)
 
 
+def finite_values(data: Column) -> Column:
+    """The samples of an envelope with infinite channel values made null."""
+
+    def channel(entry: Column) -> Column:
+        value = entry["value"]
+        return entry.withField("value", F.when(~value.isin(math.inf, -math.inf), value))
+
+    return F.transform(data, lambda sample: sample.withField("channels", F.transform(sample["channels"], channel)))
+
+
 def passes_verification(
     names: Iterable[str] = CHANNELS,
     status: int = STATUS_OK,

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from stationflow.functions.json import encode_json as encode_columns
 from stationflow.functions.json import parse_object
+from stationflow.functions.rules import finite_values
 from stationflow.functions.timestamps import parse_instant
 from stationflow.schema import ENVELOPE, VERIFY_ENVELOPE
 
@@ -50,9 +51,14 @@ def parse_envelope(
     unknown keys are ignored. A wrongly typed field alone becomes null (a quoted
     number other than ``"NaN"``, ``1.0`` for an integer, an id beyond 32 bits, a
     quoted boolean); the rest of the message is kept. A non-string ``datetime``
-    is kept as its JSON text.
+    is kept as its JSON text. An infinite value, which only text like ``"Infinity"``
+    gives, becomes null; with the narrower schema of verification ``channel_fields``
+    does that, for the one sample that is used.
     """
-    return df.withColumn("envelope", parse_object(payload, schema))
+    parsed = df.withColumn("envelope", parse_object(payload, schema))
+    if schema != ENVELOPE:
+        return parsed
+    return parsed.withColumn("envelope", F.col("envelope").withField("data", finite_values(F.col("envelope.data"))))
 
 
 def expand_envelope(df: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.timestamps import parse_instant
 from stationflow.operators import audit
-from stationflow.operators.normalize import normalize_readings
+from stationflow.operators.normalize import envelope_readings, normalize_readings, parse_envelope
 from stationflow.plans import tables
+from stationflow.session import new_folder
+from stationflow.sources.files import read_json_documents, read_json_lines
 from stationflow.streaming.control import run_bounded
 
 GOOD = '{"stationId": 7, "data": [{"datetime": "2024-03-01T00:00:00Z", "channels": [{"name": "WS", "value": %s, "status": 1, "valid": true}]}]}'
@@ -18,7 +20,14 @@ def _readings(spark, payload):
     return normalize_readings(spark.createDataFrame([(payload,)], "value string")).collect()
 
 
-@pytest.mark.parametrize("payload", [GOOD % 1 + " garbage", (GOOD % 1) * 2, (GOOD % 1).replace('"', "'"), f"[{GOOD % 1}]"])
+ONE = GOOD % 1
+NOT_ONE_OBJECT = [
+    ONE + " garbage", ONE * 2, ONE.replace('"', "'"), f"[{ONE}]", ONE + ',"x":1', ONE + "}} garbage", '{"a":1},"m":' + ONE,
+    f"{ONE},{ONE}", ONE + '],"end":true}', "null", "",
+]
+
+
+@pytest.mark.parametrize("payload", NOT_ONE_OBJECT)
 def test_only_one_json_object_is_a_message(spark, payload):
     assert len(_readings(spark, GOOD % 1)) == 1
     assert _readings(spark, payload) == []
@@ -26,9 +35,22 @@ def test_only_one_json_object_is_a_message(spark, payload):
     assert spark.range(1).select(parsed).first()[0] is False
 
 
+def test_files_hold_one_json_value_per_line_or_document(spark):
+    texts = [ONE, f" [{ONE},{ONE}]", f"[{ONE}],{ONE}", f"{ONE}],[{ONE}", "[]", "ping", *NOT_ONE_OBJECT]
+    folder = new_folder(spark, "texts")
+    expected = 1 + 2 + 1  # the array of one among the payloads counts here
+    spark.createDataFrame([(text,) for text in texts], "value string").coalesce(1).write.text(f"{folder}/lines")
+    assert len(envelope_readings(read_json_lines(spark, f"{folder}/lines")).collect()) == expected
+    for n, text in enumerate(texts):
+        spark.createDataFrame([(text.replace(",", ",\n"),)], "value string").coalesce(1).write.text(f"{folder}/document={n}")
+    assert len(envelope_readings(read_json_documents(spark, f"{folder}/document=*")).collect()) == expected
+
+
 @pytest.mark.parametrize("value", ['"Infinity"', '"-INF"', '"-Infinity"'])
 def test_infinite_values_are_null(spark, value):
     assert _readings(spark, GOOD % value)[0]["value"] is None
+    payload = spark.createDataFrame([(GOOD % value,)], "value string")
+    assert parse_envelope(payload).first().envelope.data[0].channels[0].value is None
 
 
 def test_a_time_with_a_line_break_is_null(spark):
