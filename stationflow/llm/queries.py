@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import decontamination, language, licenses, mixing, passages, simhash, toxicity, warc
+from stationflow.llm import decontamination, language, licenses, mixing, neighbours, passages, simhash, toxicity, warc
 from stationflow.llm.batches import limit_batches
 from stationflow.llm.storage import saved
 from stationflow.session import new_folder
@@ -90,3 +90,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Notices and texts of known licences in all documents, by the line where they start."""
     return licenses.license_lines(table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    vectors = table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return neighbours.nearest_vectors(vectors, vectors.where("id % 20 = 0"))
