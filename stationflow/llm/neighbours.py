@@ -130,7 +130,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     candidates = saved(vector_blocks(vectors, CANDIDATE_ROWS), "vector-blocks")
     asked = saved(vector_blocks(queries.groupBy("id").agg(F.min("vector").alias("vector")), QUERY_ROWS), "query-blocks")
     asked = asked.select(F.xxhash64("ids", "vectors").alias("block"), "size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    tiles = candidates.withColumnRenamed("size", "length").crossJoin(asked).where("size = length")
+    # Lengths are compared in the tasks: as a join key, one length would hold all blocks.
+    tiles = candidates.withColumnRenamed("size", "length").crossJoin(asked)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heaps: dict[int, tuple[np.ndarray, list[list]]] = {}
@@ -143,6 +144,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
 
         for batch in batches:
             for row in batch.to_pylist():
+                if row["size"] != row["length"]:
+                    continue
                 ids, query_ids = (np.frombuffer(row[name], "<i8") for name in ("ids", "query_ids"))
                 if row["block"] not in heaps:
                     if len(heaps) == _OPEN_BLOCKS:
