@@ -56,13 +56,22 @@ def parse_objects(text: Column | str, schema: StructType) -> Column:
     )
 
 
+def parse_any_object(text: Column | str) -> Column:
+    """The text as a VARIANT if it is exactly one well-formed JSON object, else null."""
+    col = _column(text)
+    wrapped = F.try_parse_json(F.concat(F.lit('{"m":['), col, F.lit(f'],"{_LAST_KEY}":true}}')))
+
+    def only(value: Column) -> Column:
+        whole = F.try_variant_get(value, f"$.{_LAST_KEY}", "boolean") & F.try_variant_get(value, "$.m[1]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(value, "$.m[0]", "variant"))
+
+    return F.transform(F.array(F.when(col.rlike(r"^\s*\{"), wrapped)), only)[0]
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text is exactly one well-formed JSON object.
 
     A parsed ``{}`` can look like unparseable text (both give only nulls), so audits
     ask this question, but only of the rows where it matters.
     """
-    col = _column(text)
-    wrapped = F.try_parse_json(F.concat(F.lit('{"m":['), col, F.lit(f'],"{_LAST_KEY}":true}}')))
-    whole = F.try_variant_get(wrapped, f"$.{_LAST_KEY}", "boolean") & F.try_variant_get(wrapped, "$.m[1]", "variant").isNull()
-    return F.coalesce(whole, F.lit(False)) & col.rlike(r"^\s*\{")
+    return parse_any_object(text).isNotNull()

@@ -12,7 +12,7 @@ number other than "NaN", 1.0 for an integer, an integer beyond 32 bits, a quoted
 boolean); a non-string ``datetime`` or ``name`` is kept as its JSON text.
 """
 
-from stationflow.schema import CHANNELS, SENTINEL_VALUE, STATUS_OK
+from stationflow.schema import CHANNEL, CHANNELS, ENVELOPE, SAMPLE, SENTINEL_VALUE, STATUS_OK
 
 # The allow-list as an SQL list literal.
 ALLOWED_NAMES = "(" + ", ".join(f"'{name}'" for name in CHANNELS) + ")"
@@ -357,3 +357,113 @@ WITH records AS (
          CASE WHEN is_object THEN CAST(txt AS JSON) END AS j
   FROM objects
 )""" + _reading_steps(("txt",)) + f"SELECT CAST({_instant('datetime')} AS DATE) AS day, txt AS value FROM samples"
+
+# Envelopes from JSON text that is an object or an array of objects, one per
+# line (``source_sql`` yields one ``txt`` per line or per document).
+def _document_objects(source_sql: str) -> str:
+    return f"""
+texts AS ({source_sql}
+), kinds AS (
+  SELECT txt, CASE WHEN json_valid(txt) THEN json_type(txt) END AS kind FROM texts
+), elements AS (
+  SELECT unnest(CAST(CASE WHEN kind = 'ARRAY' THEN txt END AS JSON[])) AS e FROM kinds
+), docs AS (
+  SELECT CAST(NULL AS INTEGER) AS "partition", CAST(NULL AS BIGINT) AS "offset",
+         true AS is_object, CAST(txt AS JSON) AS j
+  FROM kinds WHERE kind = 'OBJECT'
+  UNION ALL
+  SELECT NULL, NULL, true, e FROM elements WHERE json_type(e) = 'OBJECT'
+)"""
+
+
+LANDED_OBJECTS = _document_objects("SELECT line AS txt FROM landed_lines")
+DUMP_OBJECTS = _document_objects("SELECT body AS txt FROM station_dumps")
+ARCHIVE_OBJECTS = """
+lines AS (
+  SELECT CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT'
+              AND json_type(line, '$.value') = 'VARCHAR' THEN json_extract_string(line, '$.value') END AS txt
+  FROM archive_lines
+), objects AS (
+  SELECT *, coalesce(CASE WHEN json_valid(txt) THEN json_type(txt) = 'OBJECT' END, false) AS is_object
+  FROM lines
+), docs AS (
+  SELECT CAST(NULL AS INTEGER) AS "partition", CAST(NULL AS BIGINT) AS "offset", is_object,
+         CASE WHEN is_object THEN CAST(txt AS JSON) END AS j
+  FROM objects
+)"""
+
+_HISTORY_SOURCES = {
+    "topic": WIRE_OBJECTS, "archive": ARCHIVE_OBJECTS, "landed": LANDED_OBJECTS, "dumps": DUMP_OBJECTS,
+}
+READING_HISTORY_SQL = "WITH " + ", ".join(
+    f"{name} AS (WITH {objects}{READING_STEPS} SELECT * FROM verified)" for name, objects in _HISTORY_SOURCES.items()
+) + f", envelope_rows AS ({ENVELOPE_VERIFIED_SQL}), every AS (" + " UNION ALL ".join(
+    f"SELECT *, '{name}' AS source FROM {'envelope_rows' if name == 'envelopes' else name}" for name in (*_HISTORY_SOURCES, "envelopes")
+) + ") SELECT stationId, datetime, channel, value + 0 AS value, " + ", ".join(
+    f"bool_or(source = '{name}') AS in_{name}" for name in (*_HISTORY_SOURCES, "envelopes")
+) + " FROM every GROUP BY stationId, datetime, channel, value + 0"
+
+# Values by station, time and channel, without null places and (``measured``) without NaN and -9999.
+_VALUES = f"""WITH wide AS ({OBSERVATION_TABLE_SQL}), vals AS (
+  UNPIVOT wide ON {", ".join(f'"{name}"' for name in CHANNELS)} INTO NAME channel VALUE value
+), measured AS (
+  SELECT * FROM vals WHERE NOT isnan(value) AND value <> {SENTINEL_VALUE}
+)"""
+
+FROZEN_SENSORS_SQL = _VALUES + """, marked AS (
+  SELECT *, CASE WHEN value = lag(value) OVER series THEN 0 ELSE 1 END AS changed FROM vals
+  WINDOW series AS (PARTITION BY stationId, channel ORDER BY datetime)
+), numbered AS (
+  SELECT *, sum(changed) OVER (PARTITION BY stationId, channel ORDER BY datetime ROWS UNBOUNDED PRECEDING) AS run FROM marked
+), runs AS (
+  SELECT stationId, channel, min(value) AS value, count(*) AS n, min(datetime) AS first_at, max(datetime) AS last_at
+  FROM numbered GROUP BY stationId, channel, run
+)
+SELECT stationId, channel, value, n, first_at, last_at FROM runs
+QUALIFY row_number() OVER (PARTITION BY stationId, channel ORDER BY n DESC, first_at) = 1"""
+
+RAIN_ONSETS_SQL = _VALUES + """, rain AS (
+  SELECT *, lag(value) OVER (PARTITION BY stationId ORDER BY datetime) AS before FROM measured WHERE channel = 'Rain'
+), onsets AS (
+  SELECT * FROM rain WHERE value > 0 AND before <= 0
+)
+SELECT o.stationId, o.datetime, o.value, t.value, t.datetime, h.value, h.datetime FROM onsets o
+ASOF LEFT JOIN (SELECT * FROM measured WHERE channel = 'TD') t ON o.stationId = t.stationId AND o.datetime > t.datetime
+ASOF LEFT JOIN (SELECT * FROM measured WHERE channel = 'RH') h ON o.stationId = h.stationId AND o.datetime > h.datetime"""
+
+HOURLY_SERIES_SQL = _VALUES + """, held AS (
+  SELECT *, least(datetime + INTERVAL 1 HOUR, coalesce(lead(datetime) OVER (
+    PARTITION BY stationId, channel ORDER BY datetime), TIMESTAMP '9999-01-01')) AS until
+  FROM measured WHERE channel NOT IN ('WD', 'WDmax', 'Time')
+), cells AS (
+  SELECT *, date_trunc('hour', datetime) AS hour FROM held
+  UNION ALL SELECT *, date_trunc('hour', datetime) + INTERVAL 1 HOUR FROM held
+), parts AS (
+  SELECT *, epoch_us(least(until, hour + INTERVAL 1 HOUR)) - epoch_us(greatest(datetime, hour)) AS us FROM cells
+)
+SELECT stationId, channel, hour, sum(value * us) / sum(us), sum(us) / 1e6 FROM parts WHERE us > 0 GROUP BY ALL"""
+
+_LOST_UNLESS = {
+    "integer": "json_type(value) IN ('BIGINT', 'UBIGINT') AND TRY_CAST(value AS HUGEINT) BETWEEN -2147483648 AND 2147483647",
+    "double": "json_type(value) IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') OR CAST(value AS VARCHAR) = '\"NaN\"'",
+    "boolean": "json_type(value) = 'BOOLEAN'",
+    "array": "json_type(value) = 'ARRAY'",
+    "string": "true",
+}
+_LEVELS = {"envelope": ENVELOPE, "sample": SAMPLE, "channel": CHANNEL}
+SCHEMA_DRIFT_SQL = "WITH " + WIRE_OBJECTS + """, envelope AS (
+  SELECT j AS o FROM docs WHERE is_object
+), sample AS (
+  SELECT * FROM (SELECT unnest(CAST(CASE WHEN json_type(o, '$.data') = 'ARRAY' THEN json_extract(o, '$.data') END AS JSON[])) AS o FROM envelope)
+  WHERE json_type(o) = 'OBJECT'
+), channel AS (
+  SELECT * FROM (SELECT unnest(CAST(CASE WHEN json_type(o, '$.channels') = 'ARRAY' THEN json_extract(o, '$.channels') END AS JSON[])) AS o FROM sample)
+  WHERE json_type(o) = 'OBJECT'
+), fields AS (""" + " UNION ALL ".join(
+    f"SELECT '{level}' AS level, e.key AS field, e.value AS value FROM (SELECT unnest(map_entries(CAST(o AS MAP(VARCHAR, JSON)))) AS e FROM {level})"
+    for level in _LEVELS
+) + "), judged AS (SELECT *, coalesce(json_type(value), 'NULL') = 'NULL' AS none, CASE level || ' ' || field " + " ".join(
+    f"WHEN '{level} {field.name}' THEN {_LOST_UNLESS[field.dataType.typeName()]}" for level, schema in _LEVELS.items() for field in schema
+) + """ END AS kept FROM fields)
+SELECT level, field, level || ' ' || field IN (KNOWN) AS known, count(*), count(*) FILTER (none), count(*) FILTER (NOT none AND NOT coalesce(kept, false))
+FROM judged GROUP BY ALL""".replace("KNOWN", ", ".join(f"'{level} {field.name}'" for level, schema in _LEVELS.items() for field in schema))

@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 
 from stationflow.functions import rules
 from stationflow.functions.timestamps import parse_instant, utc_day
-from stationflow.operators import audit, observations
+from stationflow.operators import audit, drift, observations, series
 from stationflow.operators import normalize as norm
+from stationflow.operators.history import merge_histories
 from stationflow.operators.quality import count_verified as count_rows
 from stationflow.operators.quality import verified_envelope_readings
 from stationflow.operators.quality import verify_readings as verify_rule
@@ -30,7 +31,7 @@ from stationflow.schema import ENVELOPE, PAYLOAD, VERIFIED, VERIFY_ENVELOPE
 from stationflow.session import new_folder
 from stationflow.sinks.files import write_by_day
 from stationflow.sinks.topic import FolderTopic
-from stationflow.sources.files import read_archive
+from stationflow.sources.files import parse_texts, read_archive
 from stationflow.sources.topic import read_topic_table, stream_topic_table
 from stationflow.streaming.control import DEFAULT_RUN_SECONDS, run_bounded
 
@@ -259,6 +260,11 @@ def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.late_messages(wire_records(spark, tables_dir))
 
 
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per JSON key in the payloads, how often it occurs and how often its value is lost."""
+    return drift.schema_drift(wire_records(spark, tables_dir))
+
+
 def station_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and UTC day: messages, candidates, verified readings and failed tests."""
     return audit.station_daily_summary(wire_records(spark, tables_dir))
@@ -275,6 +281,43 @@ def observation_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(out).drop("day")
 
 
+def frozen_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and channel, the longest run of equal values: sensors stuck on one value
+    still send good flags."""
+    return series.longest_runs(series.observed_values(wire_records(spark, tables_dir)))
+
+
+def rain_onsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When rain sets in at each station, with the last temperature and humidity before it."""
+    return series.rain_onsets(wire_records(spark, tables_dir))
+
+
+def hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time-weighted hourly means per station and channel, so that stations can be compared."""
+    return series.hourly_series(series.observed_values(wire_records(spark, tables_dir)))
+
+
+def reading_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verified readings of every raw source without repeats, with the sources that hold
+    each; written to a new folder and read back."""
+
+    def texts(table: str, column: str) -> DataFrame:
+        lines = spark.read.parquet(table_path(tables_dir, table)).select(F.col(column).alias("value"))
+        return verified_envelope_readings(parse_texts(lines, VERIFY_ENVELOPE))
+
+    archived = spark.read.parquet(table_path(tables_dir, "archive_lines")).select(F.from_json("line", PAYLOAD)["value"].alias("value"))
+    history = merge_histories({
+        "topic": _verified(spark, tables_dir),
+        "archive": jobs.verified_payloads(archived),
+        "landed": texts("landed_lines", "line"),
+        "dumps": texts("station_dumps", "body"),
+        "envelopes": verify_envelopes(spark, tables_dir),
+    })
+    out = new_folder(spark, "reading_history")
+    history.write.parquet(out)
+    return spark.read.schema(history.schema).parquet(out)
+
+
 def archive_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw archive stored anew by day of measurement, for replays of single days."""
     out = new_folder(spark, "archive_by_day")

@@ -37,6 +37,11 @@ CASES = {
     "channel_status_codes": ref.CHANNEL_STATUS_CODES_SQL,
     "station_daily_summary": ref.STATION_DAILY_SUMMARY_SQL,
     "observation_table": ref.OBSERVATION_TABLE_SQL,
+    "frozen_sensors": ref.FROZEN_SENSORS_SQL,
+    "rain_onsets": ref.RAIN_ONSETS_SQL,
+    "hourly_series": ref.HOURLY_SERIES_SQL,
+    "reading_history": ref.READING_HISTORY_SQL,
+    "schema_drift": ref.SCHEMA_DRIFT_SQL,
     "archive_by_day": ref.ARCHIVE_BY_DAY_SQL,
     "drop_quality_flags": ref.VERIFIED_READINGS_SQL,
     "verify_envelopes": ref.ENVELOPE_VERIFIED_SQL,
