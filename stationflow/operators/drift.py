@@ -27,36 +27,27 @@ def _keeps(kind: T.DataType, value: Column) -> Column:
     return F.lit(True)
 
 
-def _objects(values: Column) -> Column:
-    """The members of the objects among some JSON values, as maps."""
-    return F.filter(F.transform(values, lambda v: F.try_variant_get(v, "$", "map<string,variant>")), lambda m: m.isNotNull())
-
-
-def _judged(members: Column, level: str, schema: T.StructType) -> Column:
-    """The keys of one object, each with whether it is known, null or lost."""
-
-    def judge(entry: Column) -> Column:
-        kept = F.lit(False)
-        for field in schema:
-            kept = F.when(entry["key"] == field.name, _keeps(field.dataType, entry["value"])).otherwise(kept)
-        none = F.is_variant_null(entry["value"])
-        return F.struct(
-            F.lit(level).alias("level"), entry["key"].alias("field"), entry["key"].isin(schema.names).alias("known"),
-            none.alias("none"), (~none & ~F.coalesce(kept, F.lit(False))).alias("lost"),
-        )
+def _judged(level: str, schema: T.StructType) -> Column:
+    """What became of one key and value; null if there is none."""
+    key, value, kept = F.col("_key"), F.col("_value"), F.lit(False)
+    for field in schema:
+        kept = F.when(key == field.name, _keeps(field.dataType, value)).otherwise(kept)
+    none = F.is_variant_null(value)
+    fate = F.struct(
+        F.lit(level).alias("level"), key.alias("field"), key.isin(schema.names).alias("known"),
+        none.alias("none"), (~none & ~F.coalesce(kept, F.lit(False))).alias("lost"),
+    )
+    return F.when(key.isNotNull(), fate)
 
-    return F.transform(F.map_entries(members), judge)
 
+def _opened(rows: DataFrame, column: str, done: list[str]) -> DataFrame:
+    """One row per member of a JSON object or list, as ``_key`` (null in lists) and ``_value``.
 
-def _walk(members: Column, levels: list[tuple[str, T.StructType]]) -> Column:
-    """The judged keys of an object and of all objects in its list of the next level."""
-    (level, schema), *deeper = levels
-    found = _judged(members, level, schema)
-    for field in schema:
-        if deeper and isinstance(field.dataType, T.ArrayType):
-            elements = F.coalesce(F.try_variant_get(members[field.name], "$", "array<variant>"), F.array().cast("array<variant>"))
-            found = F.concat(found, F.flatten(F.transform(_objects(elements), lambda inner: _walk(inner, deeper))))
-    return found
+    Rows without any stay. What is ``done`` stays on the first row only, so it counts once.
+    """
+    members = rows.sparkSession.tvf.variant_explode_outer(F.col(column).outer()).toDF("_at", "_key", "_value")
+    first = F.coalesce("_at", F.lit(0)) == 0
+    return rows.lateralJoin(members).select(*[F.when(first, F.col(name)).alias(name) for name in done], "_key", "_value")
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
@@ -70,11 +61,16 @@ def schema_drift(records: DataFrame) -> DataFrame:
     Payloads count only as one JSON object, in which no object has a key twice. Each is
     parsed once, with Spark's type for JSON of any shape.
     """
-    payload = F.array(parse_any_object("value"))
-    # All in one expression: between operators Spark would copy each value with all key names.
-    found = F.flatten(F.transform(_objects(payload), lambda members: _walk(members, list(LEVELS.items()))))
-    members = payload_text(records.select("value")).select(F.explode_outer(found).alias("m")).select("m.*")
-    counts = members.groupBy("level", "field", "known").agg(
+    rows = payload_text(records.select("value")).select(parse_any_object("value").alias("_object"))
+    done: list[str] = []
+    for level, schema in LEVELS.items():
+        rows = _opened(rows, "_object", done)
+        inner = [field.name for field in schema if isinstance(field.dataType, T.ArrayType)]
+        rows = rows.select(*done, _judged(level, schema).alias(level), F.when(F.col("_key").isin(*inner), F.col("_value")).alias("_list"))
+        done.append(level)
+        if inner:
+            rows = _opened(rows, "_list", done).select(*done, F.when(F.col("_key").isNull(), F.col("_value")).alias("_object"))
+    members = rows.select(F.explode(F.array_compact(F.array(*done))).alias("m")).select("m.*")
+    return members.groupBy("level", "field", "known").agg(
         F.count("*").alias("n_present"), F.count_if("none").alias("n_null"), F.count_if("lost").alias("n_lost")
     )
-    return counts.where("level is not null")
