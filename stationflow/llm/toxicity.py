@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,6 @@ SAMPLE_DOCS = 40_000
 MIN_DOCS = 5
 MIN_COVER = 0.01
 MIN_PURITY = 0.8
-MAX_CANDIDATES = 100_000
 LEXICONS = 64
 # How far the label model believes a given label against the votes.
 LABEL_TRUST = 0.9
@@ -46,8 +46,47 @@ _PIECE = 1 << 20
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 
-def _word_heads(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Text index, first 8 bytes and length of each word, for some megabytes of text at a time."""
+# First byte in UTF-8 of characters that part words, with the second bytes for which that
+# holds: symbols up to U+00BF, U+2000 to U+2BFF, CJK punctuation, and its wide forms.
+_PARTING = {0xC2: (0x80, 0xBF), 0xE2: (0x80, 0xAF), 0xE3: (0x80, 0x80), 0xEF: (0xBC, 0xBC)}
+_MAY_PART = np.isin(np.arange(256), list(_PARTING))
+_WIDE = 0xE0
+
+
+def _part_words(data: np.ndarray) -> None:
+    """Put spaces for non-ASCII punctuation and spaces."""
+    at = np.flatnonzero(_MAY_PART[data])
+    for first, (low, high) in _PARTING.items():
+        found = at[(data[at] == first) & (data[at + 1] >= low) & (data[at + 1] <= high)]
+        if first == 0xEF:  # among the wide forms are digits and letters
+            found = found[np.isin(data[found + 2], [*range(0x81, 0x90), *range(0x9A, 0xA1)])]
+        for step in range(2 + (first >= _WIDE)):
+            data[found + step] = 32
+
+
+def _inner_parts(data: np.ndarray, first: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word number, start and length of the parts inside words that are too long for one.
+
+    Parts have 8 bytes, begin every 4 bytes and end with the word. In scripts with three
+    bytes a character, which often have no spaces between words, they are two characters
+    and begin at each.
+    """
+    words = np.flatnonzero((length > 8) | ((length > 6) & (data[first] >= _WIDE)))
+    counts = length[words] - 6
+    word = np.repeat(words, counts)
+    step = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts) + 1
+    at = first[word] + step
+    size = np.where(data[at] >= _WIDE, 6, 8)
+    last = step + size == length[word]
+    fits = (step + size <= length[word]) & ((data[at] >= _WIDE) | ((size == 8) & (last | (step % 4 == 0))))
+    return word[fits], at[fits], size[fits]
+
+
+def _word_heads(texts: list[str | None], inner: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Text index, first 8 bytes and length of each word, for some megabytes of text at a time.
+
+    With ``inner``, the parts inside long words follow as words of their own.
+    """
     start = 0
     while start < len(texts):
         parts, size, end = [], 0, start
@@ -55,17 +94,24 @@ def _word_heads(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarra
             parts.append((texts[end] or "").encode("utf-8", "replace").translate(_PLAIN))
             size += len(parts[-1])
             end += 1
-        data = np.frombuffer(b" ".join(parts) + b" " * 9, np.uint8)
+        data = np.frombuffer(bytearray(b" ".join(parts) + b" " * 9), np.uint8)
+        _part_words(data)
         edges = np.flatnonzero(np.diff(np.r_[False, data != 32, False]))
         first, length = edges[::2], edges[1::2] - edges[::2]
         owner = np.repeat(np.arange(start, end), [len(part) + 1 for part in parts])[first]
+        if inner:
+            word, at, size = _inner_parts(data, first, length)
+            owner, first, length = np.r_[owner, owner[word]], np.r_[first, at], np.r_[length, size]
         head = np.ascontiguousarray(data[first[:, None] + np.arange(8)]).view("<u8").ravel()
         yield owner, _head(head, np.minimum(length, 8)), length
         start = end
 
 
 def text_signatures(texts: list[str | None]) -> np.ndarray:
-    """The least hash of any three consecutive words, which near copies mostly share."""
+    """The least hash of any three consecutive words, which near copies mostly share.
+
+    A text of fewer words has the hash of the whole text.
+    """
     least = np.full(len(texts), np.iinfo(np.uint64).max, np.uint64)
     for owner, head, _ in _word_heads(texts):
         mixed = (head ^ (head >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
@@ -73,16 +119,18 @@ def text_signatures(texts: list[str | None]) -> np.ndarray:
         three = (three ^ (three >> np.uint64(32))) * np.uint64(0x27D4EB2F165667C5)
         within = owner[:-2] == owner[2:]
         np.minimum.at(least, owner[:-2][within], three[within])
+    for at in np.flatnonzero(least == np.iinfo(np.uint64).max):
+        least[at] = xxhash.xxh3_64_intdigest((texts[at] or "").encode("utf-8", "replace"))
     return least.view(np.int64)
 
 
 def document_terms(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Distinct ``(text index, term, stem)`` of some megabytes of text at a time.
 
-    Terms are the first 4 to 8 bytes of each word, and whole words of up to 8; a
-    stem is the first 4 bytes.
+    Terms are the first 4 to 8 bytes of each word and of each part inside a long word,
+    and whole words of up to 8; a stem is the first 4 bytes.
     """
-    for owner, head, length in _word_heads(texts):
+    for owner, head, length in _word_heads(texts, inner=True):
         stem = _head(head, np.minimum(length, 4))
         texts_, terms, stems = [], [], []
         for size in _PREFIXES:
@@ -187,7 +235,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, sample_docs: int) -> Da
         return pa.array(np.concatenate([text_signatures(part.to_pylist()) for part in slices(texts)]))
 
     sample = sample.select("text", F.col("toxic").cast("int").alias("toxic"), signature("text").alias("signature"))
-    return saved(sample.dropDuplicates(["toxic", "signature"]), "toxicity-sample")
+    return saved(sample.groupBy("toxic", "signature").agg(F.min("text").alias("text")), "toxicity-sample")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
@@ -204,7 +252,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(stem[first].view(np.int64)), pa.array(count)], ["term", "stem", "found"])
 
     common = sample.where("toxic = 1").mapInArrow(toxic_terms, "term long, stem long, found long").groupBy("term").agg(F.first("stem").alias("stem"), F.sum("found").alias("toxic"))
-    common = common.where(F.col("toxic") >= MIN_DOCS).orderBy(F.desc("toxic"), "term").limit(MAX_CANDIDATES).toPandas()
+    # So few terms are in a hundredth of all toxic texts that the driver can take them all:
+    # at most a hundred times as many as an average one has.
+    common = common.where(F.col("toxic") >= max(MIN_DOCS, MIN_COVER * sample.where("toxic = 1").count())).toPandas()
     terms = common["term"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(terms)
     terms, stems, toxic = terms[order], common["stem"].to_numpy(np.int64).view(np.uint64)[order], common["toxic"].to_numpy()[order]
@@ -223,7 +273,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
     clean = np.zeros(len(terms))
     for at, found in sample.where("toxic = 0").mapInArrow(other_documents, "at long, found long").groupBy("at").agg(F.sum("found")).collect():
         clean[at] = found
-    pure = (toxic >= MIN_PURITY * (toxic + clean)) & (toxic >= MIN_COVER * sample.where("toxic = 1").count())
+    pure = toxic >= MIN_PURITY * (toxic + clean)
     terms, stems = terms[pure], stems[pure]
     if not len(terms):
         return ToxicityModel(terms, np.empty(0), -3.0)
