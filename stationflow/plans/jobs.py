@@ -32,6 +32,7 @@ from stationflow.sinks.files import write_json, write_json_stream, write_rows
 from stationflow.sinks.topic import FolderTopic, KafkaTopic, publish_batch, publish_stream, read_published
 from stationflow.sources.files import read_archive, read_json_documents, read_json_lines, stream_json_lines
 from stationflow.streaming.fanout import fan_out, parquet_batch_writer, topic_batch_writer
+from stationflow.streaming.silence import silences
 
 RECORD_COLUMNS = ["partition", "offset", "timestamp", "key", "value"]
 
@@ -58,6 +59,37 @@ def verify_stream(
     return publish_stream(encode_json(verified_payloads(source)), sink, checkpoint, trigger)
 
 
+def publish_once(
+    source: DataFrame,
+    sink: KafkaTopic | FolderTopic,
+    checkpoint: str,
+    trigger: dict | None = None,
+    within: str = "1 hour",
+) -> StreamingQuery:
+    """Like ``verify_stream``, but a payload that is delivered again counts once.
+
+    Payloads are told apart by a digest of their bytes. The stream remembers each for at
+    least ``within`` of event time after its first delivery and then forgets it, so what
+    is remembered stays bounded; the checkpoint keeps it across restarts. ``source`` must
+    come in order of ``timestamp``, give or take ``within``: later records are dropped.
+    """
+    digests = source.select("timestamp", "value", F.unhex(F.sha2("value", 256)).alias("digest")).where("value is not null")
+    first = digests.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(["digest"])
+    return verify_stream(first, sink, checkpoint, trigger)
+
+
+def watch_silences(source: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append alarms for silent stations, and their end, to a folder as Parquet.
+
+    The file sink's commit log and the checkpoint keep an alarm from being lost or
+    repeated across restarts.
+    """
+    writer = silences(source).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start(folder)
+
+
 def archive_stream(
     source: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

@@ -101,6 +101,7 @@ def _reading_steps(carry: tuple[str, ...] = ()) -> str:
 
 
 READING_STEPS = _reading_steps()
+TIMED_READING_STEPS = _reading_steps(('"timestamp"',))
 
 _WIRE = "WITH " + WIRE_OBJECTS + READING_STEPS
 # Wire statements that need each record's identity carry its row id.
@@ -404,13 +405,13 @@ READING_HISTORY_SQL = "WITH " + ", ".join(
 ) + " FROM every GROUP BY stationId, datetime, channel, value + 0"
 
 # Values by station, time and channel, without null places and (``measured``) without NaN and -9999.
-_VALUES = f"""WITH wide AS ({OBSERVATION_TABLE_SQL}), vals AS (
+OBSERVED_VALUES = f"""WITH wide AS ({OBSERVATION_TABLE_SQL}), vals AS (
   UNPIVOT wide ON {", ".join(f'"{name}"' for name in CHANNELS)} INTO NAME channel VALUE value
 ), measured AS (
   SELECT * FROM vals WHERE NOT isnan(value) AND value <> {SENTINEL_VALUE}
 )"""
 
-FROZEN_SENSORS_SQL = _VALUES + """, marked AS (
+FROZEN_SENSORS_SQL = OBSERVED_VALUES + """, marked AS (
   SELECT *, CASE WHEN value = lag(value) OVER series THEN 0 ELSE 1 END AS changed FROM vals
   WINDOW series AS (PARTITION BY stationId, channel ORDER BY datetime)
 ), numbered AS (
@@ -422,7 +423,7 @@ FROZEN_SENSORS_SQL = _VALUES + """, marked AS (
 SELECT stationId, channel, value, n, first_at, last_at FROM runs
 QUALIFY row_number() OVER (PARTITION BY stationId, channel ORDER BY n DESC, first_at) = 1"""
 
-RAIN_ONSETS_SQL = _VALUES + """, rain AS (
+RAIN_ONSETS_SQL = OBSERVED_VALUES + """, rain AS (
   SELECT *, lag(value) OVER (PARTITION BY stationId ORDER BY datetime) AS before FROM measured WHERE channel = 'Rain'
 ), onsets AS (
   SELECT * FROM rain WHERE value > 0 AND before <= 0
@@ -431,7 +432,7 @@ SELECT o.stationId, o.datetime, o.value, t.value, t.datetime, h.value, h.datetim
 ASOF LEFT JOIN (SELECT * FROM measured WHERE channel = 'TD') t ON o.stationId = t.stationId AND o.datetime > t.datetime
 ASOF LEFT JOIN (SELECT * FROM measured WHERE channel = 'RH') h ON o.stationId = h.stationId AND o.datetime > h.datetime"""
 
-HOURLY_SERIES_SQL = _VALUES + """, held AS (
+HOURLY_SERIES_SQL = OBSERVED_VALUES + """, held AS (
   SELECT *, least(datetime + INTERVAL 1 HOUR, coalesce(lead(datetime) OVER (
     PARTITION BY stationId, channel ORDER BY datetime), TIMESTAMP '9999-01-01')) AS until
   FROM measured WHERE channel NOT IN ('WD', 'WDmax', 'Time')
