@@ -88,6 +88,20 @@ def main(argv: list[str] | None = None) -> int:
     bounded.add_argument("--checkpoint", required=True)
     bounded.add_argument("--seconds", type=float, default=DEFAULT_RUN_SECONDS)
 
+    once = sub.add_parser("publish-once", help="verify stream that publishes a payload delivered again only once")
+    _source_args(once)
+    once.add_argument("--sink-topic")
+    once.add_argument("--sink-folder")
+    once.add_argument("--checkpoint", required=True)
+    once.add_argument("--within", default="1 hour", help="how long after a payload its repeats are recognised")
+    once.add_argument("--seconds", type=float, default=DEFAULT_RUN_SECONDS)
+
+    silence = sub.add_parser("watch-silences", help="alarms for stations that fall silent, and their end")
+    _source_args(silence)
+    silence.add_argument("--alarms", required=True, help="folder the alarms are appended to")
+    silence.add_argument("--checkpoint", required=True)
+    silence.add_argument("--seconds", type=float, default=DEFAULT_RUN_SECONDS)
+
     archive = sub.add_parser("archive-stream", help="store every raw payload as JSON lines")
     _source_args(archive)
     archive.add_argument("--path", required=True)
@@ -141,7 +155,7 @@ def main(argv: list[str] | None = None) -> int:
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(f"stationflow-{args.command}", master=args.master, conf=conf)
 
-    if args.command in ("verify-stream", "run-bounded-verify", "verify-and-quarantine"):
+    if args.command in ("verify-stream", "run-bounded-verify", "publish-once", "verify-and-quarantine"):
         if args.sink_folder:
             sink = FolderTopic(args.sink_folder)
         elif args.servers and args.sink_topic:
@@ -152,9 +166,14 @@ def main(argv: list[str] | None = None) -> int:
             query = jobs.verify_and_quarantine_stream(
                 _stream_source(spark, args), sink, args.rejected, args.malformed, args.checkpoint
             )
+        elif args.command == "publish-once":
+            query = jobs.publish_once(_stream_source(spark, args), sink, args.checkpoint, within=args.within)
         else:
             query = jobs.verify_stream(_stream_source(spark, args), sink, args.checkpoint)
         run_bounded(query, seconds=args.seconds, session=spark)
+    elif args.command == "watch-silences":
+        query = jobs.watch_silences(_stream_source(spark, args), args.alarms, args.checkpoint)
+        run_bounded(query, seconds=args.seconds, session=spark)
     elif args.command == "archive-stream":
         query = jobs.archive_stream(_stream_source(spark, args), args.path, args.checkpoint)
         run_bounded(query, seconds=args.seconds, session=spark)
