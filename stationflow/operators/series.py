@@ -14,11 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stationflow.functions.timestamps import parse_instant, utc_day
-from stationflow.operators.normalize import normalize_readings, payload_text
+from stationflow.operators.normalize import (
+    channel_fields,
+    expand_envelope,
+    explode_channels,
+    normalize_readings,
+    parse_envelope,
+    payload_text,
+    sample_fields,
+)
 from stationflow.operators.observations import observation_table
 from stationflow.operators.quality import verify_readings
 from stationflow.operators.rows import keep_rows
-from stationflow.schema import CHANNELS, SENTINEL_VALUE
+from stationflow.schema import CHANNELS, SENTINEL_VALUE, VERIFY_ENVELOPE
 
 # Directions and clock times: numbers without a plain mean.
 CIRCULAR_CHANNELS = ("WD", "WDmax", "Time")
@@ -35,6 +43,48 @@ def observed_values(records: DataFrame, names: Iterable[str] = CHANNELS) -> Data
     return keep_rows(latest, lambda row: row["stationId"].isNotNull() & row["datetime"].isNotNull())
 
 
+def recovered_values(records: DataFrame, names: Iterable[str] = CHANNELS) -> DataFrame:
+    """Verified values that only the later samples of messages hold: stationId, datetime, channel, value.
+
+    Verification uses the first sample of each message. A later one may be the only
+    source of a value, for example when a station catches up after an outage. Of several,
+    that of the latest record counts, then the greatest. First and later samples are
+    compared in one aggregate, so each message is parsed once.
+    """
+    parsed = expand_envelope(parse_envelope(payload_text(records.select("timestamp", "value")), VERIFY_ENVELOPE).drop("value"))
+    samples = parsed.select("timestamp", "stationId", F.posexplode_outer("data").alias("place", "sample")).where("place >= 0")
+    readings = verify_readings(channel_fields(explode_channels(sample_fields(samples))), names)
+    placed = readings.select(
+        "stationId", parse_instant(F.col("datetime")).alias("datetime"), "channel", "place", F.struct("timestamp", "value").alias("reading")
+    )
+    found = placed.groupBy("stationId", "datetime", "channel").agg(
+        F.min("place").alias("place"), F.max("reading")["value"].alias("value")
+    )
+    kept = keep_rows(found, lambda row: (row["place"] > 0) & row["stationId"].isNotNull() & row["datetime"].isNotNull())
+    return kept.drop("place")
+
+
+def daily_weather(records: DataFrame) -> DataFrame:
+    """Per station and UTC day with any reading: temperatures, rain, humidity and the strongest gust.
+
+    Each column is null if the day has no measurement for it; of equal gusts the earliest counts.
+    """
+    table = observation_table(records)
+    rows = table.select("stationId", "datetime", utc_day("datetime").alias("day"), *[
+        real_measurement(name).alias(name) for name in ("TDmin", "TDmax", "Rain", "RH", "WSmax", "WDmax")
+    ])
+    gust = F.struct(F.col("WSmax").alias("speed"), F.col("datetime").alias("at"), F.col("WDmax").alias("direction"))
+    strength = F.when(F.col("WSmax").isNotNull(), F.struct("WSmax", -F.unix_micros("datetime")))
+    days = rows.groupBy("stationId", "day").agg(
+        F.min("TDmin").alias("min_temperature"), F.max("TDmax").alias("max_temperature"), F.sum("Rain").alias("rain"),
+        F.avg("RH").alias("mean_humidity"), F.max_by(gust, strength).alias("gust"),
+    )
+    return days.select(
+        "stationId", "day", "min_temperature", "max_temperature", "rain", "mean_humidity",
+        F.col("gust.speed").alias("max_gust"), F.col("gust.at").alias("gust_at"), F.col("gust.direction").alias("gust_direction"),
+    )
+
+
 def real_measurement(value: Column | str) -> Column:
     """The value, or null where a station sends NaN or -9999 for want of a measurement."""
     value = F.col(value) if isinstance(value, str) else value

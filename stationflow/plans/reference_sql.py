@@ -444,6 +444,35 @@ HOURLY_SERIES_SQL = OBSERVED_VALUES + """, held AS (
 )
 SELECT stationId, channel, hour, sum(value * us) / sum(us), sum(us) / 1e6 FROM parts WHERE us > 0 GROUP BY ALL"""
 
+DAILY_WEATHER_SQL = OBSERVED_VALUES + """, days AS (
+  SELECT DISTINCT stationId, CAST(datetime AS DATE) AS day FROM wide
+), summed AS (
+  SELECT stationId, CAST(datetime AS DATE) AS day, min(value) FILTER (channel = 'TDmin') AS low, max(value) FILTER (channel = 'TDmax') AS high,
+         sum(value) FILTER (channel = 'Rain') AS rain, avg(value) FILTER (channel = 'RH') AS humidity
+  FROM measured GROUP BY ALL
+), gusts AS (
+  SELECT g.*, d.value AS direction, CAST(g.datetime AS DATE) AS day FROM (SELECT * FROM measured WHERE channel = 'WSmax') g
+  LEFT JOIN (SELECT * FROM measured WHERE channel = 'WDmax') d USING (stationId, datetime)
+  QUALIFY row_number() OVER (PARTITION BY g.stationId, CAST(g.datetime AS DATE) ORDER BY g.value DESC, g.datetime) = 1
+)
+SELECT stationId, day, low, high, rain, humidity, value, datetime, direction
+FROM days LEFT JOIN summed USING (stationId, day) LEFT JOIN gusts USING (stationId, day)"""
+
+# The same steps as for first samples, over each later one.
+_LATER_SAMPLES = TIMED_READING_STEPS.replace(
+    """json_extract(data, '$[0]') END AS sample
+  FROM messages""",
+    """json_extract(data, '$[0]') END AS sample
+  FROM (SELECT * REPLACE (json_array(element) AS data) FROM (
+    SELECT *, unnest(CAST(data AS JSON[])[2:]) AS element FROM messages))""",
+)
+RECOVERED_SAMPLES_SQL = OBSERVED_VALUES + ", later AS (WITH " + WIRE_OBJECTS + _LATER_SAMPLES + f"""
+  SELECT stationId, {_instant('datetime')} AS datetime, channel, value, "timestamp" AS sent FROM verified
+)
+SELECT stationId, datetime, channel, value FROM later
+WHERE stationId IS NOT NULL AND datetime IS NOT NULL AND (stationId, datetime, channel) NOT IN (SELECT (stationId, datetime, channel) FROM vals)
+QUALIFY row_number() OVER (PARTITION BY stationId, datetime, channel ORDER BY sent DESC, value DESC) = 1"""
+
 _LOST_UNLESS = {
     "integer": "json_type(value) IN ('BIGINT', 'UBIGINT') AND TRY_CAST(value AS HUGEINT) BETWEEN -2147483648 AND 2147483647",
     "double": "json_type(value) IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') OR CAST(value AS VARCHAR) = '\"NaN\"'",

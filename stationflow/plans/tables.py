@@ -297,6 +297,20 @@ def hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.hourly_series(series.observed_values(wire_records(spark, tables_dir)))
 
 
+def daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily weather per station: temperatures, rain, humidity and the strongest gust."""
+    return series.daily_weather(wire_records(spark, tables_dir))
+
+
+def recover_later_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verified readings that only later samples hold, written to a folder apart from
+    verified output and read back."""
+    out = new_folder(spark, "recovered_samples")
+    recovered = series.recovered_values(wire_records(spark, tables_dir))
+    recovered.write.parquet(out)
+    return spark.read.schema(recovered.schema).parquet(out)
+
+
 def reading_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verified readings of every raw source without repeats, with the sources that hold
     each; written to a new folder and read back."""

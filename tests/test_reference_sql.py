@@ -37,6 +37,8 @@ CASES = {
     "channel_status_codes": ref.CHANNEL_STATUS_CODES_SQL,
     "station_daily_summary": ref.STATION_DAILY_SUMMARY_SQL,
     "observation_table": ref.OBSERVATION_TABLE_SQL,
+    "daily_weather": ref.DAILY_WEATHER_SQL,
+    "recover_later_samples": ref.RECOVERED_SAMPLES_SQL,
     "frozen_sensors": ref.FROZEN_SENSORS_SQL,
     "rain_onsets": ref.RAIN_ONSETS_SQL,
     "hourly_series": ref.HOURLY_SERIES_SQL,
