@@ -2,7 +2,7 @@
 
 A passage repeats if the ``LENGTH`` bytes from some position on also start at
 another position. Sorting all positions by their text, as a suffix array does, is
-out of reach for large corpora, so prefix doubling runs on a sample of positions
+out of reach for large corpora. Instead, hashes are compared at a sample of positions
 that equal passages are sure to share: of every ``LENGTH`` bytes, the place where the
 hash of the next ``CORE`` bytes is least. All passages with the same such place, the
 anchor, are kept together as one row, with names (hashes) of growing text around it:

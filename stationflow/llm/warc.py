@@ -197,17 +197,27 @@ def write_warc(
     return spark.read.parquet(f"{folder}/_manifest")
 
 
-def warc_members(stream) -> Iterator[bytes]:
-    """The decompressed members of a gzip stream, one record each."""
+def warc_members(stream, digest=None) -> Iterator[bytes]:
+    """The decompressed members of a gzip stream, one record each.
+
+    ``digest``, a hash object, is updated with all bytes read.
+    """
+
+    def more() -> bytes:
+        data = stream.read(_READ_BYTES)
+        if digest is not None:
+            digest.update(data)
+        return data
+
     inflate, parts = zlib.decompressobj(31), []
-    data = stream.read(_READ_BYTES)
+    data = more()
     while data:
         parts.append(inflate.decompress(data))
         data = inflate.unused_data
         if inflate.eof:
             yield b"".join(parts)
             inflate, parts = zlib.decompressobj(31), []
-        data = data or stream.read(_READ_BYTES)
+        data = data or more()
 
 
 def parse_record(record: bytes) -> tuple:
@@ -228,23 +238,29 @@ def parse_record(record: bytes) -> tuple:
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of an archive that ``write_warc`` made, each file read by one task."""
+    """The records of an archive that ``write_warc`` made, each file read by one task.
+
+    A file that isn't what the manifest says, for example one that was cut short, fails the job.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open(folder)
         for batch in batches:
-            for path in batch.column(0).to_pylist():
-                rows, size = [], 0
+            for path, records, sha1 in zip(*(column.to_pylist() for column in batch.columns)):
+                rows, size, found, digest = [], 0, 0, hashlib.sha1()
                 with store.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                    for member in warc_members(stream):
+                    for member in warc_members(stream, digest):
+                        found += 1
                         rows.append(parse_record(member))
                         size += len(member)
                         if size > 8 * _READ_BYTES:
                             yield _rows(rows, _RECORD_ARROW)
                             rows, size = [], 0
+                if (found, digest.hexdigest()) != (records, sha1):
+                    raise ValueError(f"{path} is damaged: {found} of {records} records were read")
                 yield _rows(rows, _RECORD_ARROW)
 
     manifest = spark.read.parquet(f"{folder}/_manifest")
     files = max(manifest.count(), 1)
-    dealt = manifest.repartition(min(files, 100_000), "path").select("path")
+    dealt = manifest.repartition(min(files, 100_000), "path").select("path", "records", "sha1")
     return dealt.mapInArrow(read, _RECORD)
