@@ -123,3 +123,14 @@ def test_quarantine_stream_stops_at_its_limit_with_both_outputs_whole(tiny_dir):
     assert done.returncode == 0, done.stderr[-2000:]
     assert pq.read_table(os.path.join(work, "rejected")).num_rows == len(duckdb_rows(ref.REJECTED_READINGS_SQL, tiny_dir))
     assert pq.read_table(os.path.join(work, "malformed")).num_rows == len(duckdb_rows(ref.MALFORMED_MESSAGES_SQL, tiny_dir))
+
+
+def test_streams_that_remember_run_from_the_command_line(tiny_dir):
+    work = tempfile.mkdtemp(prefix="stationflow-cli-")
+    source = ["--source-table", f"{tiny_dir}/wire_records.parquet", "--seconds", "40"]
+    out = {"publish-once": "--sink-folder", "watch-silences": "--alarms"}
+    for command, option in out.items():
+        folder = os.path.join(work, command)
+        done = _run(command, *source, option, folder, "--checkpoint", f"{folder}-checkpoint")
+        assert done.returncode == 0, done.stderr[-2000:]
+        assert any(name.startswith("part-") for name in os.listdir(folder))
