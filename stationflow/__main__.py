@@ -102,6 +102,12 @@ def main(argv: list[str] | None = None) -> int:
     silence.add_argument("--checkpoint", required=True)
     silence.add_argument("--seconds", type=float, default=DEFAULT_RUN_SECONDS)
 
+    observations = sub.add_parser("keep-observations", help="merge new messages into the observation table")
+    _source_args(observations)
+    observations.add_argument("--table", required=True, help="folder of the table, used by no other job")
+    observations.add_argument("--checkpoint", required=True)
+    observations.add_argument("--seconds", type=float, default=DEFAULT_RUN_SECONDS)
+
     archive = sub.add_parser("archive-stream", help="store every raw payload as JSON lines")
     _source_args(archive)
     archive.add_argument("--path", required=True)
@@ -174,6 +180,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "watch-silences":
         query = jobs.watch_silences(_stream_source(spark, args), args.alarms, args.checkpoint)
         run_bounded(query, seconds=args.seconds, session=spark)
+    elif args.command == "keep-observations":
+        query = jobs.keep_observations(_stream_source(spark, args), args.table, args.checkpoint)
+        run_bounded(query, seconds=args.seconds, session=spark)
     elif args.command == "archive-stream":
         query = jobs.archive_stream(_stream_source(spark, args), args.path, args.checkpoint)
         run_bounded(query, seconds=args.seconds, session=spark)

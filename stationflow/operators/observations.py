@@ -19,13 +19,9 @@ _SAMPLE_TIMES = StructType(
 )
 
 
-def observation_table(records: DataFrame, names: Iterable[str] = CHANNELS) -> DataFrame:
-    """One row per station and measuring time, with one column per channel name.
-
-    Of several verified readings for one place in the table, the one from the record
-    with the latest ``timestamp`` counts, then the greatest value (NaN above all), so
-    redeliveries change nothing and corrections win. Readings without a station id or
-    a strictly parsed time are left out.
+def latest_cells(records: DataFrame, names: Iterable[str] = CHANNELS) -> DataFrame:
+    """The observation table's rows with, for each channel, a struct of the value and the
+    ``timestamp`` of the record that it comes from.
 
     All channels are gathered in one aggregate that combines map-side; its groups hold
     one reading per channel, however often a station repeats itself.
@@ -39,11 +35,23 @@ def observation_table(records: DataFrame, names: Iterable[str] = CHANNELS) -> Da
         F.struct("timestamp", "value").alias("reading"),
     )
     latest = placed.groupBy("stationId", "datetime").agg(
-        *[F.max(F.when(F.col("channel") == name, F.col("reading")))["value"].alias(name) for name in names]
+        *[F.max(F.when(F.col("channel") == name, F.col("reading"))).alias(name) for name in names]
     )
     return keep_rows(latest, lambda row: row["stationId"].isNotNull() & row["datetime"].isNotNull())
 
 
+def observation_table(records: DataFrame, names: Iterable[str] = CHANNELS) -> DataFrame:
+    """One row per station and measuring time, with one column per channel name.
+
+    Of several verified readings for one place in the table, the one from the record
+    with the latest ``timestamp`` counts, then the greatest value (NaN above all), so
+    redeliveries change nothing and corrections win. Readings without a station id or
+    a strictly parsed time are left out.
+    """
+    names = list(names)
+    return latest_cells(records, names).select("stationId", "datetime", *[F.col(name)["value"].alias(name) for name in names])
+
+
 def payload_days(payloads: DataFrame) -> DataFrame:
     """Payload texts with the UTC ``day`` of the sample that verification uses.
 

@@ -29,6 +29,7 @@ from stationflow.operators.normalize import (
 from stationflow.operators.quality import verified_envelope_readings, verified_readings, verify_readings
 from stationflow.schema import VERIFIED, VERIFY_ENVELOPE
 from stationflow.sinks.files import write_json, write_json_stream, write_rows
+from stationflow.sinks.observations import merge_observations
 from stationflow.sinks.topic import FolderTopic, KafkaTopic, publish_batch, publish_stream, read_published
 from stationflow.sources.files import read_archive, read_json_documents, read_json_lines, stream_json_lines
 from stationflow.streaming.fanout import fan_out, parquet_batch_writer, topic_batch_writer
@@ -90,6 +91,22 @@ def watch_silences(source: DataFrame, folder: str, checkpoint: str, trigger: dic
     return writer.start(folder)
 
 
+def keep_observations(source: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Merge each micro-batch into the observation table in ``folder``.
+
+    The checkpoint keeps messages from being read again; a batch retried after a failure
+    changes nothing that it changed before.
+    """
+
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_observations(batch, folder)
+
+    writer = source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def archive_stream(
     source: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
