@@ -2,10 +2,11 @@
 
 Only terms within a band of inverse document frequency describe a document: very
 common ones say nothing, very rare ones are often misspelt. Each part of a
-fingerprint is a hash of the document's distinct terms in one random subset of that
-lexicon. A small change of the text leaves the parts equal whose subset it doesn't
-touch. The subsets of each level are half as large as those before, so that texts of
-any length have a level whose parts tell of single terms.
+fingerprint is a hash of the document's distinct terms, sorted, in one random subset of
+that lexicon. A change of the text leaves the parts equal whose subset it doesn't touch.
+The subsets overlap, and those of each level are half as large as those before, so that
+texts of any length have a level whose parts tell of a term or two each. A last part
+hashes all words, so that only texts of the same words have equal fingerprints.
 """
 
 from __future__ import annotations
@@ -23,9 +24,13 @@ from stationflow.llm.storage import saved, small
 
 MIN_SHARE = 0.0005
 MAX_SHARE = 0.1
-LEVELS = 12
-PER_LEVEL = 8
-_LEVEL_ENDS = np.array([(1 << 64) - (1 << (63 - level)) for level in range(LEVELS - 1)], np.uint64)
+LEVELS = 11
+PER_LEVEL = 16
+# A term's level is the number of ones that its draw starts with: subsets of level 1 hold a
+# quarter of the lexicon, those of level 2 an eighth, and so on; level 0 is in none.
+_LEVEL_OF = np.array([min(12 - (4095 - draw).bit_length(), LEVELS) for draw in range(4096)], np.uint8)
+# One odd number for each subset of a level.
+_DRAWS = np.random.default_rng(8).integers(0, 1 << 63, PER_LEVEL, np.uint64) * np.uint64(2) + np.uint64(1)
 _FLUSH_TERMS = 100_000
 # Byte by byte: A-Z in lower case, 0-9, a-z and all non-ASCII kept, others spaces.
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -76,22 +81,26 @@ def _counts(found: Counter[int]) -> pa.RecordBatch:
 
 
 def fingerprint_text(text: str | None, lexicon: np.ndarray) -> str:
-    """Four hexadecimal digits for each subset; zeros where the text has no term of it.
+    """Four hexadecimal digits for each subset, zeros where the text has no term of it, and 16 for all words.
 
-    A text without any term of the lexicon is described by all its words instead.
+    An empty lexicon stands for that of all words.
     """
-    terms = np.unique(np.array(text_terms(text), np.uint64))
+    terms = np.sort(np.array(text_terms(text), np.uint64))
+    words = xxhash.xxh3_64_digest(terms.tobytes())
     if len(lexicon):
-        known = terms[lexicon[np.minimum(np.searchsorted(lexicon, terms), len(lexicon) - 1)] == terms]
-        terms = known if len(known) else terms
-    drawn = (terms ^ (terms >> np.uint64(29))) * np.uint64(0xC2B2AE3D27D4EB4F)
-    # half of the terms on the first level, a quarter on the next, and so on
-    level = np.searchsorted(_LEVEL_ENDS, drawn, side="right")
-    part = level * PER_LEVEL + (terms % np.uint64(PER_LEVEL)).astype(np.int64)
+        terms = terms[lexicon[np.minimum(np.searchsorted(lexicon, terms), len(lexicon) - 1)] == terms]
+    drawn = (terms ^ (terms >> np.uint64(29))) * _DRAWS[:, None]
+    drawn = (drawn ^ (drawn >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    level = _LEVEL_OF[drawn >> np.uint64(52)].ravel()
+    chosen = np.flatnonzero(level)
+    part = (level[chosen] - 1) * np.uint8(PER_LEVEL) + (chosen // max(len(terms), 1)).astype(np.uint8)
+    data = terms[chosen[np.argsort(part, kind="stable")] % max(len(terms), 1)].tobytes()
+    sizes = np.bincount(part, minlength=LEVELS * PER_LEVEL)
+    filled = np.flatnonzero(sizes)
+    ends = np.cumsum(8 * sizes[filled]).tolist()
     parts = np.zeros(LEVELS * PER_LEVEL, np.uint16)
-    mixed = (drawn ^ (drawn >> np.uint64(32))) * np.uint64(0x165667B19E3779F9)
-    np.add.at(parts, part, (mixed >> np.uint64(48)).astype(np.uint16) | np.uint16(1))
-    return parts.astype(">u2").tobytes().hex()
+    parts[filled] = [xxhash.xxh3_64_intdigest(data[start:end]) & 0xFFFF | 1 for start, end in zip([0, *ends], ends)]
+    return (parts.astype(">u2").tobytes() + words).hex()
 
 
 def fingerprint(text: str | Column, lexicon: np.ndarray) -> Column:
@@ -107,18 +116,20 @@ def fingerprint(text: str | Column, lexicon: np.ndarray) -> Column:
 def likeness(left: str | Column, right: str | Column) -> Column:
     """How alike two texts are by their fingerprints, from 0 to 1.
 
-    The share of equal parts among those that either has, on the levels where at
-    least a quarter of the parts are empty: there they stand for a term or two each.
+    The share of equal parts among those that either has, on the levels where some
+    part is empty: there they stand for a few terms each.
+    It is 1 for equal fingerprints alone.
     """
 
     @F.arrow_udf("double")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        x, y = (np.frombuffer(bytes.fromhex("".join(c.to_pylist())), ">u2").reshape(len(c), LEVELS, PER_LEVEL) for c in (a, b))
+        whole = [np.frombuffer(bytes.fromhex("".join(c.to_pylist())), ">u2").reshape(len(c), -1) for c in (a, b)]
+        x, y = (parts[:, : LEVELS * PER_LEVEL].reshape(-1, LEVELS, PER_LEVEL) for parts in whole)
         either = (x | y) > 0
-        sparse = either.sum(2) <= 0.75 * PER_LEVEL
+        sparse = either.sum(2) < PER_LEVEL
         sparse[:, -1] = True
         told = either & sparse[:, :, None]
         share = ((x == y) & told).sum((1, 2)) / np.maximum(told.sum((1, 2)), 1)
-        return pa.array(np.where((x == y).all((1, 2)), 1.0, share))
+        return pa.array(np.where((whole[0] == whole[1]).all(1), 1.0, share))
 
     return compare(left, right)

@@ -3,7 +3,8 @@
 A text is split into leaves of some hundred characters at places where the tokenizer
 always starts a new word piece. A segment tree over the leaves keeps characters and
 tokens of every subtree. An edit encodes only the leaves it touches, widened until
-they again begin and end at such places, and updates the sums above them.
+they again begin and end at such places, and updates the sums above them. What has
+grown to more than a few leaves is split again.
 """
 
 from __future__ import annotations
@@ -55,14 +56,17 @@ class CountTree:
 
     @classmethod
     def of(cls, leaves: list[str], encode: Callable[[list[str]], list[int]]) -> CountTree:
-        size = 1 << max(len(leaves) - 1, 0).bit_length()
-        tree = cls([0] * (2 * size), [0] * (2 * size))
-        tree.chars[size : size + len(leaves)] = map(len, leaves)
-        tree.tokens[size : size + len(leaves)] = encode(leaves)
-        for node in range(size - 1, 0, -1):
-            tree._add_up(node)
+        tree = cls([], [])
+        tree._build(list(map(len, leaves)), encode(leaves))
         return tree
 
+    def _build(self, chars: list[int], tokens: list[int]) -> None:
+        size = 1 << max(len(chars) - 1, 0).bit_length()
+        spare = [0] * (size - len(chars))
+        self.chars, self.tokens = [0] * size + chars + spare, [0] * size + tokens + spare
+        for node in range(size - 1, 0, -1):
+            self._add_up(node)
+
     def _add_up(self, node: int) -> None:
         for sums in (self.chars, self.tokens):
             sums[node] = sums[2 * node] + sums[2 * node + 1]
@@ -97,11 +101,19 @@ class CountTree:
         while not splits_at(after, high + grown):
             last, last_low = self.leaf_at(high)
             high = last_low + self.chars[last]
-        for node in range(first + 1, last + 1):
-            if self.chars[node]:
-                self.set(node, 0, 0)
         part = after[low : high + grown]
-        self.set(first, len(part), sum(encode([part])) if part else 0)
+        pieces = [part] if len(part) <= 4 * LEAF_CHARS else split_leaves(part)
+        chars, tokens = list(map(len, pieces)), encode(pieces) if part else [0]
+        if len(pieces) > last - first + 1:
+            # more leaves than there is room for; no other leaf is encoded again
+            leaves = [node for node in range(len(self.chars) // 2, len(self.chars)) if self.chars[node]]
+            left, right = ([node for node in leaves if node < first], [node for node in leaves if node > last])
+            self._build(*([sums[n] for n in left] + new + [sums[n] for n in right] for sums, new in ((self.chars, chars), (self.tokens, tokens))))
+            return after, len(part)
+        for node in range(first, last + 1):
+            new = (chars[node - first], tokens[node - first]) if node - first < len(pieces) else (0, 0)
+            if new != (self.chars[node], self.tokens[node]):
+                self.set(node, *new)
         return after, len(part)
 
 

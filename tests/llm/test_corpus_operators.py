@@ -192,3 +192,28 @@ def test_token_trees_agree_with_counting_anew():
             at, removed = random.randint(0, len(text)), random.randint(0, 300)
             text, _ = tree.edit(text, at, removed, random.choice(["", " ", "  x ", _text(1, 70)]), encode)
             assert (tree.chars[1], tree.tokens[1]) == (len(text), encode([text])[0])
+
+
+def test_a_small_edit_after_a_large_insert_encodes_little():
+    encode = lambda texts: [text.count(" ") for text in texts]
+    text = _text(3, 200)
+    tree = token_counts.CountTree.of(token_counts.split_leaves(text), encode)
+    text, _ = tree.edit(text, 500, 0, _text(4, 50_000), encode)
+    for at in (0, 400, 150_000, len(text)):
+        text, encoded = tree.edit(text, at, 1, "x", encode)
+        assert encoded < 2000 and (tree.chars[1], tree.tokens[1]) == (len(text), text.count(" "))
+
+
+def test_half_replaced_texts_stay_alike_and_others_do_not(spark):
+    words = [f"w{n}" for n in range(3000)]
+    lexicon = np.sort(np.array(fingerprints.text_terms(" ".join(words[:2000])), np.uint64))
+    rows = []
+    for seed in range(200):
+        own, other = (random.Random(2 * seed + n).sample(words, 20 + 2 * seed) for n in (0, 1))
+        texts = [" ".join(t) for t in (own, own[: len(own) // 2] + other[: len(own) // 2], ["rare", *map(str, range(seed, seed + 9))])]
+        rows.append([fingerprints.fingerprint_text(text, lexicon) for text in texts])
+    table = spark.createDataFrame(rows, "x string, y string, z string")
+    found = table.select(fingerprints.likeness("x", "y"), fingerprints.likeness("x", "z"), fingerprints.likeness("z", "z")).collect()
+    assert all(edited > 0 and other == 0 and same == 1 for edited, other, same in found)
+    # texts without a word of the lexicon differ too
+    assert len({row[2] for row in rows}) == 200
