@@ -134,3 +134,19 @@ def test_streams_that_remember_run_from_the_command_line(tiny_dir):
         done = _run(command, *source, option, folder, "--checkpoint", f"{folder}-checkpoint")
         assert done.returncode == 0, done.stderr[-2000:]
         assert any(name.startswith("part-") for name in os.listdir(folder))
+
+
+def test_observations_are_kept_from_the_command_line(tiny_dir):
+    import pyarrow.parquet as pq
+
+    from stationflow.plans import reference_sql as ref
+    from tests.conftest import duckdb_rows
+
+    work = tempfile.mkdtemp(prefix="stationflow-cli-")
+    table = os.path.join(work, "table")
+    done = _run(
+        "keep-observations", "--source-table", f"{tiny_dir}/wire_records.parquet", "--seconds", "60",
+        "--table", table, "--checkpoint", os.path.join(work, "checkpoint"),
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert pq.read_table(os.path.join(table, "merge=1")).num_rows == len(duckdb_rows(ref.OBSERVATION_TABLE_SQL, tiny_dir))
