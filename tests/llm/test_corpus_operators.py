@@ -6,7 +6,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -173,6 +175,22 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert same == 1 and edited > other
 
 
+def test_texts_fingerprinted_together_get_the_fingerprints_they_have_alone(monkeypatch):
+    texts = [None, "", "- -", *(_text(n, n % 90) for n in range(200)), "Ärger ärger ärger"]
+    terms = np.unique(np.concatenate([fingerprints.text_terms(text) for text in texts]))
+    monkeypatch.setattr(fingerprints, "_CHUNK_TEXTS", 60)
+    for lexicon in (terms[::2], terms):
+        subsets = fingerprints._subsets(lexicon)
+        together = list(fingerprints.fingerprint_texts(texts, pd.Index(lexicon), subsets))
+        assert together == [fingerprints.fingerprint_text(text, lexicon) for text in texts]
+        # each part is the hash of the sorted terms that its subset shares with the text
+        for text, found in list(zip(texts, together))[::20]:
+            for part in range(0, fingerprints._PARTS, 5):
+                shared = np.intersect1d(lexicon[(subsets == part).any(1)], fingerprints.text_terms(text))
+                expected = xxhash.xxh3_64_intdigest(shared.tobytes()) & 0xFFFF | 1 if len(shared) else 0
+                assert found[4 * part : 4 * part + 4] == f"{expected:04x}"
+
+
 def test_copies_do_not_push_words_out_of_the_band(spark):
     texts = [f"own{n} shared{n // 4} everywhere" for n in range(40)]
     plain = spark.createDataFrame([(text,) for text in texts], "text string")
