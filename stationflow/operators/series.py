frozen_sensors: find runs within four weeks, with one sort for each shuffle

Symptom: Finding the longest runs of equal values shuffled 129 MB for 0.04 GB of records, though the readings themselves take 48 MB in the first shuffle.
Evidence: Runs were sought within single days, so 1,486,003 of 1,960,853 rows went on to a third shuffle; each row of the second one carried its time twice; and hash tables of runs lost the order of the rows, which were then sorted again.
Fix: Runs are sought within 28 days before the few that can go on are joined. A value's time is shuffled once, and a run's length and end come from the next run in the sorted rows instead of an aggregate. Repeated readings are still combined before the first shuffle.
Effect: at 1 GB of input CPU 651 -> 536 s, shuffle 1.36 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 906 -> 235 MB; at 6 GB of input CPU 2715 -> 2075 s, shuffle 8.37 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 2.38 GB, longest task 53 -> 57 s, peak JVM execution memory of a task 1242 -> 503 MB; with hot keys, at 1 GB of input CPU 715 -> 552 s, shuffle 1.36 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 906 -> 235 MB.

@@ -1,8 +1,9 @@
 """Questions about each station's values in order of time.
 
 A busy station may hold a third of all values, so none of these gathers a whole station
-in one group. Values are handled a UTC day at a time, and what one day needs of the days
-before it is carried over in a summary with one row per day.
+in one group. Values are handled a UTC day at a time (runs of equal values some weeks at a
+time), and what one day needs of the days before it is carried over in a summary with one
+row per day.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ from stationflow.schema import CHANNELS, SENTINEL_VALUE, VERIFY_ENVELOPE
 # Directions and clock times: numbers without a plain mean.
 CIRCULAR_CHANNELS = ("WD", "WDmax", "Time")
 HOUR_MICROS = 3_600_000_000
+# Runs of equal values are found within so many days: a sensor's values of that time are few
+# enough for one group, and few runs are left to join.
+RUN_DAYS = 28
 
 
 def observed_values(records: DataFrame, names: Iterable[str] = CHANNELS) -> DataFrame:
@@ -91,16 +95,26 @@ def real_measurement(value: Column | str) -> Column:
     return F.when(~F.isnan(value) & (value != SENTINEL_VALUE), value)
 
 
-def _joined_runs(runs: DataFrame, *keys: str) -> DataFrame:
-    """Unite neighbouring ``runs`` of one value, in order of time, where the later ``follows`` the earlier."""
+def _joined_runs(runs: DataFrame, *keys: str, last: str = "last_datetime") -> DataFrame:
+    """Unite neighbouring ``runs`` of one value, in order of time, where the later ``follows`` the earlier.
+
+    ``last`` is the column with the time at which each of ``runs`` ends. Of the runs united,
+    the first is kept; the next one kept, or else the whole group, tells how long they are.
+    So one sort does for all of it.
+    """
     order = Window.partitionBy(*keys).orderBy("first_datetime")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     continues = F.col("follows") & (F.col("value") == F.lag("value").over(order))
-    numbered = runs.withColumn("start", F.when(F.coalesce(continues, F.lit(False)), 0).otherwise(1))
-    numbered = numbered.withColumn("run", F.sum("start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy(*keys, "run").agg(
-        F.min("value").alias("value"), F.sum("n_readings").alias("n_readings"),
-        F.min("first_datetime").alias("first_datetime"), F.max("last_datetime").alias("last_datetime"),
-    ).drop("run")
+    starts = runs.select(
+        *keys, "value", "first_datetime", F.coalesce(continues, F.lit(False)).alias("continues"),
+        F.coalesce(F.sum("n_readings").over(earlier), F.lit(0)).alias("n_before"), F.sum("n_readings").over(whole).alias("n_all"),
+        F.lag(last).over(order).alias("end_before"), F.max(last).over(whole).alias("end"),
+    ).where("not continues")
+    return starts.select(
+        *keys, "value", (F.coalesce(F.lead("n_before").over(order), "n_all") - F.col("n_before")).alias("n_readings"),
+        "first_datetime", F.coalesce(F.lead("end_before").over(order), "end").alias("last_datetime"),
+    )
 
 
 def longest_runs(values: DataFrame) -> DataFrame:
@@ -108,23 +122,24 @@ def longest_runs(values: DataFrame) -> DataFrame:
 
     Of equally long runs the earliest counts. NaN equals NaN and 0.0 equals -0.0.
 
-    Runs are found within days. Of each day only the first, the longest and the last run
-    can matter for the whole series: a first run may continue the last one of the day
-    before. Those few are joined in a second step.
+    Runs are found within periods of ``RUN_DAYS``. Of each period only the first, the
+    longest and the last run can matter for the whole series: a first run may continue the
+    last one of the period before. Those few are joined in a second step.
     """
+    series = ["stationId", "channel"]
     singles = values.select(
-        "stationId", "channel", utc_day("datetime").alias("day"), "value", F.lit(1).cast("long").alias("n_readings"),
-        F.col("datetime").alias("first_datetime"), F.col("datetime").alias("last_datetime"), F.lit(True).alias("follows"),
+        *series, F.col("datetime").alias("first_datetime"), "value", F.floor(F.unix_seconds("datetime") / (RUN_DAYS * 86400)).alias("period"),
+        F.lit(1).cast("long").alias("n_readings"), F.lit(True).alias("follows"),
     )
-    series = ["stationId", "channel"]
-    day = Window.partitionBy(*series, "day")
+    period = Window.partitionBy(*series, "period")
     length = F.struct("n_readings", -F.unix_micros("first_datetime"))
-    daily = _joined_runs(singles, *series, "day").withColumns({
-        "length": length, "longest": F.max(length).over(day),
-        "start": F.min("first_datetime").over(day), "end": F.max("last_datetime").over(day),
+    # A single value ends when it begins; a second column for that would be shuffled too.
+    found = _joined_runs(singles, *series, "period", last="first_datetime").withColumns({
+        "length": length, "longest": F.max(length).over(period),
+        "start": F.min("first_datetime").over(period), "end": F.max("last_datetime").over(period),
     })
     opens = F.col("first_datetime") == F.col("start")
-    kept = daily.where(opens | (F.col("last_datetime") == F.col("end")) | (F.col("length") == F.col("longest")))
+    kept = found.where(opens | (F.col("last_datetime") == F.col("end")) | (F.col("length") == F.col("longest")))
     runs = _joined_runs(kept.withColumn("follows", opens), *series)
     run = F.struct("value", "n_readings", "first_datetime", "last_datetime")
     return runs.groupBy(*series).agg(F.max_by(run, length).alias("run")).select(*series, "run.*")

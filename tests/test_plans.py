@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from stationflow.plans import tables
 
@@ -130,3 +131,14 @@ def test_verify_path_is_one_stage_for_small_and_large_inputs(spark, small_dir):
     assert "Exchange" not in _plan(tables.verify_readings(spark, small_dir))
     assert _optimized(verified).count("from_json(") == 1
     assert verified.count() == tables.verify_readings(spark, small_dir).count()
+
+
+def test_longest_runs_shuffle_only_what_differs_between_values(spark, small_dir):
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        tables.frozen_sensors(spark, small_dir).explain("formatted")
+    by_period = re.findall(r"Exchange\nInput \[(\d+)\]: .*\nArguments: hashpartitioning\(stationId#\d+, channel#\d+, \w+#", text.getvalue())
+    assert by_period == ["5"]  # station, channel, time, value and period
+    plan = _plan(tables.frozen_sensors(spark, small_dir))
+    # Each shuffle is sorted once; only combining before the first one takes another sort.
+    assert plan.count("Sort [") == plan.count("Exchange") + 1 == 4
